@@ -64,6 +64,10 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
                 .withColumn("lon", parse_decimal(F.col("lon_raw")))
                 .withColumn("location_id", F.lit(None).cast("int"))
                 .withColumn("_pre", F.coalesce(head, coordinate_status(F.col("lat"), F.col("lon")))))
+        # Raw texts are only kept for rejected rows, so the place search moves less data.
+        rejected = F.col("_pre").isin(*C.REJECT_REASONS)
+        df = df.select(*[F.when(rejected, F.col(c)).alias(c) if c.endswith("_raw") else F.col(c)
+                         for c in df.columns])
         df = assign_nearest_place(df, places, active=F.col("_pre") == "kept")
         outcome = (F.when(F.col("_pre") != "kept", F.col("_pre"))
                    .when(F.col("borough") == C.UNKNOWN_BOROUGH, F.lit("unknown_borough"))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ridescope.functions.codes import place_borough
 from ridescope.operators.broadcast import MAX_BROADCAST_ROWS
 
-# Grid levels as powers of two: cell sizes 1/64, 1/4 and 4 degrees.
-GRID_SHIFTS = (6, 2, -2)
+# Grid levels as powers of two: cell sizes 1/32, 1/4 and 4 degrees.
+GRID_SHIFTS = (5, 2, -2)
 
 # The last level has cells of 2^21 degrees: every clamped coordinate falls in cell -1 or
 # 0, so each cell's 3 x 3 block lists every place and the answer there is always exact.
@@ -59,14 +59,19 @@ def _cell(c: Column, shift: int) -> Column:
 
 
 def _place_struct() -> Column:
-    return F.struct("place_id", "lat", "lon", "borough")
+    return F.struct("place_id", "lat", "lon")
 
 
 @dataclass
 class PlaceIndex:
-    """Grid tables of one place table, finest level first, ready for joining."""
+    """Grid tables of one place table, finest level first, ready for joining.
+
+    ``places`` maps place_id to its borough and coordinates; it joins the answer once,
+    after the search, so the search itself only moves numbers.
+    """
 
     levels: list[tuple[int, DataFrame]]
+    places: DataFrame
     n_places: int
 
 
@@ -95,17 +100,17 @@ def build_place_index(places: DataFrame, admin2_fallback: bool = True,
                  .agg(F.collect_list("p").alias(f"cands_{shift}"))
                  .cache())
         levels.append((shift, F.broadcast(table) if small else table))
-    return PlaceIndex(levels, n_places)
+    answers = boroughs.select(
+        F.col("place_id").alias("_pid"), F.col("borough"),
+        F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon")).cache()
+    return PlaceIndex(levels, F.broadcast(answers) if small else answers, n_places)
 
 
 def _best(cands: str, lat: Column, lon: Column) -> Column:
-    """Least (d2, place_id) over a candidate array, with the place's fields."""
+    """Least (d2, place_id) over a candidate array."""
     return F.array_min(F.transform(F.col(cands), lambda p: F.struct(
         ((lat - p["lat"]) * (lat - p["lat"]) + (lon - p["lon"]) * (lon - p["lon"])).alias("d2"),
         p["place_id"].alias("place_id"),
-        p["lat"].alias("place_lat"),
-        p["lon"].alias("place_lon"),
-        p["borough"].alias("borough"),
     )))
 
 
@@ -142,12 +147,9 @@ def assign_nearest_place(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon
         merged = accepted if i == 0 else F.coalesce(F.col("_best"), accepted)
         out = cand.select(*keep, "_need", merged.alias("_best"))
     b = F.col("_best")
-    return out.select(*keep,
-                      b["place_id"].alias("place_id"),
-                      b["d2"].alias("dist2"),
-                      b["borough"].alias("borough"),
-                      b["place_lat"].alias("place_lat"),
-                      b["place_lon"].alias("place_lon"))
+    found = out.select(*keep, b["place_id"].alias("place_id"), b["d2"].alias("dist2"))
+    return (found.join(index.places, found["place_id"] == index.places["_pid"], "left")
+            .drop("_pid"))
 
 
 def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat",
