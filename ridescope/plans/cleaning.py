@@ -85,12 +85,11 @@ def normalize_place_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("place_id", "name", "admin2", "borough"))
 
 
-def _located(spark: SparkSession, tables_dir: str, admin2_fallback: bool = True) -> DataFrame:
+def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate pickups that passed the bounds, with their exact nearest place."""
-    return _union([
-        tables.classify(spark, tables_dir, layout, admin2_fallback)
-        .where(F.col("outcome").isin("kept", "unknown_borough"))
-        for layout in feeds.COORDINATE_LAYOUTS])
+    return (tables.classified(spark, tables_dir)
+            .where(F.col("layout").isin(*feeds.COORDINATE_LAYOUTS)
+                   & F.col("outcome").isin("kept", "unknown_borough")))
 
 
 def nearest_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,17 +112,22 @@ def coordinate_boroughs_no_fallback(spark: SparkSession, tables_dir: str) -> Dat
     """Clean coordinate pickups per service and borough when places map by name only.
 
     Reproduces published counts in which the county fallback never ran, so Queens only
-    appears through a place literally named 'Queens County'.
+    appears through a place literally named 'Queens County'. The nearest place does not
+    depend on the mapping, so the located pickups are reused and only re-mapped.
     """
-    parts = [tables.classify(spark, tables_dir, layout, admin2_fallback=False)
-             for layout in feeds.COORDINATE_LAYOUTS]
-    trips = cleaning.clean_trips(_union(parts))
-    return trips.groupBy("service", "borough").agg(F.count(F.lit(1)).alias("rides"))
+    by_name = broadcast_if_small(
+        places.normalize_place_boroughs(tables.places(spark, tables_dir), admin2_fallback=False)
+        .select("place_id", F.col("borough").alias("name_borough")))
+    located = _located(spark, tables_dir).select("service", "place_id")
+    return (located.join(by_name, "place_id")
+            .where(F.col("name_borough") != C.UNKNOWN_BOROUGH)
+            .groupBy("service", F.col("name_borough").alias("borough"))
+            .agg(F.count(F.lit(1)).alias("rides")))
 
 
 def zone_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every in-window zone-based pickup with its zone id, borough and lookup status."""
-    c = tables.classify(spark, tables_dir, "uber_2015")
+    c = tables.classified(spark, tables_dir).where(F.col("layout") == "uber_2015")
     return (c.where(~F.col("outcome").isin("bad_timestamp", "outside_window"))
             .select("pickup_ts", "location_id", "borough",
                     F.when(F.col("outcome") == "bad_location_id", F.lit("bad_location_id"))
@@ -149,7 +153,8 @@ def place_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean zone-based app rides per pickup zone, with the zone's borough and name."""
-    kept = tables.classify(spark, tables_dir, "uber_2015").where(F.col("outcome") == "kept")
+    kept = (tables.classified(spark, tables_dir)
+            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
     per = kept.groupBy("location_id").agg(F.count(F.lit(1)).alias("rides"))
     z = broadcast_if_small(tables.zones(spark, tables_dir))
     return per.join(z, "location_id", "left").select("location_id", "borough", "zone", "rides")

@@ -100,8 +100,9 @@ def classify(spark: SparkSession, tables_dir: str, layout: str, admin2_fallback:
 def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All four feeds classified, built once per folder and application.
 
-    Only the columns later steps need are kept; raw texts survive only on rejected
-    rows, where the quarantine needs them.
+    Only the columns later steps need are kept (times, coordinates, zone id, place and
+    borough, outcome); raw texts survive only on rejected rows, where the quarantine
+    needs them.
     """
 
     def build() -> DataFrame:
@@ -109,7 +110,8 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
         union = reduce(DataFrame.unionByName, parts)
         rejected = F.col("outcome").isin(*C.REJECT_REASONS)
         narrow = union.select(
-            "service", "layout", "pickup_ts", "borough", "place_id", "outcome",
+            "service", "layout", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2",
+            "borough", "outcome",
             *[F.when(rejected, F.col(c)).alias(c)
               for c in ("pickup_raw", "lat_raw", "lon_raw", "location_id_raw")])
         if checkpoint_dir(spark):
