@@ -40,6 +40,10 @@ _CLAMP = 1.0e6
 # step * sqrt(2) (about 0.0055 degrees) farther than the nearest one.
 LATTICE_SHIFT = 8
 
+# Lattice points precomputed per place: the 9 finest cells around it, each holding
+# (2^(LATTICE_SHIFT - finest shift))^2 points.
+LATTICE_ROWS_PER_PLACE = 9 * 4 ** (LATTICE_SHIFT - GRID_SHIFTS[0])
+
 
 def normalize_place_boroughs(places: DataFrame, admin2_fallback: bool = True) -> DataFrame:
     """Give every place the borough its name, else its county, stands for.
@@ -152,29 +156,59 @@ def assign_nearest_place(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon
             .drop("_pid"))
 
 
-def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat",
-                            lon: str = "lon") -> DataFrame:
-    """Approximate nearest place for very large inputs, within a stated distance error.
+def lattice_answers(index: PlaceIndex) -> DataFrame:
+    """Exact nearest place of every lattice point inside the finest cells near places.
 
-    Every pickup is snapped to a lattice point of step 2^-8 degrees; the exact search runs
-    once per distinct lattice point (pickups crowd into few points, and the distinct step
-    combines on the map side), and rows get their point's place through an equi-join
-    that adaptive execution broadcasts when the point table is small. The returned place
-    is at most 2^-8 * sqrt(2) degrees (about 0.0055) farther than the nearest one;
-    ``dist2`` is the true squared distance to it.
+    The finest level lists the cells around each place; a cell of 2^-5 degrees holds
+    8 x 8 lattice points of 2^-8 degrees, so the table has at most
+    ``LATTICE_ROWS_PER_PLACE`` rows per place, a bound set by the places, not the pickups.
+    """
+    shift, cells = index.levels[0]
+    per_cell = 2 ** (LATTICE_SHIFT - shift)
+    steps = F.sequence(F.lit(0), F.lit(per_cell - 1))
+    scale = F.lit(2.0 ** LATTICE_SHIFT)
+    points = (cells.select(F.col(f"cell_lat_{shift}").alias("cy"), F.col(f"cell_lon_{shift}").alias("cx"),
+                           F.explode(steps).alias("dy"))
+              .select("cy", "cx", "dy", F.explode(steps).alias("dx"))
+              .select((F.col("cy") * per_cell + F.col("dy")).alias("_key_lat"),
+                      (F.col("cx") * per_cell + F.col("dx")).alias("_key_lon"))
+              .select("_key_lat", "_key_lon",
+                      (F.col("_key_lat") / scale).alias("_plat"), (F.col("_key_lon") / scale).alias("_plon")))
+    return (assign_nearest_place(points, index, "_plat", "_plon")
+            .select("_key_lat", "_key_lon", F.col("place_id").alias("_lattice_place")))
+
+
+def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon: str = "lon",
+                            answers: DataFrame | None = None) -> DataFrame:
+    """Near place for very large inputs through one lookup per pickup.
+
+    Every pickup is snapped to its lattice point of 2^-8 degrees and takes that point's
+    precomputed nearest place (:func:`lattice_answers`, broadcast: its size is bounded
+    by the place table). The returned place is at most 2^-8 * sqrt(2) degrees (about
+    0.0055) farther than the nearest one; ``dist2`` is the true squared distance to it.
+    Pickups whose lattice point is not in the table lie far from every place and get
+    the exact search instead. Nothing is shuffled and the pickups are read once.
     """
+    answers = lattice_answers(index) if answers is None else answers
     scale = F.lit(2.0 ** LATTICE_SHIFT)
-    key_lat = F.round(F.greatest(F.least(F.col(lat), F.lit(_CLAMP)), F.lit(-_CLAMP)) * scale).cast("bigint")
-    key_lon = F.round(F.greatest(F.least(F.col(lon), F.lit(_CLAMP)), F.lit(-_CLAMP)) * scale).cast("bigint")
-    keyed = df.withColumn("_key_lat", key_lat).withColumn("_key_lon", key_lon)
-    points = (keyed.where(F.col("_key_lat").isNotNull() & F.col("_key_lon").isNotNull())
-              .select("_key_lat", "_key_lon").distinct()
-              .withColumn("_plat", F.col("_key_lat") / scale)
-              .withColumn("_plon", F.col("_key_lon") / scale))
-    points = (assign_nearest_place(points, index, "_plat", "_plon")
-              .select("_key_lat", "_key_lon", "place_id", "borough", "place_lat", "place_lon"))
+
+    def key(c: str) -> Column:
+        return F.round(F.greatest(F.least(F.col(c), F.lit(_CLAMP)), F.lit(-_CLAMP)) * scale).cast("bigint")
+
+    keep = list(df.columns)
+    # The answer table holds at most LATTICE_ROWS_PER_PLACE rows per place.
+    if LATTICE_ROWS_PER_PLACE * index.n_places <= MAX_BROADCAST_ROWS:
+        answers = F.broadcast(answers)
+    keyed = (df.select("*", key(lat).alias("_key_lat"), key(lon).alias("_key_lon"))
+             .join(answers, ["_key_lat", "_key_lon"], "left"))
+    exact = assign_nearest_place(keyed, index, lat, lon, active=F.col("_lattice_place").isNull())
     lat_c, lon_c = F.col(lat), F.col(lon)
-    return (keyed.join(points, ["_key_lat", "_key_lon"], "left")
-            .withColumn("dist2", (lat_c - F.col("place_lat")) * (lat_c - F.col("place_lat"))
-                        + (lon_c - F.col("place_lon")) * (lon_c - F.col("place_lon")))
-            .drop("_key_lat", "_key_lon"))
+    pid = F.coalesce(F.col("_lattice_place"), F.col("place_id"))
+    found = exact.select(*keep, pid.alias("_pid_found"))
+    placed = found.join(index.places, found["_pid_found"] == index.places["_pid"], "left")
+    return placed.select(
+        *keep,
+        F.col("_pid_found").alias("place_id"),
+        ((lat_c - F.col("place_lat")) * (lat_c - F.col("place_lat"))
+         + (lon_c - F.col("place_lon")) * (lon_c - F.col("place_lon"))).alias("dist2"),
+        "borough", "place_lat", "place_lon")

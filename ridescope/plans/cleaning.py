@@ -99,13 +99,14 @@ def nearest_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_place_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each in-bounds coordinate pickup with a near place found on a fine lattice.
+    """Each in-bounds coordinate pickup with a near place found through a lattice lookup.
 
     At most 2^-8 * sqrt(2) degrees farther than the nearest place, for every row.
     """
-    kept = filter_coordinates(spark, tables_dir).where(F.col("status") == "kept")
-    located = places.assign_place_on_lattice(kept, tables.place_index(spark, tables_dir))
-    return located.select("layout", "pickup_ts", "lat", "lon", "place_id", "dist2", "borough")
+    located = _located(spark, tables_dir).select("layout", "pickup_ts", "lat", "lon")
+    placed = places.assign_place_on_lattice(located, tables.place_index(spark, tables_dir),
+                                            answers=tables.lattice_answers(spark, tables_dir))
+    return placed.select("layout", "pickup_ts", "lat", "lon", "place_id", "dist2", "borough")
 
 
 def coordinate_boroughs_no_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from ridescope import constants as C
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.operators.cleaning import classify_feed, clean_trips
 from ridescope.operators.places import PlaceIndex, build_place_index
+from ridescope.operators.places import lattice_answers as lattice_answers_of
 from ridescope.operators.weather import clean_weather
 from ridescope.sources import dimensions, feeds
 
@@ -88,6 +89,12 @@ def place_index(spark: SparkSession, tables_dir: str, admin2_fallback: bool = Tr
                      lambda: build_place_index(places(spark, tables_dir), admin2_fallback))
 
 
+def lattice_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precomputed lattice answers of the folder's places, built once and cached."""
+    return _memoized(spark, ("lattice", tables_dir),
+                     lambda: lattice_answers_of(place_index(spark, tables_dir)).cache())
+
+
 def classify(spark: SparkSession, tables_dir: str, layout: str, admin2_fallback: bool = True) -> DataFrame:
     """Every raw row of one feed with its cleaning outcome (lazy, not memoized)."""
     lay = feeds.LAYOUTS[layout]
