@@ -76,8 +76,9 @@ def slot_start(ts: Column | str, slot_hours: int = C.SLOT_HOURS) -> Column:
 
 
 def time_text(ts: Column | str) -> Column:
-    """Time of day of a timestamp as 'HH:mm:ss'."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """Time of day of a wall-clock timestamp as 'HH:mm:ss', read without a time zone."""
+    ts = _col(ts)
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

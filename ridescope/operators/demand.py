@@ -226,3 +226,22 @@ def repeated_trip_report(trips: DataFrame) -> DataFrame:
     return (pairs.groupBy("service", "pickup_date")
             .agg(F.sum("n").cast("bigint").alias("n_trips"), F.count(F.lit(1)).alias("n_distinct"))
             .withColumn("n_repeated", F.col("n_trips") - F.col("n_distinct")))
+
+
+def borough_weekday_average(trips: DataFrame, weights: dict | None = None) -> DataFrame:
+    """Mean weighted daily rides per service, borough and weekday, over days with rides.
+
+    Trips are reduced to one row per service, borough and day first, so the weekday
+    step only sees daily rows.
+    """
+    daily = (trips.groupBy("service", "borough", "pickup_date").agg(_rides(True, weights)))
+    return (daily.groupBy("service", "borough", cal.weekday("pickup_date").alias("weekday"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.sum("rides").alias("_rides"))
+            .select("service", "borough", "weekday", "n_days",
+                    (F.col("_rides") / F.col("n_days")).alias("avg_rides")))
+
+
+def zone_monthly_rides(zone_trips: DataFrame) -> DataFrame:
+    """Unweighted rides per pickup zone and month; takes kept zone-based pickups."""
+    return (zone_trips.groupBy("location_id", cal.month_start(F.to_date("pickup_ts")).alias("month"))
+            .agg(_rides(False)))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridescope import constants as C
+from ridescope.functions.calendar import slot
 from ridescope.functions.codes import service_weight, weather_condition
 from ridescope.functions.parsing import parse_date, parse_number
 from ridescope.operators.broadcast import broadcast_if_small
@@ -152,3 +153,17 @@ def borough_weather_average(trips: DataFrame, weather: DataFrame, weights: dict
     j = daily.join(w, daily["pickup_date"] == w["weather_date"], "inner")
     return (_average(j.withColumn("year", F.year("pickup_date")), "service", "year", "borough", "condition")
             .select("service", "year", "borough", "condition", "n_days", "avg_rides"))
+
+
+def slot_weather_average(trips: DataFrame, weather: DataFrame, slot_hours: int = 4,
+                         weights: dict | None = None) -> DataFrame:
+    """Mean weighted rides per service, time-of-day slot and condition over joined days.
+
+    Trips are reduced to (service, day, slot) totals before the broadcast weather join;
+    n_days counts joined (day, weather row) pairs in which the slot had rides.
+    """
+    per = (trips.groupBy("service", "pickup_date", slot("pickup_ts", slot_hours).alias("slot"))
+           .agg(F.sum(service_weight(F.col("service"), weights)).cast("bigint").alias("rides")))
+    w = broadcast_if_small(weather.select("weather_date", "condition"))
+    j = per.join(w, per["pickup_date"] == w["weather_date"], "inner")
+    return _average(j, "service", "slot", "condition").select("service", "slot", "condition", "n_days", "avg_rides")

@@ -193,3 +193,13 @@ def temperature_band_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def borough_weather_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean weighted daily rides per service, year, borough and weather condition."""
     return wx.borough_weather_average(_trips(spark, tables_dir), tables.weather(spark, tables_dir))
+
+
+def borough_weekday_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weighted daily rides per service, borough and weekday over days with rides."""
+    return demand.borough_weekday_average(_trips(spark, tables_dir))
+
+
+def slot_weather_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weighted rides per service, four-hour slot and weather condition over joined days."""
+    return wx.slot_weather_average(_trips(spark, tables_dir), tables.weather(spark, tables_dir))

@@ -161,6 +161,13 @@ def zone_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.join(z, "location_id", "left").select("location_id", "borough", "zone", "rides")
 
 
+def zone_monthly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean zone-based app rides per pickup zone and month."""
+    kept = (tables.classified(spark, tables_dir)
+            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
+    return demand.zone_monthly_rides(kept)
+
+
 # Whole feeds -------------------------------------------------------------------------
 
 def _clean_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
