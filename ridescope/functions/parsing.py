@@ -18,8 +18,8 @@ _YMD_DASH = r"\A(\d{4})-(\d{1,2})-(\d{1,2})\z"
 _YMD_SLASH = r"\A(\d{4})/(\d{1,2})/(\d{1,2})\z"
 _MDY_SLASH = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
-_DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
-_NAN = r"(?i)\A\s*[+-]?nan\s*\z"
+# Decimal text with an optional exponent, or NaN in any case; white space around is allowed.
+_DECIMAL = r"(?i)\A\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan)\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
 # Pickup time layouts: the whole-text pattern and the matching datetime pattern.
@@ -68,8 +68,7 @@ def parse_date(text: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Decimal text (surrounding white space ignored, NaN in any case) as a double."""
     text = F.col(text) if isinstance(text, str) else text
-    ok = _matches(text, _DECIMAL) | _matches(text, _NAN)
-    return F.when(ok, F.trim(text).try_cast("double"))
+    return F.when(_matches(text, _DECIMAL), F.trim(text).try_cast("double"))
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridescope import constants as C
 from ridescope.functions import calendar as cal
 from ridescope.functions.parsing import parse_decimal, parse_integer, parse_timestamp
+from ridescope.operators.partitioning import spread_if_few_partitions
 from ridescope.operators.places import PlaceIndex, assign_nearest_place
 from ridescope.sources.feeds import LAYOUTS, FeedLayout
 
@@ -55,7 +56,7 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
     ``zones`` (location_id, borough), which the caller broadcasts after checking its size.
     """
     lay = _layout(layout)
-    df = parse_pickup_times(raw, lay)
+    df = parse_pickup_times(spread_if_few_partitions(raw), lay)
     ts = F.col("pickup_ts")
     head = (F.when(ts.isNull(), F.lit("bad_timestamp"))
             .when(~cal.in_study_windows(ts, windows), F.lit("outside_window")))

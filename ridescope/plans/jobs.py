@@ -8,7 +8,7 @@ and, from that single classification, writes
 * the rejected rows with their raw texts and reason, and
 * the per-outcome row counts of the feed (kept, dropped at each check, rejected).
 
-The classification is checkpointed into the session's checkpoint folder when one is
+The classification is written once into the session's checkpoint folder when one is
 set, so the three writes read it instead of re-reading and re-parsing the raw feed.
 """
 
@@ -40,8 +40,7 @@ def clean_feed_job(spark: SparkSession, layout: str, feed_paths, out_dir: str,
     else:
         zones = broadcast_if_small(dimensions.read_zones(spark, zones_path))
         classified = classify_feed(raw, lay, zones=zones)
-    if tables.checkpoint_dir(spark):
-        classified = classified.checkpoint(eager=True)
+    classified = tables.materialize(spark, classified, f"classified-{layout}")
     trips = clean_trips(classified).withColumn("layout", F.lit(layout))
     sinks.write_trips(trips, f"{out_dir}/trips")
     sinks.write_rejects(rejected_trips(classified), f"{out_dir}/rejects")

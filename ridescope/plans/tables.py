@@ -5,13 +5,14 @@ A folder holds one file per table: ``taxi_feed_2014``, ``taxi_feed_2015``,
 ``weather_raw`` (Parquet by default). Every analysis starts from the classified feeds;
 within one Spark application they are built once per folder. When the session names a
 checkpoint folder (``spark.checkpoint.dir``, a shared folder on a cluster), that build
-is checkpointed there, which cuts the lineage back to the raw feeds and keeps it safe
-from lost executors; otherwise the plan is simply recomputed by each analysis.
+is written there as a Parquet table, which cuts the lineage back to the raw feeds and
+keeps it safe from lost executors; otherwise the plan is recomputed by each analysis.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor costs a re-read, not a re-parse of the raw
+    feeds), computes the plan once, and lets later readers prune columns. Without a
+    checkpoint folder the lazy plan is returned unchanged.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/ridescope/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _memoized(spark: SparkSession, key: tuple, build):
     full = (spark.sparkContext.applicationId,) + key
     with _lock:
@@ -121,9 +137,7 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
             "borough", "outcome",
             *[F.when(rejected, F.col(c)).alias(c)
               for c in ("pickup_raw", "lat_raw", "lon_raw", "location_id_raw")])
-        if checkpoint_dir(spark):
-            return narrow.checkpoint(eager=True)
-        return narrow
+        return materialize(spark, narrow, "classified")
 
     return _memoized(spark, ("classified", tables_dir), build)
 
