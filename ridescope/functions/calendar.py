@@ -40,7 +40,9 @@ def in_study_windows(ts: Column | str, windows=C.STUDY_WINDOWS) -> Column:
         return F.coalesce(F.date_format(ts, "yyyy-MM").isin(*months), F.lit(False))
     cond = F.lit(False)
     for start, end in windows:
-        cond = cond | ((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+        lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")
+        hi = F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz")
+        cond = cond | ((ts >= lo) & (ts < hi))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -84,5 +86,5 @@ def time_text(ts: Column | str) -> Column:
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock time read as UTC."""
     ts = _col(ts)
-    base = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    base = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.timestamp_diff("SECOND", base, ts).cast("bigint")

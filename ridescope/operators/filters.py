@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,19 @@ def filter_study_windows(df: DataFrame, ts: str = "pickup_ts", windows=C.STUDY_W
     return df.where(cal.in_study_windows(F.col(ts), windows))
 
 
+def filter_year(df: DataFrame, year: int, date: str = "pickup_date") -> DataFrame:
+    """Keep rows of one calendar year, as a date range so it can reach partition pruning."""
+    return df.where((F.col(date) >= F.lit(dt.date(year, 1, 1))) & (F.col(date) < F.lit(dt.date(year + 1, 1, 1))))
+
+
+def combine_trips(*frames: DataFrame) -> DataFrame:
+    """Concatenate cleaned trip chunks by column name; repeated trips stay."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def with_coordinate_status(df: DataFrame) -> DataFrame:
     """Parse ``lat_raw``/``lon_raw`` and add ``status``: kept, out_of_bounds or bad_coordinate."""
     return (df.withColumn("lat", parse_decimal(F.col("lat_raw")))

@@ -55,12 +55,7 @@ def month_borough_matrix(trips: DataFrame, start: dt.date = C.MONTH_AXIS_START,
            .groupBy("service", cal.month_start("pickup_date").alias("month"), "borough")
            .agg(F.count(F.lit(1)).alias("rides")))
     matrix = _pivot(per, "month")
-    services = trips.select("service").distinct()
-    grid = services.select("service", F.explode(_month_axis(start, periods)).alias("month"))
-    return (grid.join(matrix, ["service", "month"], "full")
-            .select("service", "month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                          for c in C.BOROUGH_COLUMNS])
-            .orderBy("service", "month"))
+    return fill_time_gaps(matrix, "month", _month_axis(start, periods)).orderBy("service", "month")
 
 
 def slot_borough_matrix(slot_rides: DataFrame, slot_hours: int = C.SLOT_HOURS) -> DataFrame:
@@ -115,7 +110,7 @@ def slot_map_frames(slot_matrix: DataFrame, anchor: dt.datetime = C.SLOT_ANCHOR)
     """Time-of-day map frames; a slot's period is the anchor day plus the slot start."""
     long = unpivot_boroughs(slot_matrix, "slot_start")
     hours = F.substring("slot_start", 1, 2).cast("int")
-    period = F.timestamp_add("HOUR", hours, F.lit(anchor).cast("timestamp_ntz"))
+    period = F.timestamp_add("HOUR", hours, F.lit(anchor.isoformat(sep=" ")).cast("timestamp_ntz"))
     return map_frames(long, period)
 
 

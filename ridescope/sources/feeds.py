@@ -67,8 +67,10 @@ def read_feed_file(spark: SparkSession, layout: FeedLayout, paths, fmt: str = "p
     """Load raw feed files as text columns. CSV needs a header row and is never inferred."""
     paths = _paths(paths)
     if fmt == "csv":
-        return (spark.read.option("header", True).option("inferSchema", False)
-                .option("mode", "PERMISSIVE").csv(paths))
+        df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("mode", "PERMISSIVE").csv(paths))
+        # Some exports put a space before each header name (" pickup_datetime").
+        return df.toDF(*[c.strip() for c in df.columns])
     return spark.read.format(fmt).load(paths)
 
 
