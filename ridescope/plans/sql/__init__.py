@@ -12,7 +12,8 @@ from importlib import resources
 PREFIX = "cleaned_inputs"
 
 
-def _read(name: str) -> str:
+def statement_file(name: str) -> str:
+    """Text of one ``.sql`` file of this package (a report body or the shared prefix)."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
@@ -24,7 +25,7 @@ def report_names() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for one report."""
     # A body starting with a comma adds its own common table expressions to the list.
-    return f"{_read(PREFIX).rstrip()}\n{_read(name).strip()}"
+    return f"{statement_file(PREFIX).rstrip()}\n{statement_file(name).strip()}"
 
 
 def queries() -> dict[str, str]:
