@@ -54,19 +54,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor costs a re-read, not a re-parse of the raw
-    feeds), computes the plan once, and lets later readers prune columns. Without a
-    checkpoint folder the lazy plan is returned unchanged.
+    feeds), computes the plan once, and lets later readers prune columns and, with
+    ``partition_by``, whole partitions. Without a checkpoint folder the lazy plan is
+    returned unchanged.
     """
     base = checkpoint_dir(spark)
     if not base:
         return df
     path = f"{base.rstrip('/')}/ridescope/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.parquet(path).select(*df.columns)
 
 
 def _memoized(spark: SparkSession, key: tuple, build):
@@ -96,8 +97,9 @@ def weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean weather of the folder (a few hundred rows a year)."""
-    return clean_weather(weather_raw(spark, tables_dir))
+    """Clean weather of the folder (a few hundred rows a year), built once per application."""
+    return _memoized(spark, ("weather", tables_dir),
+                     lambda: materialize(spark, clean_weather(weather_raw(spark, tables_dir)), "weather"))
 
 
 def place_index(spark: SparkSession, tables_dir: str, admin2_fallback: bool = True) -> PlaceIndex:
@@ -137,7 +139,9 @@ def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
             "borough", "outcome",
             *[F.when(rejected, F.col(c)).alias(c)
               for c in ("pickup_raw", "lat_raw", "lon_raw", "location_id_raw")])
-        return materialize(spark, narrow, "classified")
+        # Partitioned by feed and outcome: trips read only kept rows, the quarantine only
+        # rejected ones, and a per-feed report only its feed.
+        return materialize(spark, narrow, "classified", partition_by=("layout", "outcome"))
 
     return _memoized(spark, ("classified", tables_dir), build)
 
