@@ -53,3 +53,11 @@ def test_year_filter_reaches_the_scan_of_written_trips(spark, sf001, scratch_dir
     assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters" in plan
     assert df.count() == tables.trips(spark, sf001).where(
         (F.year("pickup_date") == 2015) & (F.col("service") == "uber")).count()
+
+
+def test_reports_prune_the_written_classification(spark, sf001):
+    monthly = _plan(analyses.monthly_rides(spark, sf001))
+    assert "(outcome" in monthly and "= kept)" in monthly
+    assert "ReadSchema: struct<service:string,pickup_ts:timestamp_ntz>" in monthly
+    rejects = _plan(cleaning.quarantine_rejected_trips(spark, sf001))
+    assert "outcome" in rejects and "IN (bad_timestamp,bad_coordinate,bad_location_id)" in rejects
