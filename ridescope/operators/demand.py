@@ -149,9 +149,10 @@ def service_month_comparison(monthly: DataFrame) -> DataFrame:
 
     Takes ``monthly_rides``; a month missing for a service counts 0.
     """
-    wide = (monthly.groupBy("month")
-            .agg(F.sum(F.when(F.col("service") == "taxi", F.col("rides")).otherwise(0)).cast("bigint").alias("taxi_rides"),
-                 F.sum(F.when(F.col("service") == "uber", F.col("rides")).otherwise(0)).cast("bigint").alias("uber_rides")))
+    def rides_of(service: str):
+        return F.sum(F.when(F.col("service") == service, F.col("rides")).otherwise(0)).cast("bigint")
+
+    wide = monthly.groupBy("month").agg(rides_of("taxi").alias("taxi_rides"), rides_of("uber").alias("uber_rides"))
     return wide.withColumn(
         "uber_share", F.try_divide(F.col("uber_rides").cast("double"), F.col("taxi_rides") + F.col("uber_rides")))
 

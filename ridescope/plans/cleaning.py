@@ -152,20 +152,22 @@ def place_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.join(named, "place_id", "left").select("service", "place_id", "name", "borough", "rides")
 
 
+def _zone_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups of the zone-based feed, with their zone id."""
+    return (tables.classified(spark, tables_dir)
+            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
+
+
 def zone_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean zone-based app rides per pickup zone, with the zone's borough and name."""
-    kept = (tables.classified(spark, tables_dir)
-            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
-    per = kept.groupBy("location_id").agg(F.count(F.lit(1)).alias("rides"))
+    per = _zone_kept(spark, tables_dir).groupBy("location_id").agg(F.count(F.lit(1)).alias("rides"))
     z = broadcast_if_small(tables.zones(spark, tables_dir))
     return per.join(z, "location_id", "left").select("location_id", "borough", "zone", "rides")
 
 
 def zone_monthly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean zone-based app rides per pickup zone and month."""
-    kept = (tables.classified(spark, tables_dir)
-            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
-    return demand.zone_monthly_rides(kept)
+    return demand.zone_monthly_rides(_zone_kept(spark, tables_dir))
 
 
 # Whole feeds -------------------------------------------------------------------------
