@@ -1,3 +1,5 @@
+"""Analyses on small hand-built trips. All rows are made up for the test."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

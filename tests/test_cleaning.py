@@ -1,3 +1,5 @@
+"""Cleaning check order, rejects and zone ids. All rows are made up for the test."""
+
 from pyspark.sql import functions as F
 
 from ridescope.operators.cleaning import classify_feed, clean_trips, outcome_counts, rejected_trips

@@ -1,3 +1,5 @@
+"""Strict parsers on edge-case texts, made up for the test."""
+
 import datetime as dt
 
 from pyspark.sql import functions as F

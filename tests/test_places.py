@@ -1,3 +1,5 @@
+"""Nearest-place search against a brute force. Places and points are made up for the test."""
+
 import numpy as np
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Reports produce the declared schemas; small operators behave as documented."""
+"""Reports produce the declared schemas; small operators behave as documented.
+
+The daily rows in the last test are made up for the test.
+"""
 
 import datetime as dt
 
