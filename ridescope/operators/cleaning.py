@@ -31,9 +31,14 @@ def _layout(layout: str | FeedLayout) -> FeedLayout:
 
 
 def parse_pickup_times(raw: DataFrame, layout: str | FeedLayout) -> DataFrame:
-    """Add ``pickup_ts``: the raw time parsed in its layout's form, NULL if not a real time."""
+    """Add ``pickup_ts``: the raw time parsed in its layout's form, NULL if not a real time.
+
+    Parsing is the costly step of a scan, so a feed that arrives in fewer splits than
+    there are cores is spread first (see :func:`spread_if_few_partitions`).
+    """
     lay = _layout(layout)
-    return raw.withColumn("pickup_ts", parse_timestamp(F.col("pickup_raw"), lay.time_format))
+    spread = spread_if_few_partitions(raw)
+    return spread.withColumn("pickup_ts", parse_timestamp(F.col("pickup_raw"), lay.time_format))
 
 
 def coordinate_status(lat: Column, lon: Column) -> Column:
@@ -56,7 +61,7 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
     ``zones`` (location_id, borough), which the caller broadcasts after checking its size.
     """
     lay = _layout(layout)
-    df = parse_pickup_times(spread_if_few_partitions(raw), lay)
+    df = parse_pickup_times(raw, lay)
     ts = F.col("pickup_ts")
     head = (F.when(ts.isNull(), F.lit("bad_timestamp"))
             .when(~cal.in_study_windows(ts, windows), F.lit("outside_window")))
