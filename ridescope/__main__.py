@@ -2,7 +2,7 @@
 
     python -m ridescope clean  LAYOUT FEED_PATH OUT_DIR --places PATH | --zones PATH
     python -m ridescope build  TABLES_DIR OUT_DIR
-    python -m ridescope report NAME TABLES_DIR OUT_PATH [--format parquet|csv]
+    python -m ridescope report NAME TABLES_DIR OUT_PATH [--format parquet|csv] [--overwrite]
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ def main(argv=None) -> None:
     r.add_argument("tables_dir")
     r.add_argument("out_path")
     r.add_argument("--format", default="parquet")
+    r.add_argument("--overwrite", action="store_true", help="replace an existing output path")
     args = parser.parse_args(argv)
     spark = get_session()
     if args.cmd == "clean":
@@ -47,7 +48,8 @@ def main(argv=None) -> None:
     elif args.cmd == "build":
         print(jobs.build_trips_table_job(spark, args.tables_dir, args.out_dir).count(), "trips")
     else:
-        jobs.write_report(spark, _report(args.name), args.tables_dir, args.out_path, args.format)
+        jobs.write_report(spark, _report(args.name), args.tables_dir, args.out_path, args.format,
+                          mode="overwrite" if args.overwrite else "errorifexists")
 
 
 if __name__ == "__main__":

@@ -75,13 +75,15 @@ def build_trips_table_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return sinks.read_trips(spark, f"{out_dir}/trips")
 
 
-def clean_weather_job(spark: SparkSession, weather_path: str, out_dir: str, fmt: str = "parquet") -> None:
+def clean_weather_job(spark: SparkSession, weather_path: str, out_dir: str, fmt: str = "parquet",
+                      mode: str = "errorifexists") -> None:
     """Write clean weather and the New York rows whose date cannot be read."""
     raw = dimensions.read_weather_raw(spark, weather_path, fmt)
-    wx.clean_weather(raw).write.mode("overwrite").parquet(f"{out_dir}/weather")
-    wx.quarantine_weather_rows(raw).write.mode("overwrite").parquet(f"{out_dir}/weather_rejects")
+    wx.clean_weather(raw).write.mode(mode).parquet(f"{out_dir}/weather")
+    wx.quarantine_weather_rows(raw).write.mode(mode).parquet(f"{out_dir}/weather_rejects")
 
 
-def write_report(spark: SparkSession, report, tables_dir: str, path: str, fmt: str = "parquet") -> None:
+def write_report(spark: SparkSession, report, tables_dir: str, path: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
     """Run a report function (spark, tables_dir) and save its result as one small file."""
-    sinks.write_result(report(spark, tables_dir), path, fmt, single_file=True)
+    sinks.write_result(report(spark, tables_dir), path, fmt, single_file=True, mode=mode)

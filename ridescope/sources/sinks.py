@@ -1,8 +1,9 @@
 """Writers of trips, rejects, results and the legacy headerless text form.
 
 Writes go through Spark's commit protocol, so a failed task is retried without leaving
-partial files, and dynamic partition overwrite makes a rerun replace exactly the
-partitions it writes.
+partial files. The trips and rejects tables use dynamic partition overwrite, so a rerun
+of a feed replaces exactly the partitions it writes; other writers refuse an existing
+path unless the caller asks to overwrite it.
 """
 
 from __future__ import annotations
@@ -43,10 +44,14 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
         .parquet(path))
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False) -> None:
-    """Save an analysis result. Results are small aggregates, so one file is allowed."""
+def write_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False,
+                 mode: str = "errorifexists") -> None:
+    """Save an analysis result. Results are small aggregates, so one file is allowed.
+
+    An existing path is left alone unless the caller passes ``mode="overwrite"``.
+    """
     out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode(mode)
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(path)
@@ -61,9 +66,9 @@ def trips_text_lines(trips: DataFrame) -> DataFrame:
     )
 
 
-def write_trips_text(trips: DataFrame, path: str) -> None:
+def write_trips_text(trips: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headerless text files, one set of files per service (``service=...`` folders)."""
-    trips_text_lines(trips).write.mode("overwrite").partitionBy("service").text(path)
+    trips_text_lines(trips).write.mode(mode).partitionBy("service").text(path)
 
 
 def read_trips_text(spark: SparkSession, path: str) -> DataFrame:
@@ -91,8 +96,9 @@ def weather_text_lines(weather: DataFrame) -> DataFrame:
     )
 
 
-def write_weather_text(weather: DataFrame, path: str) -> None:
-    weather_text_lines(weather).write.mode("overwrite").text(path)
+def write_weather_text(weather: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write headerless weather lines; an existing path is kept unless ``mode`` says otherwise."""
+    weather_text_lines(weather).write.mode(mode).text(path)
 
 
 def read_weather_text(spark: SparkSession, path: str) -> DataFrame:

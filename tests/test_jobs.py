@@ -1,5 +1,6 @@
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridescope.plans import analyses, jobs, tables
@@ -57,3 +58,12 @@ def test_report_writes_one_file(spark, sf001, scratch_dir):
     path = f"{scratch_dir}/monthly"
     jobs.write_report(spark, analyses.monthly_rides, sf001, path)
     assert spark.read.parquet(path).count() == analyses.monthly_rides(spark, sf001).count()
+
+
+def test_result_writers_keep_an_existing_path(spark, sf001, scratch_dir):
+    path = f"{scratch_dir}/kept"
+    jobs.write_report(spark, analyses.yearly_rides, sf001, path)
+    with pytest.raises(Exception):
+        jobs.write_report(spark, analyses.yearly_rides, sf001, path)
+    jobs.write_report(spark, analyses.yearly_rides, sf001, path, mode="overwrite")
+    assert spark.read.parquet(path).count() == analyses.yearly_rides(spark, sf001).count()
