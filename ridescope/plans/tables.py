@@ -71,6 +71,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by=())
 
 
 def _memoized(spark: SparkSession, key: tuple, build):
+    # Folder paths with and without a trailing slash name the same tables.
+    key = tuple(k.rstrip("/") if isinstance(k, str) else k for k in key)
     full = (spark.sparkContext.applicationId,) + key
     with _lock:
         if full not in _memo:
