@@ -1,4 +1,8 @@
-"""Nearest-place search against a brute force. Places and points are made up for the test."""
+"""Nearest-place search against a brute force.
+
+Places and points are made up for the test, except in the last test, which uses the
+sf0.01 tables.
+"""
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from ridescope.operators.places import (
     build_place_index,
     normalize_place_boroughs,
 )
+from ridescope.plans import cleaning
 
 PLACE_SCHEMA = "place_id bigint, name string, admin2 string, lat double, lon double"
 
@@ -104,3 +109,14 @@ def test_lattice_assignment_stays_within_its_error(spark):
         true_d2 = (pts[i][0] - la) ** 2 + (pts[i][1] - lo) ** 2
         assert abs(gd2 - true_d2) <= 1e-9
         assert np.sqrt(gd2) - np.sqrt(d2) <= 0.01
+
+
+def test_lattice_bound_holds_on_real_tables(spark, sf001):
+    keys = ["layout", "pickup_ts", "lat", "lon"]
+    exact = cleaning.nearest_place(spark, sf001).select(*keys, F.col("dist2").alias("d_exact")).distinct()
+    grid = cleaning.nearest_place_grid(spark, sf001)
+    assert grid.count() == cleaning.nearest_place(spark, sf001).count()
+    worst = (grid.join(exact, keys)
+             .select(F.max(F.sqrt("dist2") - F.sqrt("d_exact")).alias("w"), F.count(F.lit(1)).alias("n"))
+             .first())
+    assert worst.n > 0 and worst.w <= 0.01
