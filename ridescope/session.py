@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -17,6 +19,11 @@ DEFAULT_CONF = {
 
 def get_session(master: str | None = None, app_name: str = "ridescope", conf: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the defaults above plus ``conf``."""
+    # Python workers that this process starts find the library where this process found it.
+    home = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if home not in path:
+        os.environ["PYTHONPATH"] = os.pathsep.join([home, *path])
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
