@@ -52,6 +52,23 @@ def fit_languages(labelled: DataFrame, model_file: str | None = None, max_docs:
     return LanguageModel(languages, lattice, log_p, np.log(docs / docs.sum()))
 
 
+def predict(model: LanguageModel, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
+    """The language of each text and its probability among those of the model."""
+    texts = [text or b"" for text in texts]
+    split = [text.lower().split() for text in texts]
+    found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    if not model.languages:
+        return found, scores
+    for at in range(0, len(texts), 500):
+        model.words.learn(set().union(*split[at:at + 500]))
+        for i in range(at, min(at + 500, len(texts))):
+            if any(map(str.isalpha, texts[i].decode())):
+                log = model.words.total(split[i]) + model.log_share
+                best = int(log.argmax())
+                found[i], scores[i] = model.languages[best], float(1 / np.exp(log - log[best]).sum())
+    return found, scores
+
+
 def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` for every row of ``docs``; no other column is looked at.
 
@@ -62,30 +79,28 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def detect(batches):
-        model = shared.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
-                split = [text.lower().split() for text in texts]
-                model.words.learn(set().union(*split))
-                found, scores = [], []
-                for text, own in zip(texts, split):
-                    if not model.languages or not any(map(str.isalpha, text.decode())):
-                        found.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    log = model.words.total(own) + model.log_share
-                    best = int(log.argmax())
-                    found.append(model.languages[best])
-                    scores.append(float(1 / np.exp(log - log[best]).sum()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                                 names=["id", "lang_pred", "score"])
+        for batch in batches:
+            found, scores = predict(shared.value, batch.column(1).cast(pa.binary()).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                                             names=["id", "lang_pred", "score"])
 
     return (docs.select(id_col, text_col).mapInArrow(detect, f"id {id_type}, lang_pred string, score double")
             .withColumnRenamed("id", id_col))
 
 
+def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose language the model recognises with a score of at least ``least``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches):
+        for batch in batches:
+            found, scores = predict(shared.value, batch.column(at).cast(pa.binary()).to_pylist())
+            yield batch.filter(pa.array([f != UNKNOWN and s >= least for f, s in zip(found, scores)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(id_column: Column, folds: int = 4, fold: int = 2) -> Column:
     """Whether a document is kept back from learning, by a checksum of its id."""
     return F.crc32(F.coalesce(id_column.cast("string"), F.lit("")).cast("binary")) % folds == fold

@@ -184,11 +184,14 @@ class WordScores:
         return self.table[np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))].sum(axis=0)
 
 
-def count_words(docs: DataFrame, flush_at: int = 300_000) -> DataFrame:
-    """Occurrences ``n`` of each lower-cased ``word`` of ``text`` by ``model``, a number that each row of ``docs`` has.
+def count_words(docs: DataFrame) -> DataFrame:
+    """Occurrences ``n`` of each lower-cased ``word`` of ``text`` by ``model``, a number that each row of ``docs`` has."""
+    return words_seen(docs).groupBy("model", "word").agg(F.sum("n").alias("n"))
 
-    Tasks add up what they see and pass it on whenever they hold ``flush_at`` words, so a frequent word costs no more
-    than a few rows for each task.
+
+def words_seen(docs: DataFrame, flush_at: int = 300_000) -> DataFrame:
+    """As ``count_words``, but still in parts: tasks add up what they see and pass it on whenever they hold ``flush_at``
+    words, so a frequent word makes no more than a few rows for each task.
     """
     def count(batches):
         held: dict[int, Counter] = defaultdict(Counter)
@@ -205,5 +208,4 @@ def count_words(docs: DataFrame, flush_at: int = 300_000) -> DataFrame:
             "model": pa.array(np.full(len(words), model), pa.int32()),
             "word": pa.array(list(words), pa.binary()).cast(pa.string()), "n": pa.array(list(words.values()), pa.int64())})
 
-    return (docs.select(F.col("model").cast("int"), "text").mapInArrow(count, "model int, word string, n long")
-            .groupBy("model", "word").agg(F.sum("n").alias("n")))
+    return docs.select(F.col("model").cast("int"), "text").mapInArrow(count, "model int, word string, n long")
