@@ -47,7 +47,7 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 class BKTree:
-    """Fingerprints by Hamming distance. A node is ``(fingerprint, children by distance)``."""
+    """Unsigned fingerprints by Hamming distance. A node is ``(fingerprint, children by distance)``."""
 
     def __init__(self, radius: int):
         self.radius, self.root = radius, None
@@ -133,7 +133,7 @@ def find_links(fingerprints: DataFrame, radius: int = 3, tree_size: int = 4096)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            shard, values = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            shard, values = batch.column(0).to_numpy(), batch.column(1).to_numpy().view(np.uint64)
             cuts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1).tolist(), len(shard)]
             values, shard = values.tolist(), shard[cuts[:-1]].tolist()
             links = []
@@ -150,8 +150,8 @@ def find_links(fingerprints: DataFrame, radius: int = 3, tree_size: int = 4096)
             yield link_batch(shard_links(left_values, radius))
 
     def link_batch(links):
-        a, b = zip(*links) if links else ((), ())
-        return pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
+        return pa.RecordBatch.from_pydict({"a": ends[:, 0], "b": ends[:, 1]})
 
     return (shards.select("shard", "fingerprint").repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(search, "a long, b long"))
