@@ -19,10 +19,10 @@ def _month_aligned(windows) -> bool:
                for w in windows for b in w)
 
 
-def _months(start: dt.datetime, end: dt.datetime) -> list[str]:
+def _months(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     out, y, m = [], start.year, start.month
     while (y, m) < (end.year, end.month):
-        out.append(f"{y:04d}-{m:02d}")
+        out.append(dt.date(y, m, 1))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
 
@@ -37,7 +37,7 @@ def in_study_windows(ts: Column | str, windows=C.STUDY_WINDOWS) -> Column:
     ts = _col(ts)
     if _month_aligned(windows):
         months = sorted({m for start, end in windows for m in _months(start, end)})
-        return F.coalesce(F.date_format(ts, "yyyy-MM").isin(*months), F.lit(False))
+        return F.coalesce(F.trunc(ts.cast("date"), "month").isin(*months), F.lit(False))
     cond = F.lit(False)
     for start, end in windows:
         lo = F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")

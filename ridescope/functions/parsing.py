@@ -20,6 +20,7 @@ _MDY_SLASH = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 # Decimal text with an optional exponent, or NaN in any case; white space around is allowed.
 _DECIMAL = r"(?i)\A\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan)\s*\z"
+_NUMBER = r"(?i)\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
 # Pickup time layouts: the whole-text pattern and the matching datetime pattern.
@@ -81,6 +82,6 @@ def parse_integer(text: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """Any numeric text as a double; NULL if empty or not a number."""
+    """Decimal text as a double; NULL if empty or anything else, ``NaN`` and ``Infinity`` included."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.trim(text).try_cast("double")
+    return F.when(_matches(text, _NUMBER), F.trim(text).try_cast("double"))

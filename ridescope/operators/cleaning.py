@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ridescope import constants as C
 from ridescope.functions import calendar as cal
 from ridescope.functions.parsing import parse_decimal, parse_integer, parse_timestamp
-from ridescope.operators.partitioning import spread_if_few_partitions
 from ridescope.operators.places import PlaceIndex, assign_nearest_place
 from ridescope.sources.feeds import LAYOUTS, FeedLayout
 
@@ -31,14 +30,8 @@ def _layout(layout: str | FeedLayout) -> FeedLayout:
 
 
 def parse_pickup_times(raw: DataFrame, layout: str | FeedLayout) -> DataFrame:
-    """Add ``pickup_ts``: the raw time parsed in its layout's form, NULL if not a real time.
-
-    Parsing is the costly step of a scan, so a feed that arrives in fewer splits than
-    there are cores is spread first (see :func:`spread_if_few_partitions`).
-    """
-    lay = _layout(layout)
-    spread = spread_if_few_partitions(raw)
-    return spread.withColumn("pickup_ts", parse_timestamp(F.col("pickup_raw"), lay.time_format))
+    """Add ``pickup_ts``: the raw time parsed in its layout's form, NULL if not a real time."""
+    return raw.withColumn("pickup_ts", parse_timestamp(F.col("pickup_raw"), _layout(layout).time_format))
 
 
 def coordinate_status(lat: Column, lon: Column) -> Column:
@@ -58,7 +51,9 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
     """Give every raw row of one feed its cleaning outcome and, when kept, its borough.
 
     Coordinate layouts need ``places`` (a :class:`PlaceIndex`); the zone layout needs
-    ``zones`` (location_id, borough), which the caller broadcasts after checking its size.
+    ``zones`` (location_id, borough), which the caller broadcasts after checking its size. Without places, coordinate
+    pickups stay without a borough and count as kept once they pass the other checks, which is enough to find
+    the rejected ones.
     """
     lay = _layout(layout)
     df = parse_pickup_times(raw, lay)
@@ -74,7 +69,11 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
         rejected = F.col("_pre").isin(*C.REJECT_REASONS)
         df = df.select(*[F.when(rejected, F.col(c)).alias(c) if c.endswith("_raw") else F.col(c)
                          for c in df.columns])
-        df = assign_nearest_place(df, places, active=F.col("_pre") == "kept")
+        if places is None:
+            df = df.select("*", F.lit(None).cast("bigint").alias("place_id"), F.lit(None).cast("double").alias("dist2"),
+                           F.lit(None).cast("string").alias("borough"))
+        else:
+            df = assign_nearest_place(df, places, active=F.col("_pre") == "kept")
         outcome = (F.when(F.col("_pre") != "kept", F.col("_pre"))
                    .when(F.col("borough") == C.UNKNOWN_BOROUGH, F.lit("unknown_borough"))
                    .otherwise(F.lit("kept")))
@@ -99,13 +98,13 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
     return df.withColumn("outcome", outcome).select(*CLASSIFIED_COLUMNS)
 
 
-def clean_trips(classified: DataFrame) -> DataFrame:
-    """The kept rows in the trips shape: service, pickup_ts, pickup_date, pickup_time, borough."""
+def clean_trips(classified: DataFrame, *more: str) -> DataFrame:
+    """The kept rows in the trips shape: service, pickup_ts, pickup_date, pickup_time, borough, and ``more`` columns."""
     return (classified.where(F.col("outcome") == "kept")
             .select("service", "pickup_ts",
                     F.to_date("pickup_ts").alias("pickup_date"),
                     cal.time_text("pickup_ts").alias("pickup_time"),
-                    "borough"))
+                    "borough", *more))
 
 
 def rejected_trips(classified: DataFrame) -> DataFrame:
@@ -119,3 +118,19 @@ def outcome_counts(classified: DataFrame) -> DataFrame:
     """Rows per layout and outcome; per layout they sum to the feed's row count."""
     return (classified.groupBy("layout", "outcome")
             .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def rejects_by_month(rejects: DataFrame) -> DataFrame:
+    """Rejected rows per layout, reason and the month that their raw time begins with.
+
+    The text may begin with ``yyyy-M-`` or ``M/d/yyyy``, whether or not it goes on to name a real time; the month is NULL
+    for all others.
+    """
+    def part(pattern: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract("pickup_raw", pattern, group), F.lit(""))
+
+    dashed, slashed = r"\A *(\d{4})-(\d{1,2})-", r"\A *(\d{1,2})/\d{1,2}/(\d{4})(?!\d)"
+    year = F.coalesce(part(dashed, 1), part(slashed, 2))
+    month = F.coalesce(part(dashed, 2), part(slashed, 1))
+    real = F.when(year != "0000", F.try_to_date(F.concat_ws("-", year, month, F.lit("1")), "yyyy-M-d"))
+    return (rejects.groupBy("layout", "reason", real.alias("month")).agg(F.count(F.lit(1)).alias("n_rows")))

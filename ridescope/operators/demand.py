@@ -149,10 +149,14 @@ def service_month_comparison(monthly: DataFrame) -> DataFrame:
 
     Takes ``monthly_rides``; a month missing for a service counts 0.
     """
+    return _side_by_side(monthly, "month")
+
+
+def _side_by_side(rides: DataFrame, *keys: str) -> DataFrame:
     def rides_of(service: str):
         return F.sum(F.when(F.col("service") == service, F.col("rides")).otherwise(0)).cast("bigint")
 
-    wide = monthly.groupBy("month").agg(rides_of("taxi").alias("taxi_rides"), rides_of("uber").alias("uber_rides"))
+    wide = rides.groupBy(*keys).agg(rides_of("taxi").alias("taxi_rides"), rides_of("uber").alias("uber_rides"))
     return wide.withColumn(
         "uber_share", F.try_divide(F.col("uber_rides").cast("double"), F.col("taxi_rides") + F.col("uber_rides")))
 
@@ -172,17 +176,17 @@ def busiest_days(daily: DataFrame, n: int = 10) -> DataFrame:
 def month_over_month_change(monthly_borough: DataFrame) -> DataFrame:
     """Change in weighted rides from the previous calendar month per service and borough.
 
-    The previous month is matched by date (an equi-join on month minus one), not by the
-    previous row, so a gap gives NULL.
+    A gap gives NULL: the row before counts only if it is of the month before.
     """
-    prev = monthly_borough.select(
-        "service", "borough",
-        F.add_months("month", 1).alias("month"),
-        F.col("rides").alias("prev_rides"))
-    return (monthly_borough.select("service", "month", "borough", "rides")
-            .join(prev, ["service", "borough", "month"], "left")
-            .select("service", "month", "borough", "rides", "prev_rides",
-                    (F.col("rides") - F.col("prev_rides")).alias("change")))
+    before = Window.partitionBy("service", "borough").orderBy("month")
+    prev = F.when(F.lag("month").over(before) == F.add_months("month", -1), F.lag("rides").over(before))
+    return (monthly_borough.select("service", "month", "borough", "rides", prev.alias("prev_rides"))
+            .withColumn("change", F.col("rides") - F.col("prev_rides")))
+
+
+def service_borough_month_share(monthly_borough: DataFrame) -> DataFrame:
+    """Taxi and app weighted rides per month and borough, with the app's share of both."""
+    return _side_by_side(monthly_borough, "month", "borough")
 
 
 def rolling_7day_rides(daily: DataFrame, days: int = 7) -> DataFrame:

@@ -33,15 +33,16 @@ def _pivot(df: DataFrame, period: str) -> DataFrame:
 
 
 def fill_time_gaps(matrix: DataFrame, period: str, axis) -> DataFrame:
-    """Full outer join of a matrix with a regular time axis per service; gaps become 0.
+    """A matrix with all periods of a regular time axis for every service; gaps become 0.
 
-    Periods off the axis survive, so no counted trip disappears.
+    Each row brings the whole axis along as zeros, and equal periods are summed: the rides behind the matrix are
+    read once. Periods off the axis survive, so no counted trip disappears.
     """
-    services = matrix.select("service").distinct()
-    grid = services.select("service", F.explode(axis).alias(period))
-    out = grid.join(matrix, ["service", period], "full")
-    return out.select("service", period, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                           for c in C.BOROUGH_COLUMNS])
+    own = F.struct(F.col(period).alias("p"), *C.BOROUGH_COLUMNS)
+    empty = F.transform(axis, lambda p: F.struct(p.alias("p"), *[F.lit(0).cast("bigint").alias(c) for c in C.BOROUGH_COLUMNS]))
+    return (matrix.select("service", F.explode(F.concat(F.array(own), empty)).alias("cell"))
+            .groupBy("service", F.col("cell.p").alias(period))
+            .agg(*[F.sum(f"cell.{c}").cast("bigint").alias(c) for c in C.BOROUGH_COLUMNS]))
 
 
 def month_borough_matrix(trips: DataFrame, start: dt.date = C.MONTH_AXIS_START,
@@ -63,14 +64,9 @@ def slot_borough_matrix(slot_rides: DataFrame, slot_hours: int = C.SLOT_HOURS) -
 
     Takes ``slot_borough_rides``.
     """
-    matrix = _pivot(slot_rides.where(F.col("borough").isin(*C.BOROUGHS)), "slot_start")
-    starts = [f"{h:02d}:00:00" for h in range(0, 24, slot_hours)]
-    services = slot_rides.select("service").distinct()
-    grid = services.select("service", F.explode(F.array(*[F.lit(s) for s in starts])).alias("slot_start"))
-    return (grid.join(matrix, ["service", "slot_start"], "left")
-            .select("service", "slot_start", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                               for c in C.BOROUGH_COLUMNS])
-            .orderBy("service", "slot_start"))
+    matrix = _pivot(slot_rides, "slot_start")
+    starts = F.array(*[F.lit(f"{h:02d}:00:00") for h in range(0, 24, slot_hours)])
+    return fill_time_gaps(matrix, "slot_start", starts).orderBy("service", "slot_start")
 
 
 def unpivot_boroughs(matrix: DataFrame, period: str) -> DataFrame:

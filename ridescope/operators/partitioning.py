@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting with the number of partitions for raw feeds. Unset: as their files are split.
+FEED_PARTITIONS = "spark.ridescope.feedPartitions"
 
-def spread_if_few_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when it has fewer partitions.
 
-    A feed delivered as a few unsplittable files (one Parquet row group, a gzipped CSV)
-    is read by one task per file; spreading its narrow parsed rows lets the costly place
-    search use every core. Inputs that already arrive in many splits are left alone, so
-    large feeds pay no shuffle. Spark sorts rows before a round-robin split, so a retried
-    task gets the same rows. Streams are left as they arrive.
+def spread(df: DataFrame, partitions: int | str | None) -> DataFrame:
+    """Deal the rows of ``df`` out to ``partitions`` tasks; without a number, leave them as they arrive.
+
+    This is for feeds delivered as a few files that cannot be split (one Parquet row group, a
+    gzipped CSV), each of which would keep a single task busy with parsing and placing its rows. It shuffles
+    the feed once, so feeds in many splits are better left alone. Spark sorts rows before dealing them out, so a
+    retried task gets the same ones.
     """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return df.repartition(int(partitions)) if partitions else df

@@ -77,6 +77,7 @@ class PlaceIndex:
     levels: list[tuple[int, DataFrame]]
     places: DataFrame
     n_places: int
+    small: bool = True
 
 
 def build_place_index(places: DataFrame, admin2_fallback: bool = True,
@@ -107,7 +108,7 @@ def build_place_index(places: DataFrame, admin2_fallback: bool = True,
     answers = boroughs.select(
         F.col("place_id").alias("_pid"), F.col("borough"),
         F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon")).cache()
-    return PlaceIndex(levels, F.broadcast(answers) if small else answers, n_places)
+    return PlaceIndex(levels, F.broadcast(answers) if small else answers, n_places, small)
 
 
 def _best(cands: str, lat: Column, lon: Column) -> Column:
@@ -132,13 +133,16 @@ def assign_nearest_place(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon
     keep = list(df.columns)
     out = df.select("*", need.alias("_need"))
     last = len(index.levels) - 1
+    # Clamped coordinates have far smaller cell numbers at every level.
+    nowhere = F.lit(1 << 40) + F.pmod(F.hash(*keep), F.lit(1 << 20)) if not index.small else F.lit(None).cast("bigint")
     for i, (shift, table) in enumerate(index.levels):
-        # Only rows still without an answer look up this level; the rest join on NULL.
+        # Only rows still without an answer look up this level. The others get cells beyond all places, each
+        # its own: where the level is too large to broadcast, they spread over all tasks of the join.
         open_ = F.col("_need") if i == 0 else F.col("_need") & F.col("_best").isNull()
         prev = [] if i == 0 else ["_best"]
         cand = (out.select(*keep, "_need", *prev,
-                           F.when(open_, _cell(lat_c, shift)).alias(f"cell_lat_{shift}"),
-                           F.when(open_, _cell(lon_c, shift)).alias(f"cell_lon_{shift}"))
+                           F.when(open_, _cell(lat_c, shift)).otherwise(nowhere).alias(f"cell_lat_{shift}"),
+                           F.when(open_, _cell(lon_c, shift)).otherwise(nowhere).alias(f"cell_lon_{shift}"))
                 .join(table, [f"cell_lat_{shift}", f"cell_lon_{shift}"], "left")
                 .select(*keep, "_need", *prev, _best(f"cands_{shift}", lat_c, lon_c).alias("_cand")))
         if i == last:
@@ -179,7 +183,8 @@ def lattice_answers(index: PlaceIndex) -> DataFrame:
 
 
 def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon: str = "lon",
-                            answers: DataFrame | None = None) -> DataFrame:
+                            answers: DataFrame | None = None,
+                            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Near place for very large inputs through one lookup per pickup.
 
     Every pickup is snapped to its lattice point of 2^-8 degrees and takes that point's
@@ -187,18 +192,19 @@ def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat",
     by the place table). The returned place is at most 2^-8 * sqrt(2) degrees (about
     0.0055) farther than the nearest one; ``dist2`` is the true squared distance to it.
     Pickups whose lattice point is not in the table lie far from every place and get
-    the exact search instead. Nothing is shuffled and the pickups are read once.
+    the exact search instead, and so do all pickups if there are too many places to broadcast the table.
+    Nothing is shuffled and the pickups are read once.
     """
-    answers = lattice_answers(index) if answers is None else answers
+    # The answer table holds at most LATTICE_ROWS_PER_PLACE rows per place.
+    if LATTICE_ROWS_PER_PLACE * index.n_places > max_broadcast_rows:
+        return assign_nearest_place(df, index, lat, lon)
+    answers = F.broadcast(lattice_answers(index) if answers is None else answers)
     scale = F.lit(2.0 ** LATTICE_SHIFT)
 
     def key(c: str) -> Column:
         return F.round(F.greatest(F.least(F.col(c), F.lit(_CLAMP)), F.lit(-_CLAMP)) * scale).cast("bigint")
 
     keep = list(df.columns)
-    # The answer table holds at most LATTICE_ROWS_PER_PLACE rows per place.
-    if LATTICE_ROWS_PER_PLACE * index.n_places <= MAX_BROADCAST_ROWS:
-        answers = F.broadcast(answers)
     keyed = (df.select("*", key(lat).alias("_key_lat"), key(lon).alias("_key_lon"))
              .join(answers, ["_key_lat", "_key_lon"], "left"))
     exact = assign_nearest_place(keyed, index, lat, lon, active=F.col("_lattice_place").isNull())

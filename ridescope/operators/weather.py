@@ -101,13 +101,14 @@ def weather_average_by_year(joined: DataFrame) -> DataFrame:
 
 def weather_average_by_year_filled(joined: DataFrame) -> DataFrame:
     """As :func:`weather_average_by_year` with every condition present, 0 when absent."""
-    avg = weather_average_by_year(joined)
-    conditions = F.explode(F.array(*[F.lit(c) for c in C.WEATHER_CONDITIONS])).alias("condition")
-    frame = avg.select("service", "year").distinct().select("service", "year", conditions)
-    return (frame.join(avg, ["service", "year", "condition"], "left")
-            .select("service", "year", "condition",
-                    F.coalesce("n_days", F.lit(0).cast("bigint")).alias("n_days"),
-                    F.coalesce("avg_rides", F.lit(0.0)).alias("avg_rides")))
+    per = _average(joined.withColumn("year", F.year("pickup_date")), "service", "year", "condition")
+    cell = lambda condition, n, avg: F.struct(condition.alias("condition"), n.cast("bigint").alias("n_days"), avg.alias("avg_rides"))
+    cells = F.array(cell(F.col("condition"), F.col("n_days"), F.col("avg_rides")),
+                    *[cell(F.lit(c), F.lit(0), F.lit(0.0)) for c in C.WEATHER_CONDITIONS])
+    # Every average brings zeros for all conditions along, so the rides are read once.
+    return (per.select("service", "year", F.explode(cells).alias("cell"))
+            .groupBy("service", "year", F.col("cell.condition").alias("condition"))
+            .agg(F.sum("cell.n_days").alias("n_days"), F.sum("cell.avg_rides").alias("avg_rides")))
 
 
 def weather_average(joined: DataFrame) -> DataFrame:

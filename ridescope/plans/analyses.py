@@ -108,6 +108,11 @@ def service_month_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demand.service_month_comparison(demand.monthly_rides(_trips(spark, tables_dir)))
 
 
+def service_borough_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi and app weighted rides per month and borough with the app's share."""
+    return demand.service_borough_month_share(demand.monthly_borough_rides(_trips(spark, tables_dir)))
+
+
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten days with the most weighted rides per service."""
     return demand.busiest_days(_daily(spark, tables_dir))

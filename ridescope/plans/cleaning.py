@@ -87,9 +87,8 @@ def normalize_place_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate pickups that passed the bounds, with their exact nearest place."""
-    return (tables.classified(spark, tables_dir)
-            .where(F.col("layout").isin(*feeds.COORDINATE_LAYOUTS)
-                   & F.col("outcome").isin("kept", "unknown_borough")))
+    return (tables.classified(spark, tables_dir, feeds.COORDINATE_LAYOUTS)
+            .where(F.col("outcome").isin("kept", "unknown_borough")))
 
 
 def nearest_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def nearest_place_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     At most 2^-8 * sqrt(2) degrees farther than the nearest place, for every row.
     """
-    located = _located(spark, tables_dir).select("layout", "pickup_ts", "lat", "lon")
+    located = filter_coordinates(spark, tables_dir).where("status = 'kept'").drop("status")
     placed = places.assign_place_on_lattice(located, tables.place_index(spark, tables_dir),
                                             answers=tables.lattice_answers(spark, tables_dir))
     return placed.select("layout", "pickup_ts", "lat", "lon", "place_id", "dist2", "borough")
@@ -128,7 +127,7 @@ def coordinate_boroughs_no_fallback(spark: SparkSession, tables_dir: str) -> Dat
 
 def zone_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every in-window zone-based pickup with its zone id, borough and lookup status."""
-    c = tables.classified(spark, tables_dir).where(F.col("layout") == "uber_2015")
+    c = tables.classified(spark, tables_dir, ["uber_2015"])
     return (c.where(~F.col("outcome").isin("bad_timestamp", "outside_window"))
             .select("pickup_ts", "location_id", "borough",
                     F.when(F.col("outcome") == "bad_location_id", F.lit("bad_location_id"))
@@ -154,8 +153,7 @@ def place_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _zone_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept pickups of the zone-based feed, with their zone id."""
-    return (tables.classified(spark, tables_dir)
-            .where((F.col("layout") == "uber_2015") & (F.col("outcome") == "kept")))
+    return tables.classified(spark, tables_dir, ["uber_2015"]).where(F.col("outcome") == "kept")
 
 
 def zone_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,8 +171,7 @@ def zone_monthly_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Whole feeds -------------------------------------------------------------------------
 
 def _clean_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    c = tables.classified(spark, tables_dir)
-    return cleaning.clean_trips(c.where(F.col("layout") == layout))
+    return cleaning.clean_trips(tables.classified(spark, tables_dir, [layout]))
 
 
 def clean_taxi_2014(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,7 +206,12 @@ def weighted_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unusable raw pickup of the four feeds with its raw texts and reason."""
-    return cleaning.rejected_trips(tables.classified(spark, tables_dir))
+    return tables.rejected(spark, tables_dir)
+
+
+def rejected_rows_by_feed_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable raw pickups per feed, reason and month of the raw time text, to follow the feeds' quality."""
+    return cleaning.rejects_by_month(tables.rejected(spark, tables_dir))
 
 
 def trip_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,30 +1,30 @@
 """Loading the input tables of a folder and the shared cleaned views built from them.
 
-A folder holds one file per table: ``taxi_feed_2014``, ``taxi_feed_2015``,
-``uber_feed_2014``, ``uber_feed_2015``, ``taxi_zones``, ``geo_places`` and
-``weather_raw`` (Parquet by default). Every analysis starts from the classified feeds;
-within one Spark application they are built once per folder. When the session names a
-checkpoint folder (``spark.checkpoint.dir``, a shared folder on a cluster), that build
-is written there as a Parquet table, which cuts the lineage back to the raw feeds and
-keeps it safe from lost executors; otherwise the plan is recomputed by each analysis.
+A folder holds either raw tables or stored ones. Raw tables are files named ``taxi_feed_2014``,
+``taxi_feed_2015``, ``uber_feed_2014``, ``uber_feed_2015``, ``taxi_zones``, ``geo_places`` and ``weather_raw``
+(Parquet by default). Stored ones are the folders ``trips`` and ``weather`` that an earlier run wrote: analyses read them
+where they exist, and then need no raw feed.
+
+Each raw feed is classified once within a Spark application and written to the session's shared folder, from the
+tables that this feed needs. When one of them changes, the feed is classified anew and the old copy is deleted.
 """
 
 from __future__ import annotations
 
 import threading
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridescope import constants as C
+from ridescope import schemas, storage
 from ridescope.operators.broadcast import broadcast_if_small
-from ridescope.operators.cleaning import classify_feed, clean_trips
+from ridescope.operators.cleaning import classify_feed, clean_trips, rejected_trips
+from ridescope.operators.partitioning import FEED_PARTITIONS, spread
 from ridescope.operators.places import PlaceIndex, build_place_index
 from ridescope.operators.places import lattice_answers as lattice_answers_of
 from ridescope.operators.weather import clean_weather
-from ridescope.sources import dimensions, feeds
+from ridescope.sources import dimensions, feeds, sinks
 
 FEED_TABLES = {
     "taxi_2014": "taxi_feed_2014",
@@ -41,49 +41,30 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{tables_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, set from ``spark.checkpoint.dir`` if needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        sc.setCheckpointDir(conf_dir)
-        return sc.getCheckpointDir()
-    return None
-
+def _memoized(spark: SparkSession, name: str, tables_dir: str, inputs, build, *options):
+    """What ``build(folder)`` made of the folder's ``inputs`` in this application, as long as they have not changed.
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, partition_by=()) -> DataFrame:
-    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
-
-    This cuts the lineage (a lost executor costs a re-read, not a re-parse of the raw
-    feeds), computes the plan once, and lets later readers prune columns and, with
-    ``partition_by``, whole partitions. Without a checkpoint folder the lazy plan is
-    returned unchanged.
+    ``folder`` is a new one that the build may write to; it is deleted once the result is replaced.
     """
-    base = checkpoint_dir(spark)
-    if not base:
-        return df
-    path = f"{base.rstrip('/')}/ridescope/{name}-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
-
-
-def _memoized(spark: SparkSession, key: tuple, build):
-    # Folder paths with and without a trailing slash name the same tables.
-    key = tuple(k.rstrip("/") if isinstance(k, str) else k for k in key)
-    full = (spark.sparkContext.applicationId,) + key
+    key = (spark.sparkContext.applicationId, name, tables_dir.rstrip("/"), *options)
+    state = [storage.state_of(spark, table_path(tables_dir, table)) for table in inputs]
     with _lock:
-        if full not in _memo:
-            _memo[full] = build()
-        return _memo[full]
+        known = _memo.get(key)
+        if known is None or known[0] != state:
+            if known:
+                storage.release(known[1])
+            folder = storage.new_folder(spark, name)
+            _memo[key] = known = (state, folder, build(folder))
+        return known[2]
 
 
 def raw_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    """One raw feed of the folder in the ``raw_trips`` shape (file listing done once)."""
-    return _memoized(spark, ("raw", tables_dir, layout),
-                     lambda: feeds.read_feed(spark, layout, table_path(tables_dir, FEED_TABLES[layout])))
+    """One raw feed of the folder in the ``raw_trips`` shape.
+
+    The session setting ``spark.ridescope.feedPartitions`` deals its rows out to that many tasks.
+    """
+    raw = feeds.read_feed(spark, layout, table_path(tables_dir, FEED_TABLES[layout]))
+    return spread(raw, spark.conf.get(FEED_PARTITIONS, None))
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,66 +80,64 @@ def weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean weather of the folder (a few hundred rows a year), built once per application."""
-    return _memoized(spark, ("weather", tables_dir),
-                     lambda: materialize(spark, clean_weather(weather_raw(spark, tables_dir)), "weather"))
+    """Clean weather of the folder (a few hundred rows a year): stored by an earlier run, or built from the raw file."""
+    if storage.exists(spark, f"{tables_dir}/weather"):
+        return spark.read.schema(schemas.WEATHER).parquet(f"{tables_dir}/weather")
+    return _memoized(spark, "weather", tables_dir, ["weather_raw"], lambda folder: storage.materialize(
+        clean_weather(weather_raw(spark, tables_dir)), "weather", path=folder))
 
 
 def place_index(spark: SparkSession, tables_dir: str, admin2_fallback: bool = True) -> PlaceIndex:
-    return _memoized(spark, ("places", tables_dir, admin2_fallback),
-                     lambda: build_place_index(places(spark, tables_dir), admin2_fallback))
+    return _memoized(spark, "places", tables_dir, ["geo_places"], lambda _: build_place_index(
+        places(spark, tables_dir), admin2_fallback), admin2_fallback)
 
 
 def lattice_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Precomputed lattice answers of the folder's places, built once and cached."""
-    return _memoized(spark, ("lattice", tables_dir),
-                     lambda: lattice_answers_of(place_index(spark, tables_dir)).cache())
+    """Precomputed lattice answers of the folder's places, built once."""
+    return _memoized(spark, "lattice", tables_dir, ["geo_places"], lambda folder: storage.materialize(
+        lattice_answers_of(place_index(spark, tables_dir)), "lattice", path=folder))
 
 
-def classify(spark: SparkSession, tables_dir: str, layout: str, admin2_fallback: bool = True) -> DataFrame:
-    """Every raw row of one feed with its cleaning outcome (lazy, not memoized)."""
-    lay = feeds.LAYOUTS[layout]
+def classify(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    """Every raw row of one feed with its cleaning outcome (lazy, not remembered)."""
     raw = raw_feed(spark, tables_dir, layout)
-    if lay.by_coordinates:
-        return classify_feed(raw, lay, places=place_index(spark, tables_dir, admin2_fallback))
-    return classify_feed(raw, lay, zones=broadcast_if_small(zones(spark, tables_dir)))
+    if feeds.LAYOUTS[layout].by_coordinates:
+        return classify_feed(raw, layout, places=place_index(spark, tables_dir))
+    return classify_feed(raw, layout, zones=broadcast_if_small(zones(spark, tables_dir)))
 
 
-def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All four feeds classified, built once per folder and application.
+def classified(spark: SparkSession, tables_dir: str, layouts=tuple(FEED_TABLES)) -> DataFrame:
+    """The rows of the given feeds with their outcome, each feed classified once.
 
     Only the columns later steps need are kept (times, coordinates, zone id, place and
-    borough, outcome); raw texts survive only on rejected rows, where the quarantine
-    needs them.
+    borough, outcome). The tables are partitioned by outcome, so trips read only kept rows.
     """
+    def one(layout: str) -> DataFrame:
+        columns = ("service", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2", "borough", "outcome")
+        lookup = "geo_places" if feeds.LAYOUTS[layout].by_coordinates else "taxi_zones"
+        table = _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], lambda folder: storage.materialize(
+            classify(spark, tables_dir, layout).select(*columns), layout, ("outcome",), folder))
+        return table.withColumn("layout", F.lit(layout))
 
-    def build() -> DataFrame:
-        parts = [classify(spark, tables_dir, layout) for layout in FEED_TABLES]
-        union = reduce(DataFrame.unionByName, parts)
-        rejected = F.col("outcome").isin(*C.REJECT_REASONS)
-        narrow = union.select(
-            "service", "layout", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2",
-            "borough", "outcome",
-            *[F.when(rejected, F.col(c)).alias(c)
-              for c in ("pickup_raw", "lat_raw", "lon_raw", "location_id_raw")])
-        # Partitioned by feed and outcome: trips read only kept rows, the quarantine only
-        # rejected ones, and a per-feed report only its feed.
-        return materialize(spark, narrow, "classified", partition_by=("layout", "outcome"))
-
-    return _memoized(spark, ("classified", tables_dir), build)
+    return reduce(DataFrame.unionByName, map(one, layouts))
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean trips table of the folder: the kept rows of all four feeds."""
+    """The clean trips of the folder: stored by an earlier run, or the kept rows of all four feeds."""
+    if storage.exists(spark, f"{tables_dir}/trips"):
+        return sinks.read_trips(spark, f"{tables_dir}/trips")
     return clean_trips(classified(spark, tables_dir))
 
 
+def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable raw rows of all four feeds. Whether a row is one does not depend on places."""
+    known = broadcast_if_small(zones(spark, tables_dir))
+    return reduce(DataFrame.unionByName, [
+        rejected_trips(classify_feed(raw_feed(spark, tables_dir, layout), layout, zones=known)) for layout in FEED_TABLES])
+
+
 def forget(spark: SparkSession | None = None) -> None:
-    """Drop memoized views (of one application, or all)."""
+    """Drop what is remembered (of one application, or all), and the tables written for it."""
     with _lock:
-        if spark is None:
-            _memo.clear()
-            return
-        app = spark.sparkContext.applicationId
-        for k in [k for k in _memo if k[0] == app]:
-            del _memo[k]
+        for key in [k for k in _memo if spark is None or k[0] == spark.sparkContext.applicationId]:
+            storage.release(_memo.pop(key)[1])

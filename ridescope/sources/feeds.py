@@ -8,7 +8,10 @@ columns are read from columnar files.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,11 @@ class FeedLayout:
     location_id: str | None = None
     columns: tuple[str, ...] = ()
 
+    @property
+    def used(self) -> list[str]:
+        """Names of the columns that the cleaning needs."""
+        return [name for name in (self.pickup, self.lat, self.lon, self.location_id) if name]
+
     @property
     def by_coordinates(self) -> bool:
         return self.location_id is None
@@ -64,14 +72,37 @@ def _paths(paths: str | Iterable[str]) -> list[str]:
 
 
 def read_feed_file(spark: SparkSession, layout: FeedLayout, paths, fmt: str = "parquet") -> DataFrame:
-    """Load raw feed files as text columns. CSV needs a header row and is never inferred."""
+    """Load raw feed files as text columns. CSV needs a header row and is never inferred.
+
+    CSV files may differ in the order of their columns: files with the same header are read together.
+    """
     paths = _paths(paths)
-    if fmt == "csv":
-        df = (spark.read.option("header", True).option("inferSchema", False)
-              .option("mode", "PERMISSIVE").csv(paths))
+    if fmt != "csv":
+        return spark.read.format(fmt).load(paths)
+    parts = []
+    for header, files in csv_headers(spark, layout, paths).items():
+        df = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(files)
         # Some exports put a space before each header name (" pickup_datetime").
-        return df.toDF(*[c.strip() for c in df.columns])
-    return spark.read.format(fmt).load(paths)
+        parts.append(df.toDF(*[c.strip() for c in header]).select(*layout.used))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def csv_headers(spark: SparkSession, layout: FeedLayout, paths: list[str]) -> dict[tuple, list[str]]:
+    """The files below ``paths`` by their header row.
+
+    A file's header is its first line, and the first one that names all used columns; only the part of a file that holds its
+    beginning is looked at.
+    """
+    names = [F.col("value").contains(name) for name in layout.used]
+    found = (spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")
+             .where(reduce(lambda a, b: a & b, names) & (F.col("file_block_start") == 0))
+             .groupBy("file_path").agg(F.first("value").alias("header")).collect())
+    if not found:
+        raise ValueError(f"No header with the columns {', '.join(layout.used)} in {', '.join(paths)}")
+    files = defaultdict(list)
+    for row in sorted(found):
+        files[tuple(next(csv.reader([row["header"]])))].append(row["file_path"])
+    return files
 
 
 def to_raw_trips(df: DataFrame, layout: FeedLayout) -> DataFrame:

@@ -1,52 +1,76 @@
-"""Writers of trips, rejects, results and the legacy headerless text form.
+"""Writers and readers of trips, rejects, results and the legacy headerless text form.
 
-Writes go through Spark's commit protocol, so a failed task is retried without leaving
-partial files. The trips and rejects tables use dynamic partition overwrite, so a rerun
-of a feed replaces exactly the partitions it writes; other writers refuse an existing
-path unless the caller asks to overwrite it.
+Trips, rejected rows and outcome counts of a feed are tables with the partition levels ``layout`` (the feed)
+and ``delivery``. Loading a feed replaces all it had in a table, and loading one of its deliveries replaces
+that delivery, whatever months its rows fall in. A feed is loaded either whole or by deliveries. Other writers
+refuse an existing path unless the caller asks to overwrite it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ridescope import constants as C
 from ridescope import schemas
+from ridescope.functions.calendar import time_text
+from ridescope.functions.parsing import parse_timestamp
 
+WHOLE_FEED = "whole"
+TRIP_LEVELS = ("service", "year", "month")
 
-def write_trips(trips: DataFrame, path: str, layout_column: str | None = "layout") -> None:
-    """Write clean trips partitioned by feed layout, service, year and month.
 
-    Rerunning a feed replaces that feed's partitions instead of adding to them, because
-    the feed layout is the first partition level and overwrite is dynamic.
-    """
-    parts = ([layout_column] if layout_column else []) + ["service", "year", "month"]
-    out = (trips
-           .withColumn("year", F.year("pickup_date"))
-           .withColumn("month", F.month("pickup_date")))
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path))
+def write_feed_table(df: DataFrame, path: str, layout: str, delivery: str | None = None, partition_by=()) -> None:
+    """Replace what the table at ``path`` has of a feed or, with a name, of one of its deliveries."""
+    folder = f"{path}/layout={layout}"
+    if delivery is None:
+        df, partition_by = df.withColumn("delivery", F.lit(WHOLE_FEED)), ("delivery", *partition_by)
+    else:
+        folder = f"{folder}/delivery={delivery}"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_by).parquet(folder))
+
+
+def read_feed_table(spark: SparkSession, path: str, columns: T.StructType, levels=()) -> DataFrame:
+    """A table of :func:`write_feed_table` with its partition levels as columns; it may be empty."""
+    kinds = {"year": T.IntegerType(), "month": T.IntegerType()}
+    names = {f.name for f in columns.fields}
+    extra = [T.StructField(n, kinds.get(n, T.StringType())) for n in ("layout", "delivery", *levels) if n not in names]
+    return spark.read.schema(T.StructType(columns.fields + extra)).parquet(path)
+
+
+def with_trip_levels(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({"year": F.year("pickup_date"), "month": F.month("pickup_date")})
+
+
+def write_trips(trips: DataFrame, path: str, layout: str, delivery: str | None = None) -> None:
+    """Write a feed's clean trips, partitioned by service, year and month below the feed and delivery."""
+    write_feed_table(with_trip_levels(trips), path, layout, delivery, TRIP_LEVELS)
+
+
+def read_stored_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The trips table with its partition levels: ``layout``, ``delivery``, ``year`` and ``month``."""
+    return read_feed_table(spark, path, schemas.TRIPS, TRIP_LEVELS)
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
-    """Read a trips table written by :func:`write_trips` back to the trips shape."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TRIPS.fields])
+    """The trips table in the trips shape."""
+    return read_stored_trips(spark, path).select(*schemas.TRIPS.fieldNames())
+
+
+def write_rejects(rejects: DataFrame, path: str, layout: str, delivery: str | None = None) -> None:
+    """Write a feed's rejected raw rows with their reason."""
+    write_feed_table(rejects.drop("layout"), path, layout, delivery)
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Write rejected raw rows with their reason, partitioned by layout (rerun replaces)."""
-    (rejects.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("layout")
-        .parquet(path))
+def read_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return read_feed_table(spark, path, schemas.REJECTS).select(*schemas.REJECTS.fieldNames())
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet", single_file: bool = False,
                  mode: str = "errorifexists") -> None:
-    """Save an analysis result. Results are small aggregates, so one file is allowed.
+    """Save a result, in parallel unless the caller knows it to be small and wants a single file.
 
     An existing path is left alone unless the caller passes ``mode="overwrite"``.
     """
@@ -71,20 +95,34 @@ def write_trips_text(trips: DataFrame, path: str, mode: str = "errorifexists") -
     trips_text_lines(trips).write.mode(mode).partitionBy("service").text(path)
 
 
-def read_trips_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read legacy trip lines back into the trips shape."""
-    df = spark.read.text(path)
-    parts = F.split("value", ",", 3)
-    date_text = parts.getItem(0)
-    time_text = parts.getItem(1)
-    ts = F.to_timestamp_ntz(F.concat_ws(" ", date_text, time_text), F.lit("yyyy-MM-dd HH:mm:ss"))
-    return df.select(
-        F.col("service").cast("string"),
-        ts.alias("pickup_ts"),
-        F.to_date(date_text, "yyyy-MM-dd").alias("pickup_date"),
-        time_text.alias("pickup_time"),
-        parts.getItem(2).alias("borough"),
-    )
+def parse_trip_lines(lines: DataFrame, service: str | None = None) -> DataFrame:
+    """Legacy trip lines (``value``) with their fields in the trips shape; ``borough`` is NULL where a line is no trip.
+
+    A trip has exactly three fields: a real date, a real time of day and one of the five boroughs. White space
+    around them is ignored. ``service`` names the service of all lines; else they have a column of that name.
+    """
+    parts = F.transform(F.split("value", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    ts = parse_timestamp(F.concat_ws(" ", F.get(parts, F.lit(0)), F.get(parts, F.lit(1))))
+    valid = (F.size(parts) == 3) & F.get(parts, F.lit(2)).isin(*C.BOROUGHS)
+    read = lines.select("value", (F.lit(service) if service else F.col("service")).cast("string").alias("service"),
+                        F.when(valid, ts).alias("pickup_ts"), F.get(parts, F.lit(2)).alias("_place"))
+    return read.select("value", "service", "pickup_ts", F.to_date("pickup_ts").alias("pickup_date"),
+                       time_text("pickup_ts").alias("pickup_time"), F.when(F.col("pickup_ts").isNotNull(), F.col("_place")).alias("borough"))
+
+
+def legacy_trips(lines: DataFrame, service: str | None = None) -> DataFrame:
+    """The trips among legacy lines (``value``), repeats included."""
+    return parse_trip_lines(lines, service).where("borough is not null").select(*schemas.TRIPS.fieldNames())
+
+
+def rejected_trip_lines(lines: DataFrame, service: str | None = None) -> DataFrame:
+    """The other lines, unchanged."""
+    return parse_trip_lines(lines, service).where("borough is null").select("service", "value")
+
+
+def read_trips_text(spark: SparkSession, path: str, service: str | None = None) -> DataFrame:
+    """Legacy trip files in the trips shape. ``service`` names the service of files outside ``service=...`` folders."""
+    return legacy_trips(spark.read.text(path), service)
 
 
 def weather_text_lines(weather: DataFrame) -> DataFrame:

@@ -40,13 +40,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, name: str, partition_by=()) -> DataFrame:
+def materialize(df: DataFrame, name: str, partition_by=(), path: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     This computes the plan once and cuts its lineage: after the loss of an executor, later
-    jobs read the table again instead of repeating the work behind it.
+    jobs read the table again instead of repeating the work behind it. ``path`` may be a folder from
+    ``new_folder``, for a caller that wants to release the table early.
     """
-    path = new_folder(df.sparkSession, name)
+    path = path or new_folder(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -56,9 +57,28 @@ def release(path: str) -> None:
     spark = _made.pop(path, None)
     if spark is None:
         return
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    system, folder = _located(spark, path)
+    system.delete(folder, True)
+
+
+def _located(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(sc._jsc.hadoopConfiguration()), folder
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, folder = _located(spark, path)
+    return system.exists(folder)
+
+
+def state_of(spark: SparkSession, path: str) -> tuple | None:
+    """Time of change, size and number of files of a table's path; it differs once the table was replaced or added to."""
+    system, folder = _located(spark, path)
+    if not system.exists(folder):
+        return None
+    content = system.getContentSummary(folder)
+    return system.getFileStatus(folder).getModificationTime(), content.getLength(), content.getFileCount()
 
 
 @atexit.register

@@ -4,47 +4,51 @@ Raw feed files are read as streams with their declared all-text schemas; places
 zones are static lookups joined to every micro-batch. Progress lives in a checkpoint
 folder, so a stopped job resumes where it left off.
 
-* :func:`start_clean_stream` appends each micro-batch's clean trips and rejected rows
-  under a ``batch_id=N`` folder that is overwritten if the batch is replayed after a
-  failure, so a restart neither loses nor repeats rows.
+* :func:`start_clean_stream` adds each micro-batch's clean trips and rejected rows to the same tables that batch
+  loads write, as a delivery of its own. A batch that is replayed after a failure replaces that delivery, so a
+  restart neither loses nor repeats rows.
 * :func:`start_daily_stream` keeps weighted rides per service and day in streaming
   state (one row per day: it stays small however many trips stream in, and late rows
-  still land in their own day) and rewrites the small result table after each batch.
+  still land in their own day) and writes the small result as a new version after each batch.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridescope import storage
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.operators.cleaning import classify_feed, clean_trips, rejected_trips
 from ridescope.operators.demand import daily_rides
 from ridescope.operators.places import PlaceIndex
 from ridescope.plans import tables
 from ridescope.schemas import feed_schema
-from ridescope.sources import feeds
+from ridescope.sources import feeds, sinks
+
+#: Files of each feed that one micro-batch reads at most, so that a backlog does not become one huge batch.
+MAX_FILES = 1000
 
 
 def read_feed_stream(spark: SparkSession, layout: str, path: str, fmt: str = "parquet",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw feed as a stream of ``raw_trips`` rows; ``path`` is a folder or a glob."""
+                     max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """A raw feed as a stream of ``raw_trips`` rows; ``path`` is a folder or a glob.
+
+    CSV files must have the declared columns in their declared order; the stream fails at one whose header differs.
+    """
     lay = feeds.LAYOUTS[layout]
-    reader = spark.readStream.schema(feed_schema(lay.columns))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(feed_schema(lay.columns)).option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", False)
     return feeds.to_raw_trips(reader.format(fmt).load(path), lay)
 
 
 def classified_stream(spark: SparkSession, sources: dict[str, str], places: PlaceIndex,
                       zones: DataFrame, fmt: str = "parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """The union of the given feed streams, every row with its cleaning outcome."""
     parts = []
     for layout, path in sources.items():
@@ -53,53 +57,54 @@ def classified_stream(spark: SparkSession, sources: dict[str, str], places: Plac
     return reduce(DataFrame.unionByName, parts)
 
 
-def start_clean_stream(classified: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Append clean trips to ``out_dir/trips`` and rejects to ``out_dir/rejects``."""
+def add_batch(batch: DataFrame, out_dir: str, name: str) -> None:
+    """Add classified rows to the trips and rejects tables as delivery ``name`` of their feeds."""
+    def write(df: DataFrame, path: str, levels=()) -> None:
+        # Only partitions of this delivery are written, and so only they are replaced.
+        (df.withColumn("delivery", F.lit(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("layout", "delivery", *levels).parquet(path))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            (clean_trips(batch).write.mode("overwrite")
-             .parquet(f"{out_dir}/trips/batch_id={batch_id}"))
-            (rejected_trips(batch).write.mode("overwrite")
-             .parquet(f"{out_dir}/rejects/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+    batch.persist()
+    try:
+        kept = batch.where("outcome = 'kept'").select("layout", "outcome", "service", "pickup_ts", "borough")
+        trips = clean_trips(kept, "layout")
+        write(sinks.with_trip_levels(trips), f"{out_dir}/trips", sinks.TRIP_LEVELS)
+        write(rejected_trips(batch), f"{out_dir}/rejects")
+    finally:
+        batch.unpersist()
 
-    writer = (classified.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
-def start_daily_stream(classified: DataFrame, out_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep weighted rides per service and day up to date in ``out_dir/daily_rides``."""
-    counts = daily_rides(clean_trips(classified))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/daily_rides")
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def start_clean_stream(classified: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
+                       name: str = "stream") -> StreamingQuery:
+    """Add clean trips to ``out_dir/trips`` and rejects to ``out_dir/rejects``.
 
+    Streams that share the tables need names of their own.
+    """
+    return _start(classified.writeStream.foreachBatch(
+        lambda batch, batch_id: add_batch(batch, out_dir, f"{name}-{batch_id}")), checkpoint, available_now)
 
-def read_stream_trips(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Clean trips written by :func:`start_clean_stream` so far."""
-    return spark.read.parquet(f"{out_dir}/trips").drop("batch_id")
 
+def start_daily_stream(classified: DataFrame, out_dir: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep weighted rides per service and day up to date; read them with :func:`read_daily_rides`."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # One row for each service and day, in a single file, which appears at once.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/daily_rides/version={batch_id}")
 
-def read_stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rejects").drop("batch_id")
+    counts = daily_rides(clean_trips(classified))
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
 
 
-def _run_folder(spark: SparkSession) -> str:
-    """A new folder for one streaming run under a shared location the session names."""
-    base = tables.checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/ridescope-streams/{uuid.uuid4().hex}"
+def read_daily_rides(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest version of the daily rides; earlier ones stay readable while the next is written."""
+    versions = spark.read.parquet(f"{out_dir}/daily_rides")
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).select("service", "pickup_date", F.col("rides").cast("bigint"))
 
 
 def folder_sources(tables_dir: str) -> dict[str, str]:
@@ -108,22 +113,20 @@ def folder_sources(tables_dir: str) -> dict[str, str]:
             for layout, name in tables.FEED_TABLES.items()}
 
 
+def _folder_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    zones = broadcast_if_small(tables.zones(spark, tables_dir))
+    return classified_stream(spark, folder_sources(tables_dir), tables.place_index(spark, tables_dir), zones)
+
+
 def stream_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the folder's feeds as streams until all input is read; return the trips."""
-    run = _run_folder(spark)
-    zones = broadcast_if_small(tables.zones(spark, tables_dir))
-    stream = classified_stream(spark, folder_sources(tables_dir), tables.place_index(spark, tables_dir), zones)
-    query = start_clean_stream(stream, f"{run}/out", f"{run}/checkpoint")
-    query.awaitTermination()
-    return read_stream_trips(spark, f"{run}/out")
+    run = storage.new_folder(spark, "stream")
+    start_clean_stream(_folder_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return sinks.read_trips(spark, f"{run}/out/trips")
 
 
 def stream_daily_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep daily weighted rides of the folder's feeds as streams; return the counts."""
-    run = _run_folder(spark)
-    zones = broadcast_if_small(tables.zones(spark, tables_dir))
-    stream = classified_stream(spark, folder_sources(tables_dir), tables.place_index(spark, tables_dir), zones)
-    query = start_daily_stream(stream, f"{run}/out", f"{run}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/out/daily_rides").select(
-        "service", "pickup_date", F.col("rides").cast("bigint"))
+    run = storage.new_folder(spark, "stream")
+    start_daily_stream(_folder_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return read_daily_rides(spark, f"{run}/out")

@@ -9,6 +9,7 @@ from ridescope.functions import (
     parse_date,
     parse_decimal,
     parse_integer,
+    parse_number,
     parse_timestamp,
     slot,
     slot_start,
@@ -116,3 +117,10 @@ def test_slots_and_weekdays(spark):
     assert [r.s for r in rows] == [0, 1, 2, 2, 5]
     assert [r.ss for r in rows] == ["00:00:00", "04:00:00", "08:00:00", "08:00:00", "20:00:00"]
     assert {(r.w, r.n) for r in rows} == {(0, "Monday")}
+
+
+def test_numbers_are_decimal_text_only(spark):
+    texts = ["52", " -3.5 ", "1e2", "52F", "52d", "Infinity", "NaN", "", "T", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.n for r in df.select("i", parse_number(F.col("t")).alias("n")).orderBy("i").collect()]
+    assert got == [52.0, -3.5, 100.0] + [None] * 7

@@ -87,6 +87,19 @@ def test_place_boroughs_name_then_county(spark):
     assert by_name[5] == "Unknown" and by_name[1] == "Manhattan"
 
 
+def test_places_too_many_to_broadcast_give_the_same_answers(spark):
+    places, _ = _places(spark)
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(_points())], "i int, lat double, lon double")
+    small, large = build_place_index(places), build_place_index(places, max_broadcast_rows=0)
+    answers = assign_nearest_place(df, large).select("i", "place_id", "dist2")
+    assert sorted(answers.collect()) == sorted(assign_nearest_place(df, small).select("i", "place_id", "dist2").collect())
+    # Rows that have their answer do not meet under one key in the joins of later levels.
+    plan = answers._jdf.queryExecution().optimizedPlan().toString()
+    assert "ELSE (1099511627776 + pmod(hash(" in plan
+    lattice = assign_place_on_lattice(df, small, max_broadcast_rows=0).select("i", "place_id", "dist2")
+    assert sorted(lattice.collect()) == sorted(answers.collect())
+
+
 def test_inactive_rows_get_no_place(spark):
     places, _ = _places(spark)
     df = spark.createDataFrame([(40.7, -74.0, True), (40.7, -74.0, False), (None, -74.0, True)],

@@ -1,9 +1,12 @@
 """Physical plan properties that matter at scale."""
 
+import re
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from ridescope.plans import analyses, charts, cleaning, tables
+from ridescope.plans import analyses, charts, cleaning, jobs, tables
 from ridescope.sources import sinks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -45,19 +48,39 @@ def test_weather_is_broadcast_into_the_daily_join(spark, sf001):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_year_filter_reaches_the_scan_of_written_trips(spark, sf001, scratch_dir):
-    trips = tables.trips(spark, sf001).withColumn("layout", F.lit("all"))
-    sinks.write_trips(trips, f"{scratch_dir}/t")
-    df = spark.read.parquet(f"{scratch_dir}/t").where((F.col("year") == 2015) & (F.col("service") == "uber"))
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(year" in plan or "PartitionFilters" in plan
-    assert df.count() == tables.trips(spark, sf001).where(
-        (F.year("pickup_date") == 2015) & (F.col("service") == "uber")).count()
+@pytest.fixture(scope="module")
+def stored(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    jobs.store_tables(spark, sf001, folder)
+    return folder
+
+
+def _trip_scans(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "/trips]" in line]
+
+
+def test_year_filter_reaches_the_scan_of_stored_trips(spark, stored):
+    trips = sinks.read_stored_trips(spark, f"{stored}/trips")
+    scan, = _trip_scans(trips.where((F.col("year") == 2015) & (F.col("service") == "uber")))
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", scan)[1]
+    assert "year" in filters and "2015" in filters and "service" in filters
+
+
+@pytest.mark.parametrize("report", [
+    charts.month_borough_matrix, charts.month_axis_rides, charts.month_map_frames, charts.month_map_intensity,
+    charts.slot_borough_matrix, charts.slot_map_frames, charts.slot_map_intensity,
+    analyses.weather_average_by_year_filled, analyses.month_over_month_change,
+])
+def test_trips_are_read_once(spark, stored, report):
+    assert len(_trip_scans(report(spark, stored))) == 1
+
+
+def test_near_places_need_no_exact_search_first(spark, sf001):
+    plan = _plan(cleaning.nearest_place_grid(spark, sf001))
+    assert "pickup_datetime" in plan and "outcome" not in plan  # read from the raw feeds, not from located pickups
 
 
 def test_reports_prune_the_written_classification(spark, sf001):
     monthly = _plan(analyses.monthly_rides(spark, sf001))
     assert "(outcome" in monthly and "= kept)" in monthly
     assert "ReadSchema: struct<service:string,pickup_ts:timestamp_ntz>" in monthly
-    rejects = _plan(cleaning.quarantine_rejected_trips(spark, sf001))
-    assert "outcome" in rejects and "IN (bad_timestamp,bad_coordinate,bad_location_id)" in rejects

@@ -9,11 +9,11 @@ from collections import Counter
 import duckdb
 import pytest
 
-from ridescope.plans import analyses, charts, cleaning, exports
+from ridescope.plans import analyses, charts, cleaning, exports, jobs
 from ridescope.plans import sql as reference_sql
 from ridescope.streaming import incremental
 
-MODULES = (analyses, charts, cleaning, exports, incremental)
+MODULES = (analyses, charts, cleaning, exports, incremental, jobs)
 
 
 def _report(name):

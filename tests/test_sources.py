@@ -1,7 +1,11 @@
 """Feeds read from CSV clean to the same trips as from Parquet."""
 
+import os
+
 import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from ridescope.operators.demand import (
     borough_rides,
@@ -11,7 +15,8 @@ from ridescope.operators.demand import (
 )
 from ridescope.operators.weather import weather_average_by_year
 from ridescope.plans import analyses, jobs, tables
-from ridescope.sources import dimensions, sinks
+from ridescope.sources import dimensions, feeds, sinks
+from ridescope.streaming import incremental
 
 
 def _to_csv(src, dst, lead_space=False):
@@ -68,3 +73,29 @@ def test_reports_are_sorted_as_published(spark, sf001):
     assert [(r.service, r.year, r.condition) for r in wy] == sorted((r.service, r.year, r.condition) for r in wy)
     sm = analyses.slot_borough_rides(spark, sf001)
     assert sm.count() > 0
+
+
+def test_csv_files_may_order_their_columns_differently(spark, data_root, scratch_dir):
+    feed = pq.read_table(f"{data_root}/sf0.001/uber_feed_2014.parquet")
+    half = feed.num_rows // 2
+    os.makedirs(f"{scratch_dir}/in")
+    pacsv.write_csv(feed.slice(0, half), f"{scratch_dir}/in/a.csv")
+    pacsv.write_csv(feed.slice(half).select(["Base", "Lon", "Lat", "Date_Time"]), f"{scratch_dir}/in/b.csv")
+    got = feeds.read_uber_2014(spark, f"{scratch_dir}/in", "csv").groupBy("lat_raw", "lon_raw").count()
+    want = feeds.read_uber_2014(spark, f"{data_root}/sf0.001/uber_feed_2014.parquet")
+    # CSV has no difference between an empty text and none.
+    want = want.groupBy(*[F.nullif(c, F.lit("")).alias(c) for c in ("lat_raw", "lon_raw")]).count()
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    with pytest.raises(ValueError, match="No header"):
+        feeds.read_uber_2015(spark, f"{scratch_dir}/in", "csv")
+
+
+def test_a_stream_fails_at_a_csv_file_with_other_columns(spark, scratch_dir):
+    # A made-up pickup whose columns are in another order than declared.
+    os.makedirs(f"{scratch_dir}/in")
+    with open(f"{scratch_dir}/in/a.csv", "w") as file:
+        file.write("Base,Lon,Lat,Date_Time\nB1,-74,40.7,4/7/2014 8:00:00\n")
+    stream = incremental.read_feed_stream(spark, "uber_2014", f"{scratch_dir}/in", "csv")
+    with pytest.raises(Exception, match="a.csv|FAILED_READ_FILE|header"):
+        query = stream.writeStream.format("noop").option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start()
+        query.awaitTermination()

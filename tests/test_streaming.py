@@ -3,11 +3,13 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.operators.cleaning import outcome_counts
 from ridescope.operators.demand import daily_rides
-from ridescope.plans import tables
+from ridescope.plans import jobs, tables
+from ridescope.sources import sinks
 from ridescope.streaming import incremental
 
 
@@ -19,7 +21,7 @@ def _split(src, dst_dir, parts):
         pq.write_table(table.slice(i * step, step), f"{dst_dir}/part-{i:03d}.parquet")
 
 
-def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch_dir):
+def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch_dir, monkeypatch):
     src = f"{data_root}/sf0.001"
     sources = {}
     for layout, name in tables.FEED_TABLES.items():
@@ -30,21 +32,34 @@ def test_stream_restart_neither_loses_nor_repeats(spark, data_root, scratch_dir)
     index = tables.place_index(spark, src)
     zones = broadcast_if_small(tables.zones(spark, src))
     out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    # First run reads only part of the input, one file per trigger, then stops.
+    # The first run fails in its second batch, after the trips are written and before the rejects are.
     stream = incremental.classified_stream(spark, sources, index, zones, max_files_per_trigger=1)
-    q = incremental.start_clean_stream(stream, out, ck, available_now=False)
-    q.awaitTermination(20)
-    q.stop()
+    written = incremental.rejected_trips
+
+    def fail(batch):
+        if len(os.listdir(f"{out}/rejects")) > 0:
+            raise RuntimeError("stopped by the test")
+        return written(batch)
+
+    os.makedirs(f"{out}/rejects")
+    monkeypatch.setattr(incremental, "rejected_trips", fail)
+    with pytest.raises(Exception, match="stopped by the test"):
+        incremental.start_clean_stream(stream, out, ck).awaitTermination()
+    monkeypatch.undo()
     # Restart from the checkpoint and read everything.
     stream = incremental.classified_stream(spark, sources, index, zones, max_files_per_trigger=1)
     incremental.start_clean_stream(stream, out, ck).awaitTermination()
-    got = incremental.read_stream_trips(spark, out)
+    got = sinks.read_trips(spark, f"{out}/trips")
     want = tables.trips(spark, src)
     assert sorted(got.collect()) == sorted(want.collect())
-    rejects = incremental.read_stream_rejects(spark, out)
+    rejects = sinks.read_rejects(spark, f"{out}/rejects")
     n_rejected = sum(r.n_rows for r in outcome_counts(tables.classified(spark, src)).collect()
                      if r.outcome.startswith("bad_"))
     assert rejects.count() == n_rejected
+    # Batch loads and streams write one table.
+    jobs.clean_feed_job(spark, "uber_2014", f"{src}/uber_feed_2014.parquet", out, places_path=f"{src}/geo_places.parquet", delivery="again")
+    n_again = sinks.read_stored_trips(spark, f"{out}/trips").where("delivery = 'again'").count()
+    assert sinks.read_trips(spark, f"{out}/trips").count() == want.count() + n_again and n_again > 0
 
 
 def test_stream_daily_rides_equals_batch(spark, data_root):
