@@ -1,7 +1,7 @@
 """Document quality: plain counts of junk signs, and a classifier trained on labelled documents.
 
-The classifier is a logistic regression on hashed features: words, pairs of neighbouring words, and the 3- and 4-character
-pieces of each word, all as frequencies per word. It is trained on a bounded sample of labelled documents, and its
+The classifier is a logistic regression on hashed features: words, pairs of neighbouring words, and the pieces of 3 and 4
+characters of each word (as bytes), all as frequencies per word. It is trained on a bounded sample of labelled documents, and its
 output is calibrated to a probability on a part of the sample that training did not see. Documents are scored in Arrow
 batches and kept if that probability reaches a fixed threshold.
 """
@@ -9,7 +9,7 @@ batches and kept if that probability reaches a fixed threshold.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -57,12 +57,21 @@ def text_counts(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, in
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def word_features(word: bytes) -> tuple[int, np.ndarray]:
-    """A word's hash, and the feature numbers of the word and of its character pieces."""
-    text = f"<{word.decode()}>"
-    number = xxhash.xxh64_intdigest(word, 1)
-    pieces = [xxhash.xxh64_intdigest(text[i:i + n], 2) for n in (3, 4) for i in range(len(text) - n + 1)]
-    return number, np.array([number, *pieces], np.uint64) & MASK
+def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of some words; feature numbers of the words and their pieces; and the word each of these belongs to."""
+    hashes = np.array([xxhash.xxh64_intdigest(word, 1) for word in words], np.uint64)
+    text = np.frombuffer(b"".join([b"<%b>" % word for word in words]), np.uint8).astype(np.uint64)
+    word = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    features, owners = [hashes & MASK], [np.arange(len(words))]
+    for size in (3, 4):
+        n = max(0, len(text) - size + 1)
+        piece = np.full(n, size, np.uint64)
+        for i in range(size):
+            piece = (piece << np.uint64(8)) | text[i:i + n]
+        inside = word[:n] == word[size - 1:size - 1 + n]
+        features.append((piece[inside] * PAIR) >> np.uint64(64 - BITS))
+        owners.append(word[:n][inside])
+    return hashes, np.concatenate(features), np.concatenate(owners)
 
 
 def pair_features(hashes: np.ndarray) -> np.ndarray:
@@ -71,52 +80,59 @@ def pair_features(hashes: np.ndarray) -> np.ndarray:
     return (mixed * PAIR) >> np.uint64(64 - BITS)
 
 
-def document_features(words: list[bytes], known: dict) -> tuple[np.ndarray, np.ndarray]:
+def document_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text and their frequencies per word."""
-    for word in set(words) - known.keys():
-        known[word] = word_features(word)
-    found = [known[word] for word in words]
-    hashes = np.array([number for number, _ in found], np.uint64)
-    features, counts = np.unique(np.concatenate([*(pieces for _, pieces in found), pair_features(hashes)]), return_counts=True)
-    return features.astype(np.int32), (counts / len(words)).astype(np.float32)
+    counts = Counter(words)
+    hashes, features, owners = word_features(list(counts))
+    number = dict(zip(counts, range(len(counts))))
+    pairs = pair_features(hashes[[number[word] for word in words]])
+    often = np.array(list(counts.values()), float)[owners]
+    found, at = np.unique(np.concatenate([features, pairs]), return_inverse=True)
+    total = np.bincount(at, np.concatenate([often, np.ones(len(pairs))]), len(found))
+    return found.astype(np.int32), (total / len(words)).astype(np.float32)
 
 
 @dataclass
 class QualityModel:
-    """Feature weights; ``slope`` and ``offset`` turn a text's sum into a calibrated log-odds."""
+    """Feature weights; ``slope`` and ``offset`` turn a text's mean weight per word into calibrated log-odds."""
 
     weights: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
-    limit: int = 500_000
-    number: dict = field(default_factory=dict, repr=False)
-
-    def __getstate__(self):
-        return {"weights": self.weights, "slope": self.slope, "offset": self.offset, "limit": self.limit, "number": {}}
 
     @cached_property
-    def table(self) -> np.ndarray:
-        """Hash and summed weight of every word met so far, in rows given by ``number``."""
-        return np.zeros(self.limit, [("hash", np.uint64), ("weight", np.float64)])
-
-    def probability(self, words: list[bytes]) -> float:
-        """Probability that a text with these words is good; that of the labelled documents at large without words."""
-        if not words:
-            return float(1 / (1 + np.exp(-self.offset)))
-        new = set(words) - self.number.keys()
+    def words(self) -> WordWeights:
+        """Word weights that all tasks of a worker share."""
+        return WordWeights(self.weights)
+
+    def probabilities(self, texts: list[list[bytes]]) -> list[float]:
+        """Probability that each text is good, from its words; that of the labelled documents at large without words."""
+        self.words.learn(set().union(*texts))
+        odds = [self.slope * self.words.total(words) / max(1, len(words)) + self.offset for words in texts]
+        return (1 / (1 + np.exp(-np.clip(odds, -50, 50)))).tolist()
+
+
+class WordWeights:
+    """Hashes and summed feature weights of words, each worked out once and remembered up to ``limit`` words."""
+
+    def __init__(self, weights: np.ndarray, limit: int = 800_000):
+        self.weights, self.limit, self.number = weights, limit, {}
+        self.hashes, self.sums = np.zeros(0, np.uint64), np.zeros(0)
+
+    def learn(self, words: set[bytes]) -> None:
+        new = [word for word in words if word not in self.number]
         if len(self.number) + len(new) > self.limit:
-            self.number.clear()
-            new = set(words)
-            if len(new) > self.limit:
-                self.limit = 2 * len(new)
-                del self.table
-        for word in new:
-            hashed, pieces = word_features(word)
-            self.table[len(self.number)] = hashed, self.weights[pieces].sum()
-            self.number[word] = len(self.number)
-        rows = self.table[np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))]
-        total = rows["weight"].sum() + self.weights[pair_features(rows["hash"])].sum()
-        return float(1 / (1 + np.exp(-np.clip(self.slope * total / len(words) + self.offset, -50, 50))))
+            self.number, self.hashes, self.sums, new = {}, self.hashes[:0], self.sums[:0], list(words)
+        if new:
+            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
+            hashes, features, owners = word_features(new)
+            self.hashes = np.concatenate([self.hashes, hashes])
+            self.sums = np.concatenate([self.sums, np.bincount(owners, self.weights[features], len(new))])
+
+    def total(self, words: list[bytes]) -> float:
+        """Summed weights of the words and of their pairs; all must have been learned."""
+        at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        return float(self.sums[at].sum() + self.weights[pair_features(self.hashes[at])].sum())
 
 
 def fit_logistic(rows: np.ndarray, features: np.ndarray, values: np.ndarray, good: np.ndarray,
@@ -165,11 +181,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> Qua
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 
     def features(batches):
-        known = {}
         for batch in batches:
-            rows = [(quality, *document_features(words, known)) for quality, text in
+            rows = [(quality, *document_features(words)) for quality, text in
                     zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()) if (words := (text or b"").split())]
-            known.clear()
             yield pa.RecordBatch.from_arrays([
                 pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
                 pa.array([r[2] for r in rows], pa.list_(pa.float32()))], names=["quality", "features", "values"])
@@ -205,17 +219,16 @@ def judge_documents(docs: DataFrame, model: QualityModel | None, threshold: floa
 
     def judge(batches):
         model = shared.value
-        for batch in batches:
-            counts, quality = [], []
-            for text in batch.column(1).cast(pa.binary()):
-                text = text.as_py() or b""
-                words = text.split()
-                counts.append(text_counts(text, words))
-                quality.append(model and model.probability(words))
-            columns = zip(*counts) if counts else [[]] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, pa.int64()) for c in columns], pa.array(quality, pa.float64())],
-                names=["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "quality"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                texts = [text or b"" for text in batch.column(1).cast(pa.binary()).to_pylist()]
+                words = [text.split() for text in texts]
+                counts = zip(*map(text_counts, texts, words))
+                quality = model.probabilities(words) if model else [None] * len(texts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), *[pa.array(c, pa.int64()) for c in counts], pa.array(quality, pa.float64())],
+                    names=["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "quality"])
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (docs.select(id_col, text_col).mapInArrow(
