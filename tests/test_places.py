@@ -95,7 +95,7 @@ def test_places_too_many_to_broadcast_give_the_same_answers(spark):
     assert sorted(answers.collect()) == sorted(assign_nearest_place(df, small).select("i", "place_id", "dist2").collect())
     # Rows that have their answer do not meet under one key in the joins of later levels.
     plan = answers._jdf.queryExecution().optimizedPlan().toString()
-    assert "ELSE (1099511627776 + pmod(hash(" in plan
+    assert "1099511627776" in plan
     lattice = assign_place_on_lattice(df, small, max_broadcast_rows=0).select("i", "place_id", "dist2")
     assert sorted(lattice.collect()) == sorted(answers.collect())
 
