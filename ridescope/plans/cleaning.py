@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope import constants as C
-from ridescope.operators import cleaning, demand, filters, places
+from ridescope.operators import boundaries, cleaning, demand, filters, places
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.plans import tables
 from ridescope.sources import feeds
@@ -108,6 +108,20 @@ def nearest_place_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select("layout", "pickup_ts", "lat", "lon", "place_id", "dist2", "borough")
 
 
+def place_pickups_by_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each in-bounds coordinate pickup with the borough whose boundary holds it."""
+    located = filter_coordinates(spark, tables_dir).where("status = 'kept'").drop("status")
+    return boundaries.assign_boundary_borough(located, tables.shapes(spark, tables_dir))
+
+
+def borough_assignment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per layout, borough of the nearest place and borough by boundary, to judge the former."""
+    placed = nearest_place(spark, tables_dir).select("layout", "lat", "lon", F.col("borough").alias("place_borough"))
+    both = boundaries.assign_boundary_borough(placed, tables.shapes(spark, tables_dir))
+    return (both.groupBy("layout", "place_borough", F.col("borough").alias("boundary_borough"))
+            .agg(F.count(F.lit(1)).alias("n_rows")))
+
+
 def coordinate_boroughs_no_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean coordinate pickups per service and borough when places map by name only.
 

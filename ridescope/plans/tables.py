@@ -75,6 +75,11 @@ def places(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.read_places(spark, table_path(tables_dir, "geo_places"))
 
 
+def shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Borough boundaries: one ring of points in each row."""
+    return spark.read.parquet(table_path(tables_dir, "borough_shapes")).select("borough", "ring")
+
+
 def weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.read_weather_raw(spark, table_path(tables_dir, "weather_raw"))
 
