@@ -47,13 +47,13 @@ def coordinate_status(lat: Column, lon: Column) -> Column:
 
 
 def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex | None = None,
-                  zones: DataFrame | None = None, windows=C.STUDY_WINDOWS) -> DataFrame:
+                  zones: DataFrame | None = None, windows=C.STUDY_WINDOWS, more=()) -> DataFrame:
     """Give every raw row of one feed its cleaning outcome and, when kept, its borough.
 
     Coordinate layouts need ``places`` (a :class:`PlaceIndex`); the zone layout needs
     ``zones`` (location_id, borough), which the caller broadcasts after checking its size. Without places, coordinate
     pickups stay without a borough and count as kept once they pass the other checks, which is enough to find
-    the rejected ones.
+    the rejected ones. ``more`` names columns of ``raw`` to keep as they are.
     """
     lay = _layout(layout)
     df = parse_pickup_times(raw, lay)
@@ -67,7 +67,7 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
                 .withColumn("_pre", F.coalesce(head, coordinate_status(F.col("lat"), F.col("lon")))))
         # Raw texts are only kept for rejected rows, so the place search moves less data.
         rejected = F.col("_pre").isin(*C.REJECT_REASONS)
-        df = df.select(*[F.when(rejected, F.col(c)).alias(c) if c.endswith("_raw") else F.col(c)
+        df = df.select(*[F.when(rejected, F.col(c)).alias(c) if c.endswith("_raw") and c not in more else F.col(c)
                          for c in df.columns])
         if places is None:
             df = df.select("*", F.lit(None).cast("bigint").alias("place_id"), F.lit(None).cast("double").alias("dist2"),
@@ -95,7 +95,7 @@ def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex |
                    .when(F.col("borough").isNull(), F.lit("bad_location_id"))
                    .when(F.col("borough").isin(C.UNKNOWN_BOROUGH, C.AIRPORT_BOROUGH), F.lit("unknown_borough"))
                    .otherwise(F.lit("kept")))
-    return df.withColumn("outcome", outcome).select(*CLASSIFIED_COLUMNS)
+    return df.withColumn("outcome", outcome).select(*CLASSIFIED_COLUMNS, *more)
 
 
 def clean_trips(classified: DataFrame, *more: str) -> DataFrame:

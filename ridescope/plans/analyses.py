@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridescope.operators import demand
+from ridescope.operators import demand, fares
 from ridescope.operators import weather as wx
 from ridescope.plans import tables
 
@@ -113,6 +113,20 @@ def service_borough_month_share(spark: SparkSession, tables_dir: str) -> DataFra
     return demand.service_borough_month_share(demand.monthly_borough_rides(_trips(spark, tables_dir)))
 
 
+def taxi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What taxi riders paid per month and pickup borough."""
+    amount = {"amount_raw": "total_amount"}
+    return fares.taxi_revenue(tables.taxi_trips_with(spark, tables_dir, {"taxi_2014": amount, "taxi_2015": amount}))
+
+
+def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi trips and their mean duration between boroughs per year."""
+    spot = {"dropoff_lat_raw": "dropoff_latitude", "dropoff_lon_raw": "dropoff_longitude"}
+    trips = tables.taxi_trips_with(spark, tables_dir, {
+        "taxi_2014": {"dropoff_raw": "dropoff_datetime", **spot}, "taxi_2015": {"dropoff_raw": "tpep_dropoff_datetime", **spot}})
+    return fares.borough_flows(trips, tables.place_index(spark, tables_dir))
+
+
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten days with the most weighted rides per service."""
     return demand.busiest_days(_daily(spark, tables_dir))

@@ -134,6 +134,17 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_trips(classified(spark, tables_dir))
 
 
+def taxi_trips_with(spark: SparkSession, tables_dir: str, more: dict[str, dict[str, str]]) -> DataFrame:
+    """Kept pickups of both taxi feeds with further raw columns; ``more`` names them and their source per layout."""
+    def one(layout: str) -> DataFrame:
+        files = spark.read.parquet(table_path(tables_dir, FEED_TABLES[layout]))
+        raw = spread(feeds.to_raw_trips(files, feeds.LAYOUTS[layout], more[layout]), spark.conf.get(FEED_PARTITIONS, None))
+        kept = classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more[layout])).where("outcome = 'kept'")
+        return kept.select("pickup_ts", "borough", *more[layout])
+
+    return reduce(DataFrame.unionByName, map(one, more))
+
+
 def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unusable raw rows of all four feeds. Whether a row is one does not depend on places."""
     known = broadcast_if_small(zones(spark, tables_dir))

@@ -105,8 +105,11 @@ def csv_headers(spark: SparkSession, layout: FeedLayout, paths: list[str]) -> di
     return files
 
 
-def to_raw_trips(df: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Project a feed onto the ``raw_trips`` shape by header name, values unchanged."""
+def to_raw_trips(df: DataFrame, layout: FeedLayout, more: dict[str, str] | None = None) -> DataFrame:
+    """Project a feed onto the ``raw_trips`` shape by header name, values unchanged.
+
+    ``more`` names further columns of the result and the feed's columns they come from.
+    """
 
     def text(name: str | None):
         return F.col(f"`{name}`").cast("string") if name else F.lit(None).cast("string")
@@ -118,6 +121,7 @@ def to_raw_trips(df: DataFrame, layout: FeedLayout) -> DataFrame:
         text(layout.lat).alias("lat_raw"),
         text(layout.lon).alias("lon_raw"),
         text(layout.location_id).alias("location_id_raw"),
+        *[text(name).alias(alias) for alias, name in (more or {}).items()],
     )
 
 
