@@ -36,11 +36,11 @@ class WordIds(dict):
 
     The tokenizers this serves drop white space and never look past it, so the ids of a text
     are those of its words in turn. Trailing punctuation is a token of its own after a letter or digit,
-    which lets ``word,`` share the entry of ``word``. Above ``limit`` entries the memory starts
-    anew.
+    which lets ``word,`` share the entry of ``word``. Above ``limit`` words, or thrice as many without
+    punctuation, the memory starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer_json: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -54,7 +54,7 @@ class WordIds(dict):
     def stem(self, word: bytes) -> bytes:
         found = self.stems.get(word)
         if found is None:
-            if len(self.stems) >= self.limit:
+            if len(self.stems) >= 3 * self.limit:
                 self.stems.clear()
             found = self.stems[word] = self.encode(word)
         return found
