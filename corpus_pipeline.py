@@ -1,7 +1,7 @@
 """From raw documents to the token files of a training mix.
 
-Each stage takes the documents that the stage before it kept, with all their columns. They are written between
-stages, so a lost executor costs a part of one stage, and each stage can be inspected on its own.
+Each stage takes the documents that the stage before it kept, with all their columns. They are written
+between stages, so a lost executor costs a part of one stage, and each stage can be inspected on its own.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from ridescope.storage import materialize
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without those that ``ids`` names. Documents without an id cannot be named and stay."""
-    return docs.join(broadcast_if_small(materialize(ids.select("doc_id").distinct(), "left-out")), "doc_id", "left_anti").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    left_out = broadcast_if_small(materialize(ids.select("doc_id").distinct(), "left-out"))
+    return docs.join(left_out, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def recognise_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,7 +30,9 @@ def recognise_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Of rows that repeat id and text, one stays."""
+    """Keep the document with the smallest id of each group of near copies. Of rows that repeat id and text,
+    one stays.
+    """
     groups = materialize(near_copy_groups(docs), "copy-groups")
     kept = without(docs, groups.where("doc_id <> component_id"))
     repeated = groups.groupBy("doc_id").count().where("count > 1")
@@ -39,7 +41,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents of which less than a twentieth stems from the benchmark."""
-    found = find_passages(docs.select(F.col("doc_id").alias("id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = find_passages(docs.select(F.col("doc_id").alias("id"), "text"), benchmark)
     return without(docs, found.where(contaminated()).select(F.col("id").alias("doc_id")))
 
 

@@ -18,8 +18,8 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 class NewFile:
     """A file that appears under its name only when it is complete.
 
-    A lost or repeated task leaves at most a hidden temporary file behind: its next attempt
-    writes the same bytes and takes the same name.
+    A lost or repeated task leaves at most a hidden temporary file behind: its next attempt writes the same
+    bytes and takes the same name.
     """
 
     def __init__(self, folder: str, name: str):

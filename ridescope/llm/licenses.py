@@ -1,9 +1,10 @@
 """Licence texts inside documents, found by comparing word bigrams with licence templates.
 
-The similarity of a passage and a template is the Dice coefficient of their word bigrams: twice the number they share over
-the number they have. Texts are normalised to lower-case words first, so line breaks, punctuation and markup do not count.
-A passage that reaches similarity ``t`` with a template of ``n`` bigrams has between ``n * t / (2 - t)`` and
-``n * (2 - t) / t`` bigrams and shares at least the former; templates of which a text holds fewer are skipped.
+The similarity of a passage and a template is the Dice coefficient of their word bigrams: twice the number
+they share over the number they have. Texts are normalised to lower-case words first, so line breaks,
+punctuation and markup do not count. A passage that reaches similarity ``t`` with a template of ``n``
+bigrams has between ``n * t / (2 - t)`` and ``n * (2 - t) / t`` bigrams and shares at least the former;
+templates of which a text holds fewer are skipped.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from ridescope.llm.license_texts import templates
 
 WORD = re.compile(r"[^\W_]+")
 MATCH_SQL = "array<struct<license:string,similarity:double,first_word:int,last_word:int>>"
-MATCH = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32())]))
+MATCH = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()),
+                            ("first_word", pa.int32()), ("last_word", pa.int32())]))
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:
@@ -84,9 +86,10 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None, l
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licences in every row of ``docs``: ``id_col`` and ``licenses``, an array that is empty for most texts.
 
-    Each entry has the licence, its similarity of at least ``least``, and the passage's first and last word. ``texts`` are
-    (licence, template) pairs, by default the public ones of ``license_texts``. A null or empty text has no licence, repeated rows get a row
-    each, and between equally similar templates the longer passage and then the first name wins.
+    Each entry has the licence, its similarity of at least ``least``, and the passage's first and last word.
+    ``texts`` are (licence, template) pairs, by default the public ones of ``license_texts``. A null or
+    empty text has no licence, repeated rows get a row each, and between equally similar templates the
+    longer passage and then the first name wins.
     """
     known = docs.sparkSession.sparkContext.broadcast(Templates(templates() if texts is None else texts, least))
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
@@ -103,7 +106,8 @@ def scan_licenses(docs: DataFrame, texts: list[tuple[str, str]] | None = None, l
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the licence it is most clearly under.
 
-    Returns ``doc_id``, ``license`` and its ``similarity`` (null if there is none), and all ``licenses`` found.
+    Returns ``doc_id``, ``license`` and its ``similarity`` (null if there is none), and all ``licenses``
+    found.
     """
     found = scan_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     best = F.array_sort("licenses", lambda a, b: F.signum(b["similarity"] - a["similarity"]).cast("int"))

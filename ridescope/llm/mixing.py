@@ -1,15 +1,14 @@
 """Mixing sources to target weights with hash thresholds, without sorting documents.
 
-Every document has a fixed place between 0 and 2^60, the hash of its id. A source's mix is
-the documents below a threshold, so finding the mix means finding the threshold at which
-the documents below it hold the wanted number of words. That is done by histogram: sum
-the words by source and leading hash bits, find the bucket in which the running sum
-crosses the budget, and refine only that bucket by the next bits. Five rounds of 12 bits
-settle the threshold to a single hash.
-
-A source may be repeated. Copy ``k`` of a source has its own budget, and its threshold is
-never above that of copy ``k - 1``: the documents taken twice are among those taken once.
-Reruns, other partitionings and new workers give the same mix.
+Every document has a fixed place between 0 and 2^60, the hash of its id. A source's mix is the documents
+below a threshold, so finding the mix means finding the threshold at which the documents below it hold the
+wanted number of words. That is done by histogram: sum the words by source and leading hash bits, find the
+bucket in which the running sum crosses the budget, and refine only that bucket by the next bits. Five
+rounds of 12 bits settle the threshold to a single hash.
+
+A source may be repeated. Copy ``k`` of a source has its own budget, and its threshold is never above that
+of copy ``k - 1``: the documents taken twice are among those taken once. Reruns, other partitionings and new
+workers give the same mix.
 """
 
 from __future__ import annotations
@@ -37,10 +36,9 @@ def place(key: Column, seed: int = 42) -> Column:
 def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_repeats: int = 2) -> DataFrame:
     """Target words of every source, from its weight and its size.
 
-    ``sizes`` has ``source`` and ``size``. Sources in code-point order, null last, take the
-    weights in turn. Together they get ``share`` times all words, but none more than
-    ``max_repeats`` times its own; what a source cannot use goes to the others by weight.
-    The windows run over one row per source.
+    ``sizes`` has ``source`` and ``size``. Sources in code-point order, null last, take the weights in turn.
+    Together they get ``share`` times all words, but none more than ``max_repeats`` times its own; what a
+    source cannot use goes to the others by weight. The windows run over one row per source.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     in_turn = Window.orderBy(F.col("source").asc_nulls_last())
@@ -65,8 +63,8 @@ def source_targets(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_
 def copy_thresholds(sizes: DataFrame, targets: DataFrame, max_repeats: int = 2) -> DataFrame:
     """For every source, the hash below which its documents get copy 1, copy 2, ...
 
-    ``sizes`` has ``source``, ``size`` and ``place``. Returns ``targets`` with the column
-    ``thresholds``, an array by copy.
+    ``sizes`` has ``source``, ``size`` and ``place``. Returns ``targets`` with the column ``thresholds``, an
+    array by copy.
     """
     budgets = targets.select("*", F.posexplode(F.array(*[
         F.greatest(F.lit(0.0), F.least(F.col("source_size").cast("double"),
@@ -126,9 +124,9 @@ def _with_choice(df: DataFrame, choice: DataFrame, source: Column) -> DataFrame:
 def mix_documents(docs: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_repeats: int = 2) -> DataFrame:
     """The mixed corpus: ``docs`` with each document as often as the mix takes it.
 
-    The columns of ``docs`` are kept as they are. A document without words is taken or left by
-    its hash like any other. Rows that share an id are taken or left together, a null source is a
-    source of its own, and an empty table gives an empty mix.
+    The columns of ``docs`` are kept as they are. A document without words is taken or left by its hash like
+    any other. Rows that share an id are taken or left together, a null source is a source of its own, and
+    an empty table gives an empty mix.
     """
     choice = choose_mix(mix_sizes(docs), weights, share, max_repeats)
     taken = copies(place(F.col("doc_id")), F.col("_choice.thresholds"))
@@ -140,8 +138,8 @@ def mix_documents(docs: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_re
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into a mix of all sources at 150% of their words.
 
-    Returns ``doc_id``, its words ``size``, its source's ``source_size`` and ``target``, and
-    ``taken``: the words that the mix takes, repeats counted.
+    Returns ``doc_id``, its words ``size``, its source's ``source_size`` and ``target``, and ``taken``: the
+    words that the mix takes, repeats counted.
     """
     sizes = mix_sizes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     mixed = _with_choice(sizes, choose_mix(sizes), F.col("source"))

@@ -1,16 +1,15 @@
 """Groups of near copies by SimHash fingerprints and BK-trees.
 
-A document's fingerprint has 64 bits; bit ``i`` is set if it is set in more than half of the
-hashes of its word shingles. Documents whose fingerprints differ in few bits are linked,
-and linked documents form groups.
+A document's fingerprint has 64 bits; bit ``i`` is set if it is set in more than half of the hashes of its
+word shingles. Documents whose fingerprints differ in few bits are linked, and linked documents form groups.
 
-Only distinct fingerprints are searched, so thousands of exact copies cost as much as one. They are
-dealt into shards such that any two within the radius share one: with ``radius + 1`` blocks of bits, two
+Only distinct fingerprints are searched, so thousands of exact copies cost as much as one. They are dealt
+into shards such that any two within the radius share one: with ``radius + 1`` blocks of bits, two
 fingerprints that differ in ``radius`` bits agree in at least one whole block. Each shard has its own
-BK-tree, in which a node's children are keyed by their Hamming distance to it, and a search follows only edges whose
-distance is within the radius of its own. A tree lives in the task that holds the shard: all trees together
-grow with the corpus, so they are never broadcast. A shard above ``tree_size`` is dealt out once more by
-blocks of its other bits.
+BK-tree, in which a node's children are keyed by their Hamming distance to it, and a search follows only
+edges whose distance is within the radius of its own. A tree lives in the task that holds the shard: all
+trees together grow with the corpus, so they are never broadcast. A shard above ``tree_size`` is dealt out
+once more by blocks of its other bits.
 """
 
 from __future__ import annotations
@@ -108,20 +107,27 @@ def _block_value(bits, shift: int, size: int):
     return F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << size) - 1))
 
 
+def _without_block(bits, shift: int, size: int):
+    """The other bits, moved together."""
+    low = _block_value(bits, 0, shift)
+    if shift + size == 64:
+        return low
+    return F.shiftleft(F.shiftrightunsigned(bits, shift + size), shift).bitwiseOR(low)
+
+
 def find_links(fingerprints: DataFrame, radius: int = 3, tree_size: int = 4096) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``fingerprint`` values within ``radius`` bits of each other."""
     value, blocks = F.col("fingerprint"), _blocks(64, radius + 1)
     # A shard's number is its block's value, with the number of the block in front.
-    dealt = fingerprints.select(value, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("block"), _block_value(value, *b).alias("part")) for i, b in enumerate(blocks)])).alias("shard"))
+    parts = [F.struct(F.lit(i).alias("block"), _block_value(value, *b).alias("part")) for i, b in enumerate(blocks)]
+    dealt = fingerprints.select(value, F.explode(F.array(*parts)).alias("shard"))
     dealt = dealt.select("fingerprint", "shard.*")
     # At most one row for each value of a block, however many fingerprints there are.
     large = materialize(dealt.groupBy("block", "part").count().where(F.col("count") > tree_size).drop("count")
                         .withColumn("large", F.lit(True)), "large-shards")
     # The other bits of a large shard, cut into blocks again; the shard's own block is skipped.
-    others = [F.array(*[F.struct(F.lit(j).alias("sub"), _block_value(F.shiftleft(F.shiftrightunsigned(value, shift + size), shift)
-                        .bitwiseOR(_block_value(value, 0, shift)) if shift + size < 64 else _block_value(value, 0, shift), *b).alias("rest"))
-                        for j, b in enumerate(_blocks(64 - size, radius + 1))]) for shift, size in blocks]
+    others = [F.array(*[F.struct(F.lit(j).alias("sub"), _block_value(_without_block(value, *block), *b).alias("rest"))
+                        for j, b in enumerate(_blocks(64 - block[1], radius + 1))]) for block in blocks]
     whole = F.array(F.struct(F.lit(-1).alias("sub"), F.lit(0).cast("long").alias("rest")))
     shards = (dealt.join(broadcast_if_small(large), ["block", "part"], "left")
               .select("fingerprint", "block", "part", F.explode(
@@ -186,9 +192,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of every document: ``id_col``, ``fingerprint`` (signed) and ``component_id``.
 
-    ``component_id`` is the smallest id in the document's group. Texts that are null, empty or without words have
-    fingerprint 0 and are linked like any other. Repeated rows are in one group. A null id never names a group unless
-    all its documents have none. Other columns are ignored.
+    ``component_id`` is the smallest id in the document's group. Texts that are null, empty or without words
+    have fingerprint 0 and are linked like any other. Repeated rows are in one group. A null id never names
+    a group unless all its documents have none. Other columns are ignored.
     """
     id_type = docs.select(id_col).schema[0].dataType
 
@@ -212,7 +218,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3,
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-copy group of every document: fingerprints of 3-word shingles within 3 bits.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the group's smallest ``doc_id``.
+    Returns ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the group's smallest
+    ``doc_id``.
     """
     groups = near_copy_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -1,9 +1,10 @@
 """Document quality: plain counts of junk signs, and a classifier trained on labelled documents.
 
-The classifier is a logistic regression on hashed features: words, pairs of neighbouring words, and the pieces of 3 and 4
-characters of each word (as bytes), all as frequencies per word. It is trained on a bounded sample of labelled documents, and its
-output is calibrated to a probability on a part of the sample that training did not see. Documents are scored in Arrow
-batches and kept if that probability reaches a fixed threshold.
+The classifier is a logistic regression on hashed features: words, pairs of neighbouring words, and the
+pieces of 3 and 4 characters of each word (as bytes), all as frequencies per word. It is trained on a
+bounded sample of labelled documents, and its output is calibrated to a probability on a part of the sample
+that training did not see. Documents are scored in Arrow batches and kept if that probability reaches a
+fixed threshold.
 """
 
 from __future__ import annotations
@@ -106,7 +107,9 @@ class QualityModel:
         return WordWeights(self.weights)
 
     def probabilities(self, texts: list[list[bytes]]) -> list[float]:
-        """Probability that each text is good, from its words; that of the labelled documents at large without words."""
+        """Probability that each text is good, from its words; that of the labelled documents at large without
+        words.
+        """
         self.words.learn(set().union(*texts))
         odds = [self.slope * self.words.total(words) / max(1, len(words)) + self.offset for words in texts]
         return (1 / (1 + np.exp(-np.clip(odds, -50, 50)))).tolist()
@@ -137,7 +140,9 @@ class WordWeights:
 
 def fit_logistic(rows: np.ndarray, features: np.ndarray, values: np.ndarray, good: np.ndarray,
                  rounds: int = 60, rate: float = 0.5, decay: float = 1e-6) -> np.ndarray:
-    """Weights of a logistic regression on sparse rows, by gradient steps scaled for each feature; the last one is the bias."""
+    """Weights of a logistic regression on sparse rows, by gradient steps scaled for each feature; the last one
+    is the bias.
+    """
     weights, seen = np.zeros((1 << BITS) + 1), np.full((1 << BITS) + 1, 1e-10)
     for _ in range(rounds):
         odds = np.bincount(rows, values * weights[features], len(good)) + weights[-1]
@@ -171,10 +176,11 @@ def calibrate(odds: np.ndarray, good: np.ndarray, rounds: int = 50) -> tuple[flo
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> QualityModel | None:
-    """Learn from about ``max_docs`` documents of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``quality``) marks 1 or 0.
+    """Learn from about ``max_docs`` documents of ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``,
+    ``quality``) marks 1 or 0.
 
-    They are chosen by a hash of their id. A quarter of them serves to calibrate. None if the labels do not show
-    both good and bad documents.
+    They are chosen by a hash of their id. A quarter of them serves to calibrate. None if the labels do not
+    show both good and bad documents.
     """
     usable = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     share = min(1.0, max_docs / max(1, usable.count()))
@@ -182,8 +188,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> Qua
 
     def features(batches):
         for batch in batches:
-            rows = [(quality, *document_features(words)) for quality, text in
-                    zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()) if (words := (text or b"").split())]
+            texts = batch.column(1).cast(pa.binary()).to_pylist()
+            rows = [(quality, *document_features(words)) for quality, text in zip(batch.column(0).to_pylist(), texts)
+                    if (words := (text or b"").split())]
             yield pa.RecordBatch.from_arrays([
                 pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.list_(pa.int32())),
                 pa.array([r[2] for r in rows], pa.list_(pa.float32()))], names=["quality", "features", "values"])
@@ -210,9 +217,10 @@ def judge_documents(docs: DataFrame, model: QualityModel | None, threshold: floa
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and verdict for every row of ``docs``.
 
-    Returns ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed`` (fewer than
-    10 words, or over a fifth of them in repeated runs), ``quality`` (the calibrated probability) and ``kept``. A null or empty
-    text has no words and fails. Without a model, ``quality`` is null and only the counts decide.
+    Returns ``id_col``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
+    ``base_failed`` (fewer than 10 words, or over a fifth of them in repeated runs), ``quality`` (the
+    calibrated probability) and ``kept``. A null or empty text has no words and fails. Without a model,
+    ``quality`` is null and only the counts decide.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()

@@ -1,14 +1,14 @@
 """Probability of whole documents under a subword lattice model of the corpus.
 
-A document is a sequence of words and an end. In each language of the corpus a word's probability is summed over all
-the ways to produce it: as a word that the language is known to use, and from the pieces of an existing vocabulary in
-every segmentation of the word's lattice. Frequencies of known words are discounted (by the usual estimates
-from how many words occur once, twice and so on), and what that frees goes to the lattice. A document's probability is
-the sum over the languages of its probability in each.
-
-Word statistics cover all training documents, so their table grows with the corpus. Documents look up their frequent words
-in a broadcast table of at most ``head_words`` words, and the others by a join; as no word in that join is frequent, no key in
-it is hot.
+A document is a sequence of words and an end. In each language of the corpus a word's probability is summed
+over all the ways to produce it: as a word that the language is known to use, and from the pieces of an
+existing vocabulary in every segmentation of the word's lattice. Frequencies of known words are discounted
+(by the usual estimates from how many words occur once, twice and so on), and what that frees goes to the
+lattice. A document's probability is the sum over the languages of its probability in each.
+
+Word statistics cover all training documents, so their table grows with the corpus. Documents look up their
+frequent words in a broadcast table of at most ``head_words`` words, and the others by a join; as no word in
+that join is frequent, no key in it is hot.
 """
 
 from __future__ import annotations
@@ -68,8 +68,8 @@ def training_model(vocabulary: DataFrame, docs: np.ndarray) -> WordModel:
 def word_terms(vocabulary: DataFrame, lattice: Lattice, log_p: np.ndarray, model: WordModel) -> DataFrame:
     """What each word adds to a document: ``word``, ``n_all`` and ``terms``.
 
-    The terms are 1 if the word is known, log10 of its training frequency plus one, and its log10 probability in
-    each language.
+    The terms are 1 if the word is known, log10 of its training frequency plus one, and its log10
+    probability in each language.
     """
     shared = vocabulary.sparkSession.sparkContext.broadcast((lattice, log_p, model))
     n = len(model.docs)
@@ -118,10 +118,11 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
                     rounds: int = 2) -> DataFrame:
     """Score every row of ``docs`` under a model of those for which the column ``training`` holds.
 
-    Returns ``id_col``, ``n_tokens`` (words and the end), ``n_known`` (those seen in training), ``train_tokens``,
-    ``base_score`` (log10 probability under add-one word frequencies) and ``score`` (log10 probability under the model above).
-    A null text is empty. Repeated rows get a row each. Languages beyond the ``max_languages`` most common ones, and
-    rows without one, are modelled together. The language of a scored document is not looked at.
+    Returns ``id_col``, ``n_tokens`` (words and the end), ``n_known`` (those seen in training),
+    ``train_tokens``, ``base_score`` (log10 probability under add-one word frequencies) and ``score`` (log10
+    probability under the model above). A null text is empty. Repeated rows get a row each. Languages beyond
+    the ``max_languages`` most common ones, and rows without one, are modelled together. The language of a
+    scored document is not looked at.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                        F.coalesce(training, F.lit(False)).alias("training"))
@@ -193,7 +194,8 @@ def score_documents(docs: DataFrame, training, id_col: str = "doc_id", text_col:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of every document under a lattice model of six sevenths of them.
 
-    Returns ``doc_id``, ``held_out`` (not learned from), ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    Returns ``doc_id``, ``held_out`` (not learned from), ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score`` and ``score``.
     """
     back = held_out(F.col("doc_id"), folds=7)
     scores = score_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), ~back)

@@ -1,13 +1,14 @@
 """Replacing personal data and secrets by surrogates of the same kind.
 
-Detected entities are e-mail addresses, telephone numbers, payment cards, IPv4 addresses, secrets after a word like
-``password=``, and names after a title. A surrogate is drawn from a keyed hash of the entity, so the same entity gets the
-same surrogate in every document, and without the key nobody can go back. It matches its entity: letters stay letters of
-the same script and case, digits stay digits, card numbers keep their check digit valid, and names keep their gender.
+Detected entities are e-mail addresses, telephone numbers, payment cards, IPv4 addresses, secrets after a
+word like ``password=``, and names after a title. A surrogate is drawn from a keyed hash of the entity, so
+the same entity gets the same surrogate in every document, and without the key nobody can go back. It
+matches its entity: letters stay letters of the same script and case, digits stay digits, card numbers keep
+their check digit valid, and names keep their gender.
 
 Different entities must stay different. The surrogates of all entities in the corpus are compared: where two
-coincide, or one equals a real entity, all but one draw again. Documents are then rewritten in one pass that needs to be
-told only about the few entities that drew more than once.
+coincide, or one equals a real entity, all but one draw again. Documents are then rewritten in one pass that
+needs to be told only about the few entities that drew more than once.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ TITLES = {"male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"]
           "any": ["Dr", "Prof"]}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 CAPITALISED = r"[^\W\d_a-zа-яё][^\W\d_]+(?:-[^\W\d_]+)?"
-#: Kind, characters or words without which a text has none, and pattern; the group ``it`` is what gets replaced. The first match at a place wins.
+#: Kind, characters or words without which a text has none, and pattern; the group ``it`` is what gets
+#: replaced. The first match at a place wins.
 PATTERNS = [
     ("secret", "=:", re.compile(r"(?:token|password|passwd|secret|api[_-]?key)\W{0,4}[=:]\W{0,4}(?P<it>[\w+/-]{8,})", re.I)),
     ("email", "@", re.compile(r"(?P<it>[\w.%+-]+@\w[\w-]*(?:\.\w[\w-]*)+)")),
@@ -107,7 +109,9 @@ def check_digit(digits: str) -> str:
 
 
 def surrogate(key: bytes, kind: str, same: str, attempt: int = 0) -> str:
-    """The canonical surrogate of an entity. After a few attempts it may be longer, for forms with few alternatives."""
+    """The canonical surrogate of an entity. After a few attempts it may be longer, for forms with few
+    alternatives.
+    """
     draw, longer = Draw(key, kind, same, attempt), attempt // 4
     if kind == "address":
         return ".".join(str(1 + draw.below(223) if i == 0 else draw.below(256)) for i in range(4))
@@ -162,7 +166,8 @@ def assign(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``text_col`` with surrogates for all entities, and ``n_replaced``, for every row of ``docs``.
+    """``id_col``, ``text_col`` with surrogates for all entities, and ``n_replaced``, for every row of
+    ``docs``.
 
     A null text stays null. Other columns are left out. Rows that share an id are rewritten alike.
     """
@@ -207,8 +212,8 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
 def document_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with surrogates for personal data and secrets: ``doc_id``, ``text`` and ``n_replaced``.
 
-    The key is the session's setting ``spark.ridescope.surrogateKey``. Without one, each run has a key of its own, which is
-    then forgotten: surrogates agree within the result and not between runs.
+    The key is the session's setting ``spark.ridescope.surrogateKey``. Without one, each run has a key of
+    its own, which is then forgotten: surrogates agree within the result and not between runs.
     """
     key = spark.conf.get("spark.ridescope.surrogateKey", None)
     return replace_entities(spark.read.parquet(f"{tables_dir}/documents.parquet"),

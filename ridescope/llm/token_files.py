@@ -2,13 +2,13 @@
 
 A data set is a folder with three files for each partition and one table:
 
-* ``part-N.tokens``: the ids of all its documents one after the other, as little-endian
-  unsigned integers of 16 bits where the vocabulary allows it, else of 32 bits;
-* ``part-N.offsets``: 64-bit numbers; document ``i`` holds the ids from ``offsets[i]`` up to
-  ``offsets[i + 1]``, counted from the start of the file;
+* ``part-N.tokens``: the ids of all its documents one after the other, as little-endian unsigned integers of
+  16 bits where the vocabulary allows it, else of 32 bits;
+* ``part-N.offsets``: 64-bit numbers; document ``i`` holds the ids from ``offsets[i]`` up to ``offsets[i +
+  1]``, counted from the start of the file;
 * ``part-N.documents``: the 64-bit ids of the documents;
-* ``parts``: a Parquet table with the files' names, counts and bases. A part's base is the
-  number of ids in all parts before it, so ``base + offsets[i]`` is a position in the whole data set.
+* ``parts``: a Parquet table with the files' names, counts and bases. A part's base is the number of ids in
+  all parts before it, so ``base + offsets[i]`` is a position in the whole data set.
 
 Documents are in ascending order of their ids over all parts. All files can be memory-mapped.
 """
@@ -34,10 +34,10 @@ PUNCTUATION = b".,;:!?*$%&#|\"')]}"
 class WordIds(dict):
     """Token ids of words, each encoded once by the tokenizers library and then remembered.
 
-    The tokenizers this serves drop white space and never look past it, so the ids of a text
-    are those of its words in turn. Trailing punctuation is a token of its own after a letter or digit,
-    which lets ``word,`` share the entry of ``word``. Above ``limit`` words, or thrice as many without
-    punctuation, the memory starts anew.
+    The tokenizers this serves drop white space and never look past it, so the ids of a text are those of
+    its words in turn. Trailing punctuation is a token of its own after a letter or digit, which lets
+    ``word,`` share the entry of ``word``. Above ``limit`` words, or thrice as many without punctuation, the
+    memory starts anew.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 300_000):
@@ -86,8 +86,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """Encode every text, append ``end_id`` to it, and write the data set described above.
 
     ``tokenizer_json`` is the content of a tokenizer file whose pre-tokenizer drops white space. A null or
-    empty text is just the end id. Rows that share an id are written one after the other; a null id comes first.
-    Other columns are ignored. An empty table gives a data set without parts.
+    empty text is just the end id. Rows that share an id are written one after the other; a null id comes
+    first. Other columns are ignored. An empty table gives a data set without parts.
     """
     def write(batches):
         words = part = None
@@ -129,8 +129,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
 def read_token_files(spark: SparkSession, folder: str, rows_per_batch: int = 2000) -> DataFrame:
     """The documents of a data set: ``doc_id``, ``start`` and ``ids``.
 
-    ``start`` is the position of a document's first id in the whole data set. ``ids`` are its ids as little-endian
-    unsigned 32-bit integers. Files on a mounted file system are memory-mapped.
+    ``start`` is the position of a document's first id in the whole data set. ``ids`` are its ids as
+    little-endian unsigned 32-bit integers. Files on a mounted file system are memory-mapped.
     """
     def open_file(name: str, dtype: str) -> np.ndarray:
         system, path = locate(f"{folder}/{name}")
@@ -162,8 +162,9 @@ def read_token_files(spark: SparkSession, folder: str, rows_per_batch: int = 200
 def tokenize_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:
     """Write the texts of ``docs`` as token files and describe every document from the files.
 
-    ``tokenizer_file`` is a tokenizer of the tokenizers library, by default ``word_bpe_49k.json`` in the folder
-    that TOKENIZER_DIR names. Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the checksum of its ids.
+    ``tokenizer_file`` is a tokenizer of the tokenizers library, by default ``word_bpe_49k.json`` in the
+    folder that TOKENIZER_DIR names. Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the
+    checksum of its ids.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer_json = file.read()

@@ -1,9 +1,9 @@
 """Web pages in WARC archives: writing them, and putting segmented records together again.
 
-A record whose content is too large for one piece is written as segments: the first one keeps
-the record's type, the others are ``continuation`` records that name it as their origin. The
-reader groups the segments by origin, puts them in order, verifies the total length that the last
-one states, and removes the chunked transfer framing of the HTTP response inside.
+A record whose content is too large for one piece is written as segments: the first one keeps the record's
+type, the others are ``continuation`` records that name it as their origin. The reader groups the segments
+by origin, puts them in order, verifies the total length that the last one states, and removes the chunked
+transfer framing of the HTTP response inside.
 
 A payload that an earlier page already has is written as a ``revisit`` record that refers to that page.
 """
@@ -108,10 +108,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, segment_by
                    file_bytes: int = 1 << 25) -> None:
     """Write every page as a record of an archive in ``folder``.
 
-    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A null html is an empty payload. Of
-    the pages that share a payload of at least ``min_bytes``, the one with the smallest id holds it and
-    the others refer to it. Archives take a new file above ``file_bytes``. Rows that repeat a page id are written one
-    by one; the reader returns them all. A null id is written as an empty one.
+    ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A null html is an empty
+    payload. Of the pages that share a payload of at least ``min_bytes``, the one with the smallest id holds
+    it and the others refer to it. Archives take a new file above ``file_bytes``. Rows that repeat a page id
+    are written one by one; the reader returns them all. A null id is written as an empty one.
     """
     payloads = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     shared = first_pages(payloads, min_bytes)
@@ -182,9 +182,9 @@ def decoded(headers: dict, block: bytes, problem: str | None = None) -> dict:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``, segmented ones put together.
 
-    A record that is damaged keeps its row: it has no payload, and ``problem`` says why. A revisit has the size
-    and digest of the payload it refers to, and no payload of its own. Each file is read whole by one task, and each
-    record must fit in a task's memory.
+    A record that is damaged keeps its row: it has no payload, and ``problem`` says why. A revisit has the
+    size and digest of the payload it refers to, and no payload of its own. Each file is read whole by one
+    task, and each record must fit in a task's memory.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc*").load(folder).select("content")
 
@@ -230,8 +230,9 @@ def reassemble(batches):
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC archives, read them back, and describe each page from its record.
 
-    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1, base 32), ``record_type`` (response or
-    revisit), ``refers_to`` (the page that holds a revisit's payload) and ``problem`` (null for sound records).
+    Returns ``page_id``, ``payload_bytes``, ``payload_digest`` (SHA-1, base 32), ``record_type`` (response
+    or revisit), ``refers_to`` (the page that holds a revisit's payload) and ``problem`` (null for sound
+    records).
     """
     folder = new_folder(spark, "archives")
     write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
