@@ -1,8 +1,9 @@
 """Boroughs of pickups by the boundaries that hold them.
 
-A point is inside a borough if a ray from it crosses that borough's rings an odd number of times. The rays run along a
-latitude, so only edges that span the pickup's latitude matter: edges are listed by narrow bands of latitude, and each pickup
-looks up the list of its own band. That is one broadcast join against a table bounded by the boundaries.
+A point is inside a borough if a ray from it crosses that borough's rings an odd number of times. The rays
+run along a latitude, so only edges that span the pickup's latitude matter: edges are listed by narrow bands
+of latitude, and each pickup looks up the list of its own band. That is one broadcast join against a table
+bounded by the boundaries.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ BANDS_PER_DEGREE = 256
 def boundary_bands(shapes: DataFrame) -> DataFrame:
     """Edges of all rings by band of latitude: ``band`` and ``edges``.
 
-    ``shapes`` has ``borough`` and ``ring``, a list of points (``lon``, ``lat``). Points with a null coordinate are left out, and the last point is
-    joined to the first.
+    ``shapes`` has ``borough`` and ``ring``, a list of points (``lon``, ``lat``). Points with a null
+    coordinate are left out, and the last point is joined to the first.
     """
     points = shapes.select("borough", F.filter("ring", lambda p: p["lon"].isNotNull() & p["lat"].isNotNull()).alias("ring"))
     edges = points.where(F.size("ring") > 2).select("borough", F.explode(F.expr(
@@ -28,7 +29,8 @@ def boundary_bands(shapes: DataFrame) -> DataFrame:
     band = lambda lat: F.floor(lat * BANDS_PER_DEGREE)
     low, high = F.least("edge.a.lat", "edge.b.lat"), F.greatest("edge.a.lat", "edge.b.lat")
     return (edges.where("edge.a.lat <> edge.b.lat")
-            .select(F.explode(F.sequence(band(low), band(high))).alias("band"), F.struct("borough", "edge.a", "edge.b").alias("edge"))
+            .select(F.explode(F.sequence(band(low), band(high))).alias("band"),
+                    F.struct("borough", "edge.a", "edge.b").alias("edge"))
             .groupBy("band").agg(F.collect_list("edge").alias("edges")))
 
 
@@ -44,9 +46,11 @@ def assign_boundary_borough(df: DataFrame, shapes: DataFrame) -> DataFrame:
         at = a["lon"] + (b["lon"] - a["lon"]) * (lat - a["lat"]) / (b["lat"] - a["lat"])
         return ((a["lat"] > lat) != (b["lat"] > lat)) & (lon < at)
 
-    joined = df.withColumn("band", F.floor(lat * BANDS_PER_DEGREE)).join(broadcast_if_small(boundary_bands(shapes)), "band", "left")
+    bands = broadcast_if_small(boundary_bands(shapes))
+    joined = df.withColumn("band", F.floor(lat * BANDS_PER_DEGREE)).join(bands, "band", "left")
     names = F.transform(F.filter("edges", crossed), lambda edge: edge["borough"])
     return (joined.withColumn("_crossed", names)
-            .withColumn("borough", F.coalesce(F.expr(
-                "array_min(filter(array_distinct(_crossed), n -> size(filter(_crossed, m -> m = n)) % 2 = 1))"), F.lit(C.UNKNOWN_BOROUGH)))
+            .withColumn("_inside", F.expr(
+                "array_min(filter(array_distinct(_crossed), n -> size(filter(_crossed, m -> m = n)) % 2 = 1))"))
+            .withColumn("borough", F.coalesce("_inside", F.lit(C.UNKNOWN_BOROUGH)))
             .select(*df.columns, "borough"))

@@ -30,8 +30,9 @@ def taxi_revenue(kept: DataFrame) -> DataFrame:
 def borough_flows(kept: DataFrame, places: PlaceIndex) -> DataFrame:
     """Trips and their mean minutes per year from each pickup borough to each drop-off borough.
 
-    The drop-off (``dropoff_raw``, ``dropoff_lat_raw``, ``dropoff_lon_raw``) is placed like a pickup; it is 'Unknown' where that fails. Durations count where the
-    drop-off time can be read and is not before the pickup.
+    The drop-off (``dropoff_raw``, ``dropoff_lat_raw``, ``dropoff_lon_raw``) is placed like a pickup; it is
+    'Unknown' where that fails. Durations count where the drop-off time can be read and is not before the
+    pickup.
     """
     read = kept.select(F.year("pickup_ts").cast("int").alias("year"), "pickup_ts", F.col("borough").alias("pickup_borough"),
                        parse_timestamp("dropoff_raw").alias("dropoff_ts"),

@@ -1,9 +1,9 @@
 """Chart-ready matrices and map frames.
 
-A period x borough matrix has one row per period and a column per borough, zero-filled.
-Map frames are its long form with the shared colour-scale bounds of each service, and
-the intensity is a count's position on that scale. Everything here works on aggregated
-rows (tens per service), so the windows and the pivot are cheap.
+A period x borough matrix has one row per period and a column per borough, zero-filled. Map frames are its
+long form with the shared colour-scale bounds of each service, and the intensity is a count's position on
+that scale. Everything here works on aggregated rows (tens per service), so the windows and the pivot are
+cheap.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ def _pivot(df: DataFrame, period: str) -> DataFrame:
 def fill_time_gaps(matrix: DataFrame, period: str, axis) -> DataFrame:
     """A matrix with all periods of a regular time axis for every service; gaps become 0.
 
-    Each row brings the whole axis along as zeros, and equal periods are summed: the rides behind the matrix are
-    read once. Periods off the axis survive, so no counted trip disappears.
+    Each row brings the whole axis along as zeros, and equal periods are summed: the rides behind the matrix
+    are read once. Periods off the axis survive, so no counted trip disappears.
     """
     own = F.struct(F.col(period).alias("p"), *C.BOROUGH_COLUMNS)
     empty = F.transform(axis, lambda p: F.struct(p.alias("p"), *[F.lit(0).cast("bigint").alias(c) for c in C.BOROUGH_COLUMNS]))
@@ -49,8 +49,8 @@ def month_borough_matrix(trips: DataFrame, start: dt.date = C.MONTH_AXIS_START,
                          periods: int = C.MONTH_AXIS_PERIODS) -> DataFrame:
     """Unweighted rides per service and month, one column per borough, zero-filled.
 
-    Every service gets the months of the axis (April to June 2014 by default) plus
-    any other month it has trips in.
+    Every service gets the months of the axis (April to June 2014 by default) plus any other month it has
+    trips in.
     """
     per = (trips.where(F.col("borough").isin(*C.BOROUGHS))
            .groupBy("service", cal.month_start("pickup_date").alias("month"), "borough")
@@ -82,9 +82,9 @@ def unpivot_boroughs(matrix: DataFrame, period: str) -> DataFrame:
 def map_frames(long: DataFrame, period_ts) -> DataFrame:
     """One row per period and borough with the borough code and the service's scale bounds.
 
-    ``period_ts`` is the column expression giving the frame's real period as a
-    timestamp; scale bounds are the least and greatest rides of the service, zeros
-    included, so every frame of a service shares one colour scale.
+    ``period_ts`` is the column expression giving the frame's real period as a timestamp; scale bounds are
+    the least and greatest rides of the service, zeros included, so every frame of a service shares one
+    colour scale.
     """
     w = Window.partitionBy("service")
     return (long.withColumn("period", period_ts)

@@ -6,8 +6,8 @@
 * the rejected rows with their raw texts and reason, and
 * the row counts of every outcome (kept, dropped at each check, rejected).
 
-All three replace what the feed, or one delivery of it, had before. ``store_tables`` does this for all feeds of a
-folder; reports then run on the stored tables with that folder's path in place of the raw one.
+All three replace what the feed, or one delivery of it, had before. ``store_tables`` does this for all feeds
+of a folder; reports then run on the stored tables with that folder's path in place of the raw one.
 """
 
 from __future__ import annotations
@@ -45,11 +45,15 @@ def load_feed(raw: DataFrame, layout: str, out_dir: str, places: PlaceIndex | No
 def clean_feed_job(spark: SparkSession, layout: str, feed_paths, out_dir: str, places_path: str | None = None,
                    zones_path: str | None = None, fmt: str = "parquet", delivery: str | None = None,
                    partitions: int | None = None) -> DataFrame:
-    """Load feed files: see :func:`load_feed`. ``partitions`` spreads files that cannot be split over so many tasks."""
+    """Load feed files: see :func:`load_feed`. ``partitions`` spreads files that cannot be split over so many
+    tasks.
+    """
     raw = spread(feeds.read_feed(spark, layout, feed_paths, fmt), partitions)
     if feeds.LAYOUTS[layout].by_coordinates:
-        return load_feed(raw, layout, out_dir, places=build_place_index(dimensions.read_places(spark, places_path)), delivery=delivery)
-    return load_feed(raw, layout, out_dir, zones=broadcast_if_small(dimensions.read_zones(spark, zones_path)), delivery=delivery)
+        places = build_place_index(dimensions.read_places(spark, places_path))
+        return load_feed(raw, layout, out_dir, places=places, delivery=delivery)
+    zones = broadcast_if_small(dimensions.read_zones(spark, zones_path))
+    return load_feed(raw, layout, out_dir, zones=zones, delivery=delivery)
 
 
 def build_trips_table_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -65,7 +69,8 @@ def build_trips_table_job(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def import_trips_job(spark: SparkSession, path: str, service: str, out_dir: str) -> None:
     """Add a headerless file of trips that were cleaned earlier to the trips table of ``out_dir``.
 
-    The service's legacy trips of an earlier import are replaced. Lines that are no trips go to ``rejected_lines`` unchanged.
+    The service's legacy trips of an earlier import are replaced. Lines that are no trips go to
+    ``rejected_lines`` unchanged.
     """
     import_trips(spark.read.text(path), service, out_dir)
 
@@ -113,7 +118,8 @@ PUBLISHED = {
 def publish_reports(spark: SparkSession, stored_dir: str, out_dir: str, mode: str = "errorifexists") -> DataFrame:
     """Make the published analyses from stored tables, each written as its own table.
 
-    Returns all of them in one chart-ready shape: ``report``, ``service``, ``label`` (the other keys, joined by ``|``) and ``value``.
+    Returns all of them in one chart-ready shape: ``report``, ``service``, ``label`` (the other keys, joined
+    by ``|``) and ``value``.
     """
     parts = []
     for name, (report, keys, value) in PUBLISHED.items():

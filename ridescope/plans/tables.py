@@ -1,12 +1,13 @@
 """Loading the input tables of a folder and the shared cleaned views built from them.
 
 A folder holds either raw tables or stored ones. Raw tables are files named ``taxi_feed_2014``,
-``taxi_feed_2015``, ``uber_feed_2014``, ``uber_feed_2015``, ``taxi_zones``, ``geo_places`` and ``weather_raw``
-(Parquet by default). Stored ones are the folders ``trips`` and ``weather`` that an earlier run wrote: analyses read them
-where they exist, and then need no raw feed.
+``taxi_feed_2015``, ``uber_feed_2014``, ``uber_feed_2015``, ``taxi_zones``, ``geo_places`` and
+``weather_raw`` (Parquet by default). Stored ones are the folders ``trips`` and ``weather`` that an earlier
+run wrote: analyses read them where they exist, and then need no raw feed.
 
-Each raw feed is classified once within a Spark application and written to the session's shared folder, from the
-tables that this feed needs. When one of them changes, the feed is classified anew and the old copy is deleted.
+Each raw feed is classified once within a Spark application and written to the session's shared folder, from
+the tables that this feed needs. When one of them changes, the feed is classified anew and the old copy is
+deleted.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def table_path(tables_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def _memoized(spark: SparkSession, name: str, tables_dir: str, inputs, build, *options):
-    """What ``build(folder)`` made of the folder's ``inputs`` in this application, as long as they have not changed.
+    """What ``build(folder)`` made of the folder's ``inputs`` in this application, as long as they have not
+    changed.
 
     ``folder`` is a new one that the build may write to; it is deleted once the result is replaced.
     """
@@ -85,7 +87,9 @@ def weather_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean weather of the folder (a few hundred rows a year): stored by an earlier run, or built from the raw file."""
+    """Clean weather of the folder (a few hundred rows a year): stored by an earlier run, or built from the raw
+    file.
+    """
     if storage.exists(spark, f"{tables_dir}/weather"):
         return spark.read.schema(schemas.WEATHER).parquet(f"{tables_dir}/weather")
     return _memoized(spark, "weather", tables_dir, ["weather_raw"], lambda folder: storage.materialize(
@@ -114,14 +118,17 @@ def classify(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
 def classified(spark: SparkSession, tables_dir: str, layouts=tuple(FEED_TABLES)) -> DataFrame:
     """The rows of the given feeds with their outcome, each feed classified once.
 
-    Only the columns later steps need are kept (times, coordinates, zone id, place and
-    borough, outcome). The tables are partitioned by outcome, so trips read only kept rows.
+    Only the columns later steps need are kept (times, coordinates, zone id, place and borough, outcome).
+    The tables are partitioned by outcome, so trips read only kept rows.
     """
     def one(layout: str) -> DataFrame:
         columns = ("service", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2", "borough", "outcome")
         lookup = "geo_places" if feeds.LAYOUTS[layout].by_coordinates else "taxi_zones"
-        table = _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], lambda folder: storage.materialize(
-            classify(spark, tables_dir, layout).select(*columns), layout, ("outcome",), folder))
+
+        def build(folder: str) -> DataFrame:
+            return storage.materialize(classify(spark, tables_dir, layout).select(*columns), layout, ("outcome",), folder)
+
+        table = _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], build)
         return table.withColumn("layout", F.lit(layout))
 
     return reduce(DataFrame.unionByName, map(one, layouts))
@@ -139,8 +146,8 @@ def taxi_trips_with(spark: SparkSession, tables_dir: str, more: dict[str, dict[s
     def one(layout: str) -> DataFrame:
         files = spark.read.parquet(table_path(tables_dir, FEED_TABLES[layout]))
         raw = spread(feeds.to_raw_trips(files, feeds.LAYOUTS[layout], more[layout]), spark.conf.get(FEED_PARTITIONS, None))
-        kept = classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more[layout])).where("outcome = 'kept'")
-        return kept.select("pickup_ts", "borough", *more[layout])
+        rows = classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more[layout]))
+        return rows.where("outcome = 'kept'").select("pickup_ts", "borough", *more[layout])
 
     return reduce(DataFrame.unionByName, map(one, more))
 

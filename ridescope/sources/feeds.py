@@ -1,9 +1,8 @@
 """Readers of the four raw pickup feed layouts.
 
-Every feed becomes the common ``raw_trips`` shape: the service, the layout and the raw
-texts of the pickup time, coordinates and zone id, unchanged. Columns are selected by
-header name, so extra or reordered feed columns do not matter, and only the used
-columns are read from columnar files.
+Every feed becomes the common ``raw_trips`` shape: the service, the layout and the raw texts of the pickup
+time, coordinates and zone id, unchanged. Columns are selected by header name, so extra or reordered feed
+columns do not matter, and only the used columns are read from columnar files.
 """
 
 from __future__ import annotations
@@ -90,8 +89,8 @@ def read_feed_file(spark: SparkSession, layout: FeedLayout, paths, fmt: str = "p
 def csv_headers(spark: SparkSession, layout: FeedLayout, paths: list[str]) -> dict[tuple, list[str]]:
     """The files below ``paths`` by their header row.
 
-    A file's header is its first line, and the first one that names all used columns; only the part of a file that holds its
-    beginning is looked at.
+    A file's header is its first line, and the first one that names all used columns; only the part of a
+    file that holds its beginning is looked at.
     """
     names = [F.col("value").contains(name) for name in layout.used]
     found = (spark.read.text(paths).select("value", "_metadata.file_path", "_metadata.file_block_start")

@@ -2,8 +2,8 @@
 
 Trips, rejected rows and outcome counts of a feed are tables with the partition levels ``layout`` (the feed)
 and ``delivery``. Loading a feed replaces all it had in a table, and loading one of its deliveries replaces
-that delivery, whatever months its rows fall in. A feed is loaded either whole or by deliveries. Other writers
-refuse an existing path unless the caller asks to overwrite it.
+that delivery, whatever months its rows fall in. A feed is loaded either whole or by deliveries. Other
+writers refuse an existing path unless the caller asks to overwrite it.
 """
 
 from __future__ import annotations
@@ -96,10 +96,12 @@ def write_trips_text(trips: DataFrame, path: str, mode: str = "errorifexists") -
 
 
 def parse_trip_lines(lines: DataFrame, service: str | None = None) -> DataFrame:
-    """Legacy trip lines (``value``) with their fields in the trips shape; ``borough`` is NULL where a line is no trip.
+    """Legacy trip lines (``value``) with their fields in the trips shape; ``borough`` is NULL where a line is
+    no trip.
 
-    A trip has exactly three fields: a real date, a real time of day and one of the five boroughs. White space
-    around them is ignored. ``service`` names the service of all lines; else they have a column of that name.
+    A trip has exactly three fields: a real date, a real time of day and one of the five boroughs. White
+    space around them is ignored. ``service`` names the service of all lines; else they have a column of
+    that name.
     """
     parts = F.transform(F.split("value", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     ts = parse_timestamp(F.concat_ws(" ", F.get(parts, F.lit(0)), F.get(parts, F.lit(1))))
@@ -107,7 +109,8 @@ def parse_trip_lines(lines: DataFrame, service: str | None = None) -> DataFrame:
     read = lines.select("value", (F.lit(service) if service else F.col("service")).cast("string").alias("service"),
                         F.when(valid, ts).alias("pickup_ts"), F.get(parts, F.lit(2)).alias("_place"))
     return read.select("value", "service", "pickup_ts", F.to_date("pickup_ts").alias("pickup_date"),
-                       time_text("pickup_ts").alias("pickup_time"), F.when(F.col("pickup_ts").isNotNull(), F.col("_place")).alias("borough"))
+                       time_text("pickup_ts").alias("pickup_time"),
+                       F.when(F.col("pickup_ts").isNotNull(), F.col("_place")).alias("borough"))
 
 
 def legacy_trips(lines: DataFrame, service: str | None = None) -> DataFrame:
@@ -121,7 +124,9 @@ def rejected_trip_lines(lines: DataFrame, service: str | None = None) -> DataFra
 
 
 def read_trips_text(spark: SparkSession, path: str, service: str | None = None) -> DataFrame:
-    """Legacy trip files in the trips shape. ``service`` names the service of files outside ``service=...`` folders."""
+    """Legacy trip files in the trips shape. ``service`` names the service of files outside ``service=...``
+    folders.
+    """
     return legacy_trips(spark.read.text(path), service)
 
 

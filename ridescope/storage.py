@@ -1,8 +1,8 @@
 """Intermediate tables and folders in the session's shared checkpoint folder.
 
-Spark reads the folder's name from ``spark.checkpoint.dir``; on a cluster it must be one
-that every executor can reach. Everything made here belongs to this process and is
-deleted when the process ends, or earlier through ``release``.
+Spark reads the folder's name from ``spark.checkpoint.dir``; on a cluster it must be one that every executor
+can reach. Everything made here belongs to this process and is deleted when the process ends, or earlier
+through ``release``.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ _made: dict[str, SparkSession] = {}
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data.
 
-    A local session without the setting gets a temporary folder. A cluster has no folder
-    that would be safe to assume, so there the setting is required.
+    A local session without the setting gets a temporary folder. A cluster has no folder that would be safe
+    to assume, so there the setting is required.
     """
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
@@ -43,9 +43,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame, name: str, partition_by=(), path: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    This computes the plan once and cuts its lineage: after the loss of an executor, later
-    jobs read the table again instead of repeating the work behind it. ``path`` may be a folder from
-    ``new_folder``, for a caller that wants to release the table early.
+    This computes the plan once and cuts its lineage: after the loss of an executor, later jobs read the
+    table again instead of repeating the work behind it. ``path`` may be a folder from ``new_folder``, for a
+    caller that wants to release the table early.
     """
     path = path or new_folder(df.sparkSession, name)
     df.write.partitionBy(*partition_by).parquet(path)
@@ -73,7 +73,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def state_of(spark: SparkSession, path: str) -> tuple | None:
-    """Time of change, size and number of files of a table's path; it differs once the table was replaced or added to."""
+    """Time of change, size and number of files of a table's path; it differs once the table was replaced or
+    added to.
+    """
     system, folder = _located(spark, path)
     if not system.exists(folder):
         return None

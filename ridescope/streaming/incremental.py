@@ -1,15 +1,15 @@
 """Incremental cleaning and daily counts with Structured Streaming.
 
-Raw feed files are read as streams with their declared all-text schemas; places and
-zones are static lookups joined to every micro-batch. Progress lives in a checkpoint
-folder, so a stopped job resumes where it left off.
-
-* :func:`start_clean_stream` adds each micro-batch's clean trips and rejected rows to the same tables that batch
-  loads write, as a delivery of its own. A batch that is replayed after a failure replaces that delivery, so a
-  restart neither loses nor repeats rows.
-* :func:`start_daily_stream` keeps weighted rides per service and day in streaming
-  state (one row per day: it stays small however many trips stream in, and late rows
-  still land in their own day) and writes the small result as a new version after each batch.
+Raw feed files are read as streams with their declared all-text schemas; places and zones are static lookups
+joined to every micro-batch. Progress lives in a checkpoint folder, so a stopped job resumes where it left
+off.
+
+* :func:`start_clean_stream` adds each micro-batch's clean trips and rejected rows to the same tables that
+  batch loads write, as a delivery of its own. A batch that is replayed after a failure replaces that
+  delivery, so a restart neither loses nor repeats rows.
+* :func:`start_daily_stream` keeps weighted rides per service and day in streaming state (one row per day:
+  it stays small however many trips stream in, and late rows still land in their own day) and writes the
+  small result as a new version after each batch.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def read_feed_stream(spark: SparkSession, layout: str, path: str, fmt: str = "pa
                      max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """A raw feed as a stream of ``raw_trips`` rows; ``path`` is a folder or a glob.
 
-    CSV files must have the declared columns in their declared order; the stream fails at one whose header differs.
+    CSV files must have the declared columns in their declared order; the stream fails at one whose header
+    differs.
     """
     lay = feeds.LAYOUTS[layout]
     reader = spark.readStream.schema(feed_schema(lay.columns)).option("maxFilesPerTrigger", max_files_per_trigger)
