@@ -1,8 +1,8 @@
 """Language of a text by piece probabilities summed over all segmentations.
 
 Every language has its own probabilities for the pieces of one public vocabulary, learned from labelled
-documents. A text's score for a language is the probability of its words there, each summed over all the ways
-to cut it into pieces; see ``lattice``. The prediction is the language with the highest score.
+documents. A text's score for a language is the probability of its words there, each summed over all the
+ways to cut it into pieces; see ``lattice``. The prediction is the language with the highest score.
 """
 
 from __future__ import annotations
@@ -35,7 +35,8 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, model_file: str | None = None, max_docs: int = 20_000) -> LanguageModel:
-    """Learn a model from ``text`` and ``lang`` of about ``max_docs`` documents, chosen by a hash of their text.
+    """Learn a model from ``text`` and ``lang`` of about ``max_docs`` documents, chosen by a hash of their
+    text.
 
     Rows without a text or language are not used.
     """
@@ -54,16 +55,14 @@ def fit_languages(labelled: DataFrame, model_file: str | None = None, max_docs:
 
 def predict(model: LanguageModel, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
     """The language of each text and its probability among those of the model."""
-    texts = [text or b"" for text in texts]
-    split = [text.lower().split() for text in texts]
     found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    if not model.languages:
-        return found, scores
-    for at in range(0, len(texts), 500):
-        model.words.learn(set().union(*split[at:at + 500]))
-        for i in range(at, min(at + 500, len(texts))):
-            if any(map(str.isalpha, texts[i].decode())):
-                log = model.words.total(split[i]) + model.log_share
+    # A few texts at a time: their words take many times the room of the texts.
+    for at in range(0, len(texts) if model.languages else 0, 200):
+        split = [(text or b"").lower().split() for text in texts[at:at + 200]]
+        model.words.learn(set().union(*split))
+        for i, words in enumerate(split, at):
+            if any(map(str.isalpha, (texts[i] or b"").decode())):
+                log = model.words.total(words) + model.log_share
                 best = int(log.argmax())
                 found[i], scores[i] = model.languages[best], float(1 / np.exp(log - log[best]).sum())
     return found, scores
@@ -72,31 +71,38 @@ def predict(model: LanguageModel, texts: list[bytes | None]) -> tuple[list[str],
 def detect_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``lang_pred`` and ``score`` for every row of ``docs``; no other column is looked at.
 
-    ``score`` is the probability of the predicted language among those of the model. A text that is null or has no
-    letter gets ``und`` and 0, and so does every text if the model knows no language. Ties go to the first language by name.
+    ``score`` is the probability of the predicted language among those of the model. A text that is null or
+    has no letter gets ``und`` and 0, and so does every text if the model knows no language. Ties go to the
+    first language by name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
 
     def detect(batches):
-        for batch in batches:
-            found, scores = predict(shared.value, batch.column(1).cast(pa.binary()).to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["id", "lang_pred", "score"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                found, scores = predict(shared.value, batch.column(1).cast(pa.binary()).to_pylist())
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                                                 names=["id", "lang_pred", "score"])
 
     return (docs.select(id_col, text_col).mapInArrow(detect, f"id {id_type}, lang_pred string, score double")
             .withColumnRenamed("id", id_col))
 
 
 def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose language the model recognises with a score of at least ``least``."""
+    """The rows of ``docs``, all columns as they are, whose language the model recognises with a score of at
+    least ``least``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index(text_col)
 
     def keep(batches):
-        for batch in batches:
-            found, scores = predict(shared.value, batch.column(at).cast(pa.binary()).to_pylist())
-            yield batch.filter(pa.array([f != UNKNOWN and s >= least for f, s in zip(found, scores)], pa.bool_()))
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                found, scores = predict(shared.value, batch.column(at).cast(pa.binary()).to_pylist())
+                yield batch.filter(pa.array([f != UNKNOWN and s >= least for f, s in zip(found, scores)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

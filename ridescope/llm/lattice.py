@@ -2,8 +2,8 @@
 
 A word can be cut into the pieces of a vocabulary in many ways. Each cut is an edge path through the word's
 lattice, from its first byte to its last; a path's probability is the product of its pieces'. The forward
-recursion sums all paths in log space. Together with the backward recursion it also tells how often each piece is
-expected to occur, from which piece probabilities are learned (expectation maximisation).
+recursion sums all paths in log space. Together with the backward recursion it also tells how often each
+piece is expected to occur, from which piece probabilities are learned (expectation maximisation).
 
 Words begin with a space, which pieces at the start of a word carry too. Every single byte is a piece, so
 every word has a segmentation.
@@ -126,8 +126,9 @@ def fit_pieces(word_counts: DataFrame, lattice: Lattice, n_models: int = 1, roun
                smoothing: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
     """Learn piece probabilities from ``word_counts``: ``model`` (a number), ``word`` and ``n``.
 
-    Each round, tasks add up the expected counts of their words; what reaches the driver is one number for each
-    piece and model. Returns the natural log probabilities (pieces x models) and each model's number of pieces.
+    Each round, tasks add up the expected counts of their words; what reaches the driver is one number for
+    each piece and model. Returns the natural log probabilities (pieces x models) and each model's number of
+    pieces.
     """
     spark = word_counts.sparkSession
     shared = spark.sparkContext.broadcast(lattice)
@@ -164,7 +165,7 @@ def fit_pieces(word_counts: DataFrame, lattice: Lattice, n_models: int = 1, roun
 class WordScores:
     """Log probabilities of words under every model, each worked out once and remembered up to ``limit`` words."""
 
-    def __init__(self, lattice: Lattice, log_p: np.ndarray, limit: int = 500_000):
+    def __init__(self, lattice: Lattice, log_p: np.ndarray, limit: int = 300_000):
         self.lattice, self.log_p, self.limit = lattice, log_p, limit
         self.number: dict[bytes, int] = {}
         self.table = np.zeros((0, log_p.shape[1]))
@@ -185,13 +186,15 @@ class WordScores:
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """Occurrences ``n`` of each lower-cased ``word`` of ``text`` by ``model``, a number that each row of ``docs`` has."""
+    """Occurrences ``n`` of each lower-cased ``word`` of ``text`` by ``model``, a number that each row of
+    ``docs`` has.
+    """
     return words_seen(docs).groupBy("model", "word").agg(F.sum("n").alias("n"))
 
 
 def words_seen(docs: DataFrame, flush_at: int = 300_000) -> DataFrame:
-    """As ``count_words``, but still in parts: tasks add up what they see and pass it on whenever they hold ``flush_at``
-    words, so a frequent word makes no more than a few rows for each task.
+    """As ``count_words``, but still in parts: tasks add up what they see and pass it on whenever they hold
+    ``flush_at`` words, so a frequent word makes no more than a few rows for each task.
     """
     def count(batches):
         held: dict[int, Counter] = defaultdict(Counter)
