@@ -16,7 +16,8 @@ Documents are in ascending order of their ids over all parts. All files can be m
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,15 @@ class WordIds(dict):
         return ids
 
 
-@lru_cache(maxsize=1)
-def word_ids(tokenizer_json: str) -> WordIds:
-    """The word memory that all tasks of a worker share."""
-    return WordIds(tokenizer_json)
+@dataclass
+class SharedTokenizer:
+    """A tokenizer for all tasks of a worker, which also share its word memory as long as tasks use it."""
+
+    tokenizer_json: str
+
+    @cached_property
+    def words(self) -> WordIds:
+        return WordIds(self.tokenizer_json)
 
 
 def id_type(vocabulary_size: int) -> str:
@@ -89,13 +95,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     empty text is just the end id. Rows that share an id are written one after the other; a null id comes
     first. Other columns are ignored. An empty table gives a data set without parts.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(tokenizer_json))
+
     def write(batches):
         words = part = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             if words is None:
-                words = word_ids(tokenizer_json)
+                words = shared.value.words
                 end = np.array([end_id], dtype=words.dtype).tobytes()
                 part = TaskContext.get().partitionId()
                 tokens, offsets, ids = [NewFile(folder, f"part-{part:05d}.{kind}")
