@@ -1,14 +1,15 @@
 """Replacing personal data and secrets by surrogates of the same kind.
 
 Detected entities are e-mail addresses, telephone numbers, payment cards, IPv4 addresses, secrets after a
-word like ``password=``, and names after a title. A surrogate is drawn from a keyed hash of the entity, so
+word like ``password=``, and names after a title, wherever the same text repeats them. A surrogate is drawn from a keyed hash of the entity, so
 the same entity gets the same surrogate in every document, and without the key nobody can go back. It
 matches its entity: letters stay letters of the same script and case, digits stay digits, card numbers keep
-their check digit valid, and names keep their gender.
+their check digit valid, and names keep their gender. The gender of a given name is what its titles tell in
+the whole corpus; one that goes with titles of both, or of none, gets a name for anybody.
 
 Different entities must stay different. The surrogates of all entities in the corpus are compared: where two
 coincide, or one equals a real entity, all but one draw again. Documents are then rewritten in one pass that
-needs to be told only about the few entities that drew more than once.
+needs to be told only about the few entities that drew more than once, and given names whose gender it cannot tell.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import secrets
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.operators.broadcast import broadcast_if_small
@@ -32,6 +33,14 @@ TITLES = {"male": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "господин"]
           "female": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "госпожа"],
           "any": ["Dr", "Prof"]}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+#: Telephone numbers as written within a country: North America, Russia, those that begin with 0, and nine digits as in Spain.
+NATIONAL = (r"(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+            r"8[ -]?(?:\(\d{3,5}\) ?|\d{3}[ -])\d{1,3}[ -]\d\d[ -]?\d\d",
+            r"0[1-9](?:[ .-]?\d\d){4}",
+            r"(?=(?:[ ()/-]{0,3}\d){9})"
+            r"(?:\(0[1-9]\d{0,4}\)|0[1-9]\d{0,4})(?: ?[/-] ?| )?\d{2,4}(?:[ -]?\d{2,4}){1,3}",
+            r"[6-9]\d\d(?:[ -]\d{3}){2}(?! \d{3})|[6-9]\d\d(?:[ -]\d\d){3}")
+DATE = r"\d\d[.-]\d\d[.-](?:19|20)\d\d"
 CAPITALISED = r"[^\W\d_a-zа-яё][^\W\d_]+(?:-[^\W\d_]+)?"
 #: Kind, characters or words without which a text has none, and pattern; the group ``it`` is what gets
 #: replaced. The first match at a place wins.
@@ -41,8 +50,11 @@ PATTERNS = [
     ("phone", "+", re.compile(r"(?P<it>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3})(?!\d)")),
     ("card", "0123456789", re.compile(r"(?<![\d.])(?P<it>\d(?:[ -]?\d){12,18})(?![\d.]*\d)")),
     ("address", ".", re.compile(rf"(?<![\d.])(?P<it>{OCTET}(?:\.{OCTET}){{3}})(?!\.?\d)")),
+    ("phone", "0123456789", re.compile(rf"(?<![\w+])(?<!\d[.,/-])(?!{DATE})(?P<it>{'|'.join(NATIONAL)})(?![.,/-]?\d)")),
 ]
 NAMED = re.compile(rf"\b(?P<title>{'|'.join(GENDER)})\b\.? (?:(?P<given>{CAPITALISED}) )?(?P<family>{CAPITALISED})")
+PART = re.compile(r"[^\W\d_]+")
+WORD = re.compile(rf"{PART.pattern}(?:-{PART.pattern})*")
 #: Lower-case letters of each script that a surrogate may use, and endings of given names by gender.
 SCRIPTS = {"latin": ("bdfgklmnprstvz", "aeiou", {"male": "on", "female": "ia", "any": "el"}),
            "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"male": "ан", "female": "ия", "any": "ей"}),
@@ -55,26 +67,43 @@ def script_of(text: str) -> str:
     return "greek" if re.search("[Ͱ-Ͽ]", text) else "latin"
 
 
+def phone_number(text: str) -> str:
+    """The digits of a telephone number, with its country's where the form tells the country."""
+    digits = re.sub(r"\D", "", text)
+    if text.startswith("+") or digits.startswith("0"):
+        return digits
+    return "1" + digits if len(digits) == 10 else "7" + digits[1:] if len(digits) == 11 and digits[0] == "8" else digits
+
+
 def find_entities(text: str) -> list[tuple[int, int, str, str]]:
     """Entities of a text in order, without overlaps: start, end, kind and canonical form.
 
-    Forms that mean the same entity have one canonical form, such as a number with and without spaces.
+    Forms that mean the same entity have one canonical form, such as a number with and without spaces. Once
+    a title tells a name, the name is found throughout the text, wherever it is capitalised.
     """
     found = []
     for kind, signs, pattern in PATTERNS:
         if any(sign in text for sign in signs):
             for match in pattern.finditer(text):
                 value = match["it"]
-                same = re.sub(r"\D", "", value) if kind in ("phone", "card") else value.lower() if kind == "email" else value
+                same = (phone_number(value) if kind == "phone" else re.sub(r"\D", "", value) if kind == "card"
+                        else value.lower() if kind == "email" else value)
                 found.append((*match.span("it"), kind, same))
     if any(title in text for title in GENDER):
+        names = {}
         for match in NAMED.finditer(text):
             if match["given"]:
                 found.append((*match.span("given"), f"given-{GENDER[match['title']]}", match["given"].lower()))
+                names.setdefault(match["given"].lower(), found[-1][2])
             found.append((*match.span("family"), "family", match["family"].lower()))
-    order = {kind: i for i, (kind, _, _) in enumerate(PATTERNS)}
+            names.setdefault(match["family"].lower(), "family")
+        for match in WORD.finditer(text) if names else ():
+            # A part of a double name counts where the whole is not known.
+            for part in [match] if match[0].lower() in names else PART.finditer(text, *match.span()):
+                if part[0].lower() in names and part[0][0].isupper():
+                    found.append((*part.span(), names[part[0].lower()], part[0].lower()))
     taken, kept = [], []
-    for entity in sorted(found, key=lambda e: order.get(e[2], len(order))):
+    for entity in found:
         if all(entity[1] <= a or entity[0] >= b for a, b in taken):
             taken.append(entity[:2])
             kept.append(entity)
@@ -112,7 +141,7 @@ def surrogate(key: bytes, kind: str, same: str, attempt: int = 0) -> str:
     """The canonical surrogate of an entity. After a few attempts it may be longer, for forms with few
     alternatives.
     """
-    draw, longer = Draw(key, kind, same, attempt), attempt // 4
+    draw, longer = Draw(key, kind.partition("-")[0], same, attempt), attempt // 4
     if kind == "address":
         return ".".join(str(1 + draw.below(223) if i == 0 else draw.below(256)) for i in range(4))
     if kind == "card":
@@ -134,7 +163,9 @@ def surrogate(key: bytes, kind: str, same: str, attempt: int = 0) -> str:
 def in_form_of(original: str, kind: str, new: str) -> str:
     """A canonical surrogate in the written form of the entity it replaces."""
     if kind in ("phone", "card"):
-        digits = iter(new)
+        old = re.sub(r"\D", "", original)
+        # Without its country, a number takes the last digits; otherwise its first digit tells the form.
+        digits = iter(new[-len(old):] if len(old) < len(new) else old[0] + new[1:])
         return "".join(next(digits) if c.isdigit() else c for c in original)
     if kind == "email":
         return new.upper() if original.isupper() else new
@@ -143,6 +174,19 @@ def in_form_of(original: str, kind: str, new: str) -> str:
     return new
 
 
+def one_gender(mentions: DataFrame) -> DataFrame:
+    """The distinct entities (``kind``, ``same``) of ``mentions``, each given name with one gender only."""
+    told = F.when(F.col("kind") != "given-any", F.col("kind"))
+    return (mentions.select("kind", "same").distinct().groupBy(base_kind(F.col("kind")).alias("base"), "same")
+            .agg(F.min(told).alias("least"), F.max(told).alias("most"))
+            .select(F.when(F.col("least") == F.col("most"), F.col("least")).otherwise("given-any").alias("kind"), "same"))
+
+
+def base_kind(kind: Column) -> Column:
+    """An entity's kind without the gender."""
+    return F.substring_index(kind, "-", 1)
+
+
 def assign(entities: DataFrame, key: bytes) -> DataFrame:
     """How often each distinct entity (``kind``, ``same``) had to draw again: ``attempt`` is 0 for nearly all."""
     def draw(batches):
@@ -183,20 +227,25 @@ def replace_entities(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_c
                                               pa.array(same, pa.string())], names=["id", "kind", "same"])
 
     mentions = materialize(docs.mapInArrow(detect, f"id {id_type}, kind string, same string"), "mentions")
-    drawn = assign(mentions.select("kind", "same").distinct(), key)
+    drawn = assign(materialize(one_gender(mentions), "entities"), key)
+    # Documents know the rest: entities that drew once, and given names whose titles tell the gender they have everywhere.
+    untold = (drawn.where("attempt > 0 or kind like 'given-%'")
+              .select(base_kind(F.col("kind")).alias("base"), "same", F.col("kind").alias("kept_kind"), "attempt"))
     again = materialize(
-        mentions.join(drawn.where("attempt > 0").select("kind", "same", "attempt"), ["kind", "same"])
-        .groupBy(F.col("id").alias("again_id")).agg(F.collect_set(F.struct("kind", "same", "attempt")).alias("again")), "drawn-again")
+        mentions.withColumn("base", base_kind(F.col("kind"))).join(untold, ["base", "same"]).where("attempt > 0 or kind <> kept_kind")
+        .groupBy(F.col("id").alias("again_id"))
+        .agg(F.collect_set(F.struct("kind", "same", "kept_kind", "attempt")).alias("again")), "drawn-again")
 
     def rewrite(batches):
         for batch in batches:
             texts, replaced = [], []
             for text, again in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                attempts = {(x["kind"], x["same"]): x["attempt"] for x in again or ()}
+                known = {(x["kind"], x["same"]): (x["kept_kind"], x["attempt"]) for x in again or ()}
                 parts, at = [], 0
                 entities = find_entities(text or "")
                 for start, end, kind, same in entities:
-                    new = surrogate(key, kind, same, attempts.get((kind, same), 0))
+                    kept_kind, attempt = known.get((kind, same), (kind, 0))
+                    new = surrogate(key, kept_kind, same, attempt)
                     parts += [text[at:start], in_form_of(text[start:end], kind, new)]
                     at = end
                 texts.append("".join([*parts, text[at:]]) if entities else text)

@@ -50,5 +50,33 @@ def test_different_entities_stay_different(spark):
     assert sorted(texts) == sorted(f"mail {r.new} now" for r in drawn)
 
 
+def test_names_without_title_and_with_another(spark):
+    # Made-up people.
+    texts = ["Mr John Smith called. Smith left, John's coat and the Smith-Archive stayed; a smith came.", "Dr John Miller and JOHN",
+             "Frau Kim Lee", "Herr Kim Lee", "Prof Kim Lee", "Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_entities(docs, b"key").orderBy("doc_id").collect()]
+    john, smith = re.match(r"Mr (\w+on) (\w+) called", got[0]).groups()
+    assert got[0] == f"Mr {john} {smith} called. {smith} left, {john}'s coat and the {smith}-Archive stayed; a smith came."
+    assert re.fullmatch(rf"Dr {john} \w+ and {john.upper()}", got[1]) and "Miller" not in got[1]
+    assert len({text.split(" ", 1)[1] for text in got[2:5]}) == 1 and "Kim" not in got[2]
+    assert got[5] == "Smith"  # nothing in this text tells that it is a name
+
+
+def test_national_telephone_numbers():
+    # Made-up telephone numbers.
+    for number in ("(614) 555-8001", "614-555-8001", "614.555.8001", "1-614-555-8001", "030 1234567", "(030) 123 45 67", "0171/1234567",
+                   "01 23 45 67 89", "01.23.45.67.89", "020 7946 0958", "8 (495) 123-45-67", "912 345 678", "612 34 56 78"):
+        text = f"Call {number}, or write."
+        assert [(text[a:b], kind) for a, b, kind, _ in surrogates.find_entities(text)] == [(number, "phone")], number
+        same = surrogates.phone_number(number)
+        new = surrogates.in_form_of(number, "phone", surrogates.surrogate(b"key", "phone", same))
+        assert new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+    assert surrogates.phone_number("(614) 555-8001") == surrogates.phone_number("+1 614 555 8001")
+    assert surrogates.phone_number("8 (495) 123-45-67") == surrogates.phone_number("+7 495 123-45-67")
+    for text in ("on 2024-01-01 12:30", "01.02.2024 12:30", "01-02-2024 1230", "costs 1,234,567.89 or 612.345.678", "0.123456789", "pages 100-200", "5 000 000"):
+        assert surrogates.find_entities(text) == [], text
+
+
 def test_no_documents(no_documents):
     assert surrogates.replace_entities(no_documents, b"key").isEmpty()
