@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from math import ceil, floor
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ class Templates:
 
     def __init__(self, texts: list[tuple[str, str]], least: float):
         self.least, self.texts = least, [(name, Counter(bigrams(text))) for name, text in texts]
+        self.sizes = [sum(counts.values()) for _, counts in self.texts]
+        self.fewest = [ceil(n * least / (2 - least) - 1e-9) for n in self.sizes]
         self.holding = defaultdict(list)
         for number, (_, counts) in enumerate(self.texts):
             for pair in counts:
@@ -47,7 +50,8 @@ class Templates:
         places = defaultdict(list)
         for place, pair in shared:
             for number in holding[pair]:
-                places[number].append((place, pair))
+                if self.fewest[number] <= len(shared):
+                    places[number].append((place, pair))
         passages = [p for number, hits in places.items() for p in self.passages(number, hits)]
         # Of equally similar passages the longer one says more.
         passages.sort(key=lambda p: (-p["similarity"], p["first_word"] - p["last_word"], p["license"]))
@@ -60,25 +64,26 @@ class Templates:
     def passages(self, number: int, hits: list) -> list[dict]:
         """Passages that are similar enough to one template: the best one from each place it may begin at."""
         name, counts = self.texts[number]
-        n = sum(counts.values())
-        fewest, longest = ceil(n * self.least / (2 - self.least) - 1e-9), floor(n * (2 - self.least) / self.least + 1e-9)
-        found = []
-        for i in range(len(hits) - fewest + 1):
+        n, fewest = self.sizes[number], self.fewest[number]
+        longest = floor(n * (2 - self.least) / self.least + 1e-9)
+        starts = [i for i in range(len(hits) - fewest + 1) if hits[i + fewest - 1][0] - hits[i][0] < longest]
+        if not starts:
+            return []
+        # A bigram that the template has c times counts unless c earlier ones lie in the same passage.
+        seen, before = defaultdict(list), np.full(len(hits), -1)
+        for i, (_, pair) in enumerate(hits):
+            if len(seen[pair]) >= counts[pair]:
+                before[i] = seen[pair][-counts[pair]]
+            seen[pair].append(i)
+        places, found = np.array([place for place, _ in hits]), []
+        for i in starts:
             start = hits[i][0]
-            if hits[i + fewest - 1][0] - start >= longest:
-                continue
-            left, same, best = dict(counts), 0, None
-            for place, pair in hits[i:i + longest]:
-                size = place - start + 1
-                if size > longest:
-                    break
-                if left[pair]:
-                    left[pair] -= 1
-                    same += 1
-                    if best is None or 2 * same / (size + n) > best[0]:
-                        best = (2 * same / (size + n), place)
-            if best and best[0] >= self.least:
-                found.append({"license": name, "similarity": best[0], "first_word": start, "last_word": best[1] + 1})
+            end = np.searchsorted(places, start + longest)
+            similarity = 2 * np.cumsum(before[i:end] < i) / (places[i:end] - start + 1 + n)
+            best = int(similarity.argmax())
+            if similarity[best] >= self.least:
+                found.append({"license": name, "similarity": float(similarity[best]), "first_word": start,
+                              "last_word": int(places[i + best]) + 1})
         return found
 
 

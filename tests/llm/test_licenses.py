@@ -1,5 +1,5 @@
 from ridescope.llm import licenses
-from ridescope.llm.license_texts import FULL_TEXTS, templates
+from ridescope.llm.license_texts import FULL_TEXTS, HEADERS, NAMES, templates
 
 
 def found(text, least=0.8):
@@ -20,6 +20,15 @@ def test_notices_and_full_texts_anywhere_in_a_text():
     assert found("We have a license to drive and share alike. " * 20) == [] and found("") == []
 
 
+def test_every_licence_has_its_own_header_and_text():
+    assert FULL_TEXTS.keys() == NAMES.keys() == HEADERS.keys() | {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"}
+    for name, text in HEADERS.items():
+        assert found(f"some words before {text} and after") == [(name, 1.0)]
+    lesser = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+              "License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.")
+    assert [name for name, _ in found(lesser)] == ["LGPL-2.1"]
+
+
 def test_two_licences_in_one_text():
     text = "Released under the MIT License. " + "x y z " * 10 + "Licensed under the Apache License, Version 2.0"
     assert found(text) == [("MIT", 1.0), ("Apache-2.0", 1.0)]
