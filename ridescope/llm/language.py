@@ -35,24 +35,38 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, model_file: str | None = None, max_docs: int = 20_000) -> LanguageModel:
-    """Learn a model from ``text`` and ``lang`` of about ``max_docs`` documents, chosen by a hash of their
-    text.
+    """Learn a model from ``text`` and ``lang`` of about ``max_docs`` different texts.
 
-    Rows without a text or language are not used.
+    Languages have equal parts in them, and what a rare one leaves goes to the others. Rows without a text or
+    language are not used.
     """
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    by_language = usable.groupBy("lang").count().orderBy("lang").collect()
-    languages, docs = [r["lang"] for r in by_language], np.array([r["count"] for r in by_language], float)
+    by_language = (usable.groupBy("lang").agg(F.count("*").alias("docs"), F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+                   .orderBy("lang").collect())
+    languages, docs = [r["lang"] for r in by_language], np.array([r["docs"] for r in by_language], float)
     lattice = Lattice(vocabulary_pieces(model_file))
     if not languages:
         return LanguageModel([], lattice, np.zeros((lattice.n_pieces, 0)), docs)
-    share = min(1.0, max_docs / docs.sum())
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    numbered = sample.withColumn("model", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1)
-    log_p, _ = fit_pieces(materialize(count_words(numbered), "language-words"), lattice, len(languages))
+    numbered = usable.withColumn("model", F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1)
+    sample = materialize(sample_texts(numbered, [r["texts"] for r in by_language], max_docs), "language-texts")
+    log_p, _ = fit_pieces(materialize(count_words(sample), "language-words"), lattice, len(languages))
     return LanguageModel(languages, lattice, log_p, np.log(docs / docs.sum()))
 
 
+def sample_texts(numbered: DataFrame, texts: list[int], max_docs: int) -> DataFrame:
+    """About ``max_docs`` different texts, chosen by a hash, from as many languages as evenly as they allow.
+
+    ``model`` is the number of a row's language and ``texts`` the number of different texts in each.
+    """
+    shares, left = [1.0] * len(texts), float(max_docs)
+    for done, number in enumerate(sorted(range(len(texts)), key=texts.__getitem__)):
+        part = left / (len(texts) - done)
+        shares[number] = min(1.0, part / texts[number])
+        left -= min(part, texts[number])
+    share = F.get(F.array(*map(F.lit, shares)), F.col("model"))
+    return numbered.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000_000)) < share * 1_000_000_000).select("model", "text").distinct()
+
+
 def predict(model: LanguageModel, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
     """The language of each text and its probability among those of the model."""
     found, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)

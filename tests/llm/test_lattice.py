@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ridescope.llm import lattice, scoring
-from ridescope.llm.language import UNKNOWN, detect_languages, fit_languages, keep_recognised, held_out
+from ridescope.llm.language import UNKNOWN, detect_languages, fit_languages, held_out, keep_recognised, predict, sample_texts
 from pyspark.sql import functions as F
 
 PIECES = [b" a", b"ab", b" ab", b"b", b"a", b" ", b"abb"]
@@ -59,6 +59,21 @@ def test_languages_of_unseen_documents(odd_documents, no_documents):
     assert detect_languages(no_documents, model).isEmpty()
 
 
+def test_rare_languages_are_learned_and_copies_count_once(spark):
+    # Made-up texts: two rare languages beside a frequent one, of which a third of all rows are one text.
+    rare = {"de": "der hund und die katze schlafen", "fr": "le chien et le chat dorment"}
+    rows = [(f"the dog and cat sleep {i}", "en") for i in range(2000)] + [("the same words again", "en")] * 1000
+    rows += [(f"{text} {i}", lang) for lang, text in rare.items() for i in range(3 if lang == "de" else 2)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = fit_languages(docs, max_docs=60)
+    assert predict(model, [text.encode() for text in rare.values()])[0] == list(rare)
+    numbered = docs.withColumn("model", F.when(F.col("lang") == "en", 0).when(F.col("lang") == "de", 1).otherwise(2))
+    sampled = [r.model for r in sample_texts(numbered, [2001, 3, 2], 60).collect()]
+    assert 25 < sampled.count(0) < 85 and sampled.count(1) == 3 and sampled.count(2) == 2
+    everything = sample_texts(numbered, [2001, 3, 2], 10_000)
+    assert everything.count() == 2006
+
+
 @pytest.mark.parametrize("head_words", [300_000, 20])
 def test_scores_and_base_scores(odd_documents, head_words):
     back = held_out(F.col("doc_id"), folds=7)
