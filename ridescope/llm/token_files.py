@@ -26,61 +26,40 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridescope.llm.files import NewFile, locate
+from ridescope.llm.word_ids import WordIds, slices
 from ridescope.storage import new_folder
 
 NO_ID = np.iinfo(np.int64).min
-PUNCTUATION = b".,;:!?*$%&#|\"')]}"
 
 
-class WordIds(dict):
-    """Token ids of words, each encoded once by the tokenizers library and then remembered.
+@dataclass
+class SharedTokenizer:
+    """A tokenizer for all tasks of a worker, which also share its table of words."""
 
-    The tokenizers this serves drop white space and never look past it, so the ids of a text are those of
-    its words in turn. Trailing punctuation is a token of its own after a letter or digit, which lets
-    ``word,`` share the entry of ``word``. Above ``limit`` words, or thrice as many without punctuation, the
-    memory starts anew.
-    """
+    tokenizer_json: str
 
-    def __init__(self, tokenizer_json: str, limit: int = 300_000):
+    @cached_property
+    def tokenizer(self):
+        # Every core has a task of its own already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer, self.limit, self.stems = Tokenizer.from_str(tokenizer_json), limit, {}
-        self.dtype = id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
-
-    def encode(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        return np.array(ids, dtype=self.dtype).tobytes()
-
-    def stem(self, word: bytes) -> bytes:
-        found = self.stems.get(word)
-        if found is None:
-            if len(self.stems) >= 3 * self.limit:
-                self.stems.clear()
-            found = self.stems[word] = self.encode(word)
-        return found
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        stem = word.rstrip(PUNCTUATION)
-        if b"<" in word or not stem or not stem.decode()[-1].isalnum():
-            ids = self.encode(word)  # it may hold a special token, or symbols that belong together
-        else:
-            ids = self.stem(stem.lower()) + (self.stem(word[len(stem):]) if len(stem) < len(word) else b"")
-        self[word] = ids
-        return ids
-
+        return Tokenizer.from_str(self.tokenizer_json)
 
-@dataclass
-class SharedTokenizer:
-    """A tokenizer for all tasks of a worker, which also share its word memory as long as tasks use it."""
-
-    tokenizer_json: str
+    @cached_property
+    def dtype(self) -> str:
+        return id_type(self.tokenizer.get_vocab_size(with_added_tokens=True))
 
     @cached_property
     def words(self) -> WordIds:
-        return WordIds(self.tokenizer_json)
+        return WordIds(self.encode)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words``, encoded together, and how many of them each word has."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        word = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
+        return np.array(found.ids, np.int32), np.bincount(word, minlength=len(words))
 
 
 def id_type(vocabulary_size: int) -> str:
@@ -98,30 +77,28 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     shared = docs.sparkSession.sparkContext.broadcast(SharedTokenizer(tokenizer_json))
 
     def write(batches):
-        words = part = None
+        part = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if words is None:
-                words = shared.value.words
-                end = np.array([end_id], dtype=words.dtype).tobytes()
-                part = TaskContext.get().partitionId()
+            if part is None:
+                part, dtype = TaskContext.get().partitionId(), shared.value.dtype
                 tokens, offsets, ids = [NewFile(folder, f"part-{part:05d}.{kind}")
                                         for kind in ("tokens", "offsets", "documents")]
                 offsets.write(np.zeros(1, "<i8").tobytes())
-            starts = []
-            for text in batch.column(1).cast(pa.binary()):
-                tokens.write(b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end)
-                starts.append(tokens.size // len(end))
-            offsets.write(np.array(starts, "<i8").tobytes())
+            for texts in slices(batch.column(1)):
+                found, ends = shared.value.words.encode_texts(texts)
+                written = tokens.size // np.dtype(dtype).itemsize
+                tokens.write(np.insert(found, ends, end_id).astype(dtype).tobytes())
+                offsets.write((written + ends + np.arange(1, len(ends) + 1)).astype("<i8").tobytes())
             ids.write(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-        if words is not None:
+        if part is not None:
             for file in (tokens, offsets, ids):
                 file.close()
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part], pa.int32()), "dtype": [words.dtype],
+                "part": pa.array([part], pa.int32()), "dtype": [dtype],
                 "documents": pa.array([ids.size // 8], pa.int64()),
-                "tokens": pa.array([tokens.size // len(end)], pa.int64())})
+                "tokens": pa.array([tokens.size // np.dtype(dtype).itemsize], pa.int64())})
 
     in_order = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                 .repartitionByRange("id").sortWithinPartitions("id"))

@@ -1,7 +1,9 @@
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,12 +26,23 @@ def test_files_hold_the_ids_of_every_text(odd_documents, tokenizer):
 
 
 def test_words_in_turn_equal_whole_texts(tokenizer):
-    words = token_files.WordIds(tokenizer.to_str(), limit=3)
+    shared = token_files.SharedTokenizer(tokenizer.to_str())
     # Made-up texts with contractions, special tokens, combining marks and other scripts.
-    for text in ("don't 's can't' (x)'s it's. we're\" ok'!'s", "a<|endoftext|>b. A<|ENDOFTEXT|> <|endoftext|>", "é. x…. ».",
-                 "İstanbul. ΣΣ. 你好. क्ष. Ⅷ. ½! a b", "12.5% of 7,000 words ..."):
-        ids = np.frombuffer(b"".join(words[w] if w in words else words.__missing__(w) for w in text.encode().split()), words.dtype)
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    texts = ["don't 's can't' (x)'s it's. we're\" ok'!'s", "a<|endoftext|>b. A<|ENDOFTEXT|> <|endoftext|>", "é. x…. ».", "", None, "EVLERİ. evleri\u0307. E\u0301.",
+             "İstanbul. ΣΣ. 你好. क्ष. Ⅷ. ½! a\x85b\u3000c\x1fd", "12.5% of 7,000 words ...", " \n "]
+    rng = random.Random(2)
+    symbols = "abcXYZİıßΣσςéŽ\u0301\u0307\u0323가각あア中ๅ🙂½²Ⅷ٣'.,;!?<|>- \n\t\xa0\u2028'sdmt"
+    texts += ["".join(rng.choices(symbols, k=rng.randint(0, 25))) for _ in range(30_000)]
+    want = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    for limit in (80_000_000, 1000):
+        shared.words.limit = limit
+        ids, ends = shared.words.encode_texts(pa.array(texts).slice(0), block=997)
+        assert [part.tolist() for part in np.split(ids, ends)[:-1]] == want
+
+
+def test_slices_hold_all_texts():
+    texts = pa.array(["x" * n if n else None for n in (0, 3, 50, 1, 1, 0, 9, 0)] * 3).slice(1, 20)
+    assert pa.concat_arrays(token_files.slices(texts, 10)) == texts and max(map(len, token_files.slices(texts, 10))) > 1
 
 
 def test_repeated_and_missing_ids_keep_their_rows(spark, tokenizer):
