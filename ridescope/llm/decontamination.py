@@ -3,7 +3,7 @@
 The index stores where each word occurs: one posting for each document and position. A phrase is looked up
 from its rarest words: their posting lists, each moved back by the word's offset in the phrase, are
 intersected, and only documents in which they meet are compared with the phrase word by word. With ``slop``,
-words may lie that far from their place.
+words may lie in any order in a stretch that reaches that far beyond the phrase.
 
 All steps are DataFrame operations. The index is used for one set of test items here, so it keeps the
 postings of their words only; ``post_words`` without ``terms`` keeps all, for a stored index. It is written
@@ -90,19 +90,19 @@ def meeting_places(items: DataFrame, windows: DataFrame, postings: DataFrame, sl
 
     ``shift`` is the distance from a word's offset in the item to its position in the document.
     """
-    words = items.select("item", F.posexplode("words").alias("offset", "word"))
+    words = items.select("item", "size", F.posexplode("words").alias("offset", "word"))
     rare = (windows.select("item", F.explode(F.array("first", "second")).alias("offset")).distinct()
             .join(words, ["item", "offset"]))
     lists = postings.where("word <> ''").join(broadcast_if_small(materialize(rare, "looked-up")), "word").select(
-        "id", "item", "offset", (F.col("position") - F.col("offset")).alias("shift"))
+        "id", "item", "size", "offset", (F.col("position") - F.col("offset")).alias("shift"))
     if slop:
-        lists = lists.select("id", "item", "offset", F.col("shift").alias("at"), F.explode(F.sequence(
-            F.col("shift") - slop, F.col("shift") + slop)).alias("shift"))
-    in_place = F.when(F.col("at") == F.col("shift"), F.col("offset")) if slop else F.col("offset")
-    met = lists.groupBy("id", "item", "shift").agg(
-        F.collect_set("offset").alias("offsets"), F.collect_set(in_place).alias("exact"))
+        # A word may lie anywhere in the stretch, so it can meet the others at every shift that covers it.
+        reach = F.col("size") - 1 + slop
+        lists = lists.select("id", "item", "offset", F.explode(F.sequence(
+            F.col("shift") - reach, F.col("shift") + reach)).alias("shift"))
+    met = lists.groupBy("id", "item", "shift").agg(F.collect_set("offset").alias("offsets"))
     by_item = windows.groupBy("item").agg(F.collect_list(F.struct("start", "first", "second")).alias("windows"))
-    starts = F.transform(F.filter("windows", lambda w: F.array_contains("exact", w["first"])
+    starts = F.transform(F.filter("windows", lambda w: F.array_contains("offsets", w["first"])
                                   & F.array_contains("offsets", w["second"])), lambda w: w["start"])
     return (met.join(broadcast_if_small(materialize(by_item, "windows")), "item")
             .select("id", "item", "shift", starts.alias("starts")).where("size(starts) > 0"))
@@ -115,8 +115,8 @@ def occurring_spans(read: DataFrame, slop: int) -> DataFrame:
     its first word up to the word after its last.
     """
     if slop:
-        occurs = f"""size(array_except(slice(m.words, s + 1, m.size), slice(
-            text_words, greatest(m.shift + s + 1 - {slop}, 2), m.size + {2 * slop}))) = 0"""
+        first, end = f"greatest(m.shift + s + 1 - {slop}, 2)", f"m.shift + s + 1 + m.size + {slop}"
+        occurs = f"size(array_except(slice(m.words, s + 1, m.size), slice(text_words, {first}, {end} - {first}))) = 0"
     else:
         occurs = "slice(text_words, m.shift + s + 1, m.size) = slice(m.words, s + 1, m.size)"
     found = F.expr(f"""
@@ -174,8 +174,8 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the sorted item ids) and
     ``contaminated``.
     """
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumnRenamed("doc_id", "id")
-    found = find_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = find_passages(docs.select(F.col("doc_id").alias("id"), "text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(names, 256).alias("items_sha256"), contaminated().alias("contaminated"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridescope.llm.lattice import Lattice, WordScores, count_words, fit_pieces, vocabulary_pieces
+from ridescope.llm.word_ids import slices
 from ridescope.storage import materialize
 
 UNKNOWN = "und"
@@ -109,16 +110,17 @@ def keep_recognised(docs: DataFrame, model: LanguageModel, least: float = 0.5, t
     least ``least``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    at = docs.columns.index(text_col)
 
-    def keep(batches):
-        for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                found, scores = predict(shared.value, batch.column(at).cast(pa.binary()).to_pylist())
-                yield batch.filter(pa.array([f != UNKNOWN and s >= least for f, s in zip(found, scores)], pa.bool_()))
+    # Only the text goes to Python, and only the verdict comes back.
+    @F.arrow_udf("boolean")
+    def recognised(texts: pa.Array) -> pa.Array:
+        kept = []
+        for some in slices(texts, 1_000_000):
+            found, scores = predict(shared.value, some.cast(pa.binary()).to_pylist())
+            kept += [f != UNKNOWN and s >= least for f, s in zip(found, scores)]
+        return pa.array(kept, pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(recognised(F.col(f"`{text_col}`")))
 
 
 def held_out(id_column: Column, folds: int = 4, fold: int = 2) -> Column:

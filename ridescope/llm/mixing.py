@@ -116,23 +116,24 @@ def choose_mix(sizes: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_repe
     return copy_thresholds(sizes, targets, max_repeats)
 
 
-def _with_choice(df: DataFrame, choice: DataFrame, source: Column) -> DataFrame:
-    named = choice.select(F.struct(*choice.columns).alias("_choice"))
-    return df.join(broadcast_if_small(named), source.eqNullSafe(F.col("_choice.source")))
+def _with_choice(df: DataFrame, choice: DataFrame, source: str = "source") -> DataFrame:
+    """The rows of ``df`` as the column ``row``, with what ``choose_mix`` found for their source."""
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"))
+    named = choice.select(F.struct(*choice.columns).alias("choice"))
+    return rows.join(broadcast_if_small(named), F.col(f"row.`{source}`").eqNullSafe(F.col("choice.source")))
 
 
 def mix_documents(docs: DataFrame, weights=(3, 1, 2), share: float = 1.5, max_repeats: int = 2) -> DataFrame:
     """The mixed corpus: ``docs`` with each document as often as the mix takes it.
 
-    The columns of ``docs`` are kept as they are. A document without words is taken or left by its hash like
-    any other. Rows that share an id are taken or left together, a null source is a source of its own, and
-    an empty table gives an empty mix.
+    The columns of ``docs`` are kept as they are, whatever their names. A document without words is taken or left
+    by its hash like any other. Rows that share an id are taken or left together, a null source is a source of its
+    own, and an empty table gives an empty mix.
     """
     choice = choose_mix(mix_sizes(docs), weights, share, max_repeats)
-    taken = copies(place(F.col("doc_id")), F.col("_choice.thresholds"))
-    return (_with_choice(docs, choice, F.col("source"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(0), taken)))
-            .where(F.col("_copy") > 0).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    taken = copies(place(F.col("row.doc_id")), F.col("choice.thresholds"))
+    return (_with_choice(docs, choice).select("row", F.explode(F.sequence(F.lit(0), taken)).alias("copy"))
+            .where("copy > 0").select("row.*"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +143,7 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     words that the mix takes, repeats counted.
     """
     sizes = mix_sizes(spark.read.parquet(f"{tables_dir}/documents.parquet"))
-    mixed = _with_choice(sizes, choose_mix(sizes), F.col("source"))
+    mixed = _with_choice(sizes, choose_mix(sizes))
     return mixed.select(
-        F.col("id").alias("doc_id"), "size", F.col("_choice.source_size"), F.col("_choice.target"),
-        (F.col("size") * copies(F.col("place"), F.col("_choice.thresholds"))).cast("long").alias("taken"))
+        F.col("row.id").alias("doc_id"), "row.size", "choice.source_size", "choice.target",
+        (F.col("row.size") * copies(F.col("row.place"), F.col("choice.thresholds"))).cast("long").alias("taken"))

@@ -1,3 +1,5 @@
+import hashlib
+import random
 import re
 
 from ridescope.llm import decontamination
@@ -44,11 +46,36 @@ def test_hits_equal_a_plain_search(spark, odd_documents):
         assert got == plain_hits(texts | extra, items, length)
 
 
-def test_words_near_their_place_are_found_with_slop(spark):
-    docs = spark.createDataFrame([(1, "x x alpha beta gamma x"), (2, "alpha x beta gamma"), (3, "gamma x x x x x alpha beta"), (4, "alpha beta")], "id long, text string")
-    bench = spark.createDataFrame([(1, "alpha beta gamma")], "item_id long, text string")
-    found = lambda slop: {r.id for r in decontamination.find_passages(docs, bench, slop=slop).collect() if r["items"]}
-    assert found(0) == {1} and found(1) == {1, 2}
+def test_words_in_any_order_near_their_place_are_found_with_slop(spark):
+    rng = random.Random(2)
+    # Made-up texts of few words, so that many stretches hold all words of an item.
+    texts = {1: "beta alpha gamma"} | {i: " ".join(rng.choices("abcdefgh", k=rng.randint(0, 14))) for i in range(2, 80)}
+    items = [(1, "alpha beta gamma"), (2, "a b c"), (3, "d e f g"), (4, "h")]
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for slop, length in ((1, 13), (2, 3)):
+        want = {}
+        for doc, text in texts.items():
+            words, hit, here = text.split(), set(), set()
+            for item, phrase in items:
+                phrase = phrase.split()
+                size = min(length, len(phrase))
+                for window in {tuple(phrase[i:i + size]) for i in range(len(phrase) - size + 1)}:
+                    for at in range(len(words) + size + slop):
+                        stretch = range(max(at - slop, 0), min(at + size + slop, len(words)))
+                        if set(window) <= {words[i] for i in stretch}:
+                            hit.update(stretch)
+                            here.add(item)
+            want[doc] = (len(words), len(hit), here)
+        found = decontamination.find_passages(docs, bench, length, slop).collect()
+        assert {r.id: (r.n_words, r.n_hit, set(r["items"])) for r in found} == want
+
+
+def test_documents_with_further_columns(spark, scratch_dir):
+    spark.createDataFrame([(5, "one two", "x", 3)], "doc_id long, text string, id string, n_hit int").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(10, "Two"), (9, "two")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert decontamination.document_contamination(spark, scratch_dir).first() == (
+        5, 2, 1, 2, hashlib.sha256(b"10,9").hexdigest(), True)
 
 
 def test_an_index_of_all_words_tells_every_position(spark):

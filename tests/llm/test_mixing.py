@@ -42,6 +42,12 @@ def test_mix_comes_near_every_target_and_is_repeatable(spark):
     assert sorted(mixing.mix_documents(docs.repartition(7)).collect(), key=str) == sorted(mixed.collect(), key=str)
 
 
+def test_columns_of_any_name_stay_as_they_are(odd_documents):
+    docs = odd_documents.selectExpr("*", "7 as _copy", "8 as _choice", "9 as copy", "10 as choice", "11 as row", "12 as thresholds")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns and mixed.select(docs.columns[-6:]).distinct().collect() == [(7, 8, 9, 10, 11, 12)]
+
+
 def test_odd_and_no_documents(odd_documents, no_documents):
     mixed = mixing.mix_documents(odd_documents)
     assert mixed.columns == odd_documents.columns
