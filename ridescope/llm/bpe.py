@@ -34,7 +34,11 @@ class Merges:
     def __init__(self, merges: list[tuple[int, int, int]]):
         self.ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
         self.results = [result for _, _, result in merges]
+        self._results = np.array(self.results, np.int64)
         self.lookahead = self._lookahead(merges)
+        keys = np.array([left << 32 | right for left, right, _ in merges], np.int64)
+        self._order = np.argsort(keys)
+        self._keys = keys[self._order]
 
     @staticmethod
     def _lookahead(merges: list[tuple[int, int, int]]) -> int:
@@ -77,6 +81,43 @@ class Merges:
                 heapq.heappush(open_, (new, before[at]))
         return [(at, token) for at, token in enumerate(tokens) if token >= 0]
 
+    def _rank_all(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or the number of merges where it has none."""
+        if not len(self._keys):
+            return np.zeros(len(left), np.int64)
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where(self._keys[at] == keys, self._order[at], len(self._keys))
+
+    def merge_all(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of many short words at once, and the word of each.
+
+        ``word`` numbers the words, in order, for each symbol. Each turn makes the next merge of every word.
+        """
+        done, none = [], len(self._keys)
+        place = np.arange(len(symbols))
+        rank = np.append(np.where(word[1:] == word[:-1], self._rank_all(symbols[:-1], symbols[1:]), none), none)[:len(symbols)]
+        while len(symbols):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            # Of equal ranks the first goes first.
+            first = np.minimum.reduceat(rank * len(symbols) + np.arange(len(symbols)), starts)
+            best, at = np.divmod(first, len(symbols))
+            sizes = np.diff(np.append(starts, len(symbols)))
+            ready = np.repeat(best == none, sizes)
+            done.append((place[ready], symbols[ready], word[ready]))
+            at = at[best < none]
+            symbols[at] = self._results[rank[at]]
+            ready[at + 1] = True
+            at = at - np.cumsum(ready)[at]
+            place, symbols, word, rank = (x[~ready] for x in (place, symbols, word, rank))
+            for left in (at, at[at > 0] - 1):
+                right = np.minimum(left + 1, len(symbols) - 1)
+                same = (right > left) & (word[right] == word[left])
+                rank[left] = np.where(same, self._rank_all(symbols[left], symbols[right]), none)
+        place, symbols, word = map(np.concatenate, zip(*done)) if done else (place, symbols, word)
+        order = np.argsort(place)
+        return symbols[order], word[order]
+
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
         """The tokens of one word, each as soon as it is certain."""
         symbols, window, held = iter(symbols), 4 * self.lookahead, []
@@ -155,10 +196,38 @@ class Codec:
                 if word:
                     yield from self.merges.stream(last[c] if at == len(word) else inside[c] for at, c in enumerate(word, 1))
 
+    @cached_property
+    def _symbol_table(self) -> np.ndarray:
+        """Numbers of byte symbols by character, inside words and at their ends."""
+        table = np.zeros((2, 512), np.int64)
+        for row, numbers in zip(table, self._symbols):
+            row[list(map(ord, numbers))] = list(numbers.values())
+        return table
+
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``words``, and how many each has."""
-        found = [list(self.encode(word)) for word in words]
-        return np.array([i for ids in found for i in ids], np.int32), np.array(list(map(len, found)), np.int64)
+        """All ids of ``words``, and how many each has.
+
+        Short words are normalised, split and merged together. Long ones, and any with special tokens or white
+        space, go through the stream one by one.
+        """
+        pattern, normalizer = self._special[0], self._library.normalizer
+        odd = [at for at, word in enumerate(words) if len(word) > 24 or not word or pattern.search(word) or re.search(r"\s", word)]
+        plain = np.delete(np.arange(len(words)), odd)
+        text = " ".join([words[at] for at in plain])
+        text = normalizer.normalize_str(text) if normalizer else text
+        ends = np.cumsum([len(word) + 1 for word in text.split(" ")])
+        pieces = self._library.pre_tokenizer.pre_tokenize_str(text)
+        lengths = np.array([len(piece) for piece, _ in pieces], np.int64)
+        owner = plain[np.searchsorted(ends, [start for _, (start, _) in pieces], "right")] if pieces and len(plain) else plain[:0]
+        characters = np.frombuffer("".join([piece for piece, _ in pieces]).encode("utf-32-le"), np.uint32)
+        inside, last = self._symbol_table
+        symbols, final = inside[characters], np.cumsum(lengths) - 1
+        symbols[final] = last[characters[final]]
+        ids, piece = self.merges.merge_all(symbols, np.repeat(np.arange(len(pieces)), lengths))
+        streamed = [list(self.encode(words[at])) for at in odd]
+        ids = np.concatenate([ids, *[np.array(found, np.int64) for found in streamed]])
+        word = np.concatenate([owner[piece], np.repeat(np.array(odd, np.int64), list(map(len, streamed)))])
+        return ids[np.argsort(word, kind="stable")].astype(np.int32), np.bincount(word, minlength=len(words))
 
     @cached_property
     def words(self) -> WordIds:

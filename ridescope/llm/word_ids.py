@@ -47,7 +47,7 @@ class WordIds:
                 self._forget()
                 return self._places(words)
             places[places < 0] = np.arange(len(self.words), len(self.words) + len(new))
-            ids, counts = zip(*[self.encode(new.slice(at, 500).to_pylist()) for at in range(0, len(new), 500)])
+            ids, counts = zip(*[self.encode(new.slice(at, 2000).to_pylist()) for at in range(0, len(new), 2000)])
             self.words, self.ids = pa.concat_arrays([self.words, new]), np.concatenate([self.ids, *ids], dtype=np.int32)
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
         return places

@@ -3,6 +3,7 @@ import os
 import random
 from itertools import count, islice
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -28,6 +29,21 @@ def test_random_texts_equal_the_library(pair):
         assert "".join(codec.decode(ids, block=rng.randint(1, 9))) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_words_together_equal_the_library():
+    codec = bpe.load_codec()
+    library = Tokenizer.from_str(codec.tokenizer_json)
+    rng = random.Random(9)
+    # Made-up words, some with special tokens, white space beyond ASCII, or nothing.
+    parts = ["<|endoftext|>", "EVLERİ.", "the", "ing", "aaa", "'s", *"abcXYZİıßΣσςéŽ́̇각あ中ๅ🙂½²Ⅷ'.,;!?<|>-\xa0\u2028\x1fsdmt"]
+    words = ["".join(rng.choices(parts, k=rng.choice([0, 1, 2, 3, 4, 6, 30]))) for _ in range(20_000)]
+    for size in (1, 7, 2000):
+        for at in range(0, size * 10, size):
+            some = words[at:at + size]
+            ids, counts = codec.encode_words(some)
+            want = [library.encode(word, add_special_tokens=False).ids for word in some]
+            assert ids.tolist() == [i for found in want for i in found] and counts.tolist() == list(map(len, want))
+
+
 def test_words_much_longer_than_the_window(pair):
     codec, library = pair
     rng = random.Random(6)
@@ -48,6 +64,10 @@ def test_small_merge_lists_with_short_windows():
         rules = bpe.Merges(merges)
         symbols = rng.choices(range(3), k=40 * rules.lookahead)
         assert list(rules.stream(symbols)) == [token for _, token in rules.merge(symbols)]
+        word = np.sort(rng.choices(range(30), k=len(symbols)))
+        tokens, _ = rules.merge_all(np.array(symbols, np.int64), word)
+        parts = np.split(symbols, np.flatnonzero(np.diff(word)) + 1)
+        assert tokens.tolist() == [token for part in parts for _, token in rules.merge(part.tolist())]
 
 
 def test_tokens_of_an_endless_word_appear(pair):
