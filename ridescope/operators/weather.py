@@ -7,7 +7,9 @@ before the join, so the join sees one row per service and day, not trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope import constants as C
@@ -46,13 +48,14 @@ def weather_outcomes(raw: DataFrame, city: str = C.WEATHER_CITY) -> DataFrame:
                         .otherwise(F.lit("kept"))))
 
 
-def clean_weather(raw: DataFrame, city: str = C.WEATHER_CITY) -> DataFrame:
+def clean_weather(raw: DataFrame, city: str = C.WEATHER_CITY, all_dates: bool = False) -> DataFrame:
     """One clean row per kept observation: weather_date, mean_temp and condition.
 
     Repeated rows and repeated dates stay; a row whose date cannot be read is dropped
-    (see :func:`quarantine_weather_rows`).
+    (see :func:`quarantine_weather_rows`), and so is one outside the season unless ``all_dates``.
     """
-    return (weather_outcomes(raw, city).where(F.col("outcome") == "kept")
+    kept = ("kept", "out_of_season") if all_dates else ("kept",)
+    return (weather_outcomes(raw, city).where(F.col("outcome").isin(*kept))
             .select("weather_date",
                     parse_number(F.col("mean_temp_raw")).alias("mean_temp"),
                     weather_condition(F.col("events")).alias("condition")))
@@ -168,3 +171,48 @@ def slot_weather_average(trips: DataFrame, weather: DataFrame, slot_hours: int =
     w = broadcast_if_small(weather.select("weather_date", "condition"))
     j = per.join(w, per["pickup_date"] == w["weather_date"], "inner")
     return _average(j, "service", "slot", "condition").select("service", "slot", "condition", "n_days", "avg_rides")
+
+
+def weather_as_of(daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every row of ``daily`` with the latest weather known by its date, and how many days old that is.
+
+    The rows of one date count together: snow before rain before normal, and their mean temperature. Before the
+    first observation the weather is null.
+    """
+    severity = F.when(F.col("condition") == "Snow", 2).when(F.col("condition") == "Rain", 1).otherwise(0)
+    observed = (weather.groupBy("weather_date").agg(F.max(severity).alias("severity"), F.avg("mean_temp").alias("mean_temp"))
+                .select(F.col("weather_date").alias("date"), F.struct(
+                    "weather_date", F.element_at(F.array(*map(F.lit, ("normal", "Rain", "Snow"))), F.col("severity") + 1).alias("condition"),
+                    "mean_temp").alias("seen")))
+    dates = daily.select(F.col("pickup_date").alias("date")).distinct().join(observed, "date", "full")
+    # One row for each calendar day: a few hundred a year.
+    known = dates.select("date", F.last("seen", ignorenulls=True).over(Window.orderBy("date")).alias("seen"))
+    return (daily.join(broadcast_if_small(known), F.col("pickup_date") == F.col("date"))
+            .select("service", "pickup_date", "rides", "seen.*", F.date_diff("pickup_date", "seen.weather_date").alias("days_old")))
+
+
+def weather_effect(joined: DataFrame) -> DataFrame:
+    """How much more rides a day with rain or snow has than a normal one of the same weekday and month.
+
+    Fits the logarithm of a service's daily rides by least squares on weather, weekday and month, each row of
+    ``joined`` counting once. ``effect`` is a share: 0.05 means 5% more. It is null where the days cannot tell the
+    weather's effect from the others'. ``n_days`` counts the days with that condition.
+    """
+    cells = joined.groupBy("service", "condition", F.weekday("pickup_date").alias("weekday"), F.trunc("pickup_date", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.avg(F.log("rides")).alias("log_rides"))
+
+    # Days of one kind share a row, so a service has at most 21 rows for each month.
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        conditions = [c for c in ("Rain", "Snow") if (cells["condition"] == c).any()]
+        design = np.column_stack([cells["condition"] == c for c in conditions]
+                                 + [cells[key] == value for key in ("weekday", "month") for value in cells[key].unique()]).astype(float)
+        weight = np.sqrt(cells["n"].to_numpy(float))
+        inverse = np.linalg.pinv(design * weight[:, None])
+        coefficients = inverse @ (cells["log_rides"] * weight)
+        # A coefficient is determined if no combination of the other columns can stand in for its own.
+        fixed = np.abs(np.eye(design.shape[1]) - inverse @ (design * weight[:, None])).max(axis=1) < 1e-8
+        return pd.DataFrame({"service": cells["service"].iloc[0], "condition": conditions,
+                             "n_days": [cells.loc[cells["condition"] == c, "n"].sum() for c in conditions],
+                             "effect": [np.expm1(coefficients[i]) if fixed[i] else None for i in range(len(conditions))]})
+
+    return cells.groupBy("service").applyInPandas(fit, "service string, condition string, n_days long, effect double")

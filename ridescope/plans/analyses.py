@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridescope.operators import demand, fares
+from ridescope import storage
+from ridescope.operators import demand, distinct, fares, forecast, hotspots
 from ridescope.operators import weather as wx
+from ridescope.operators.cleaning import clean_trips
 from ridescope.plans import tables
+from ridescope.sources import feeds, sinks
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,3 +227,35 @@ def borough_weekday_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slot_weather_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean weighted rides per service, four-hour slot and weather condition over joined days."""
     return wx.slot_weather_average(_trips(spark, tables_dir), tables.weather(spark, tables_dir))
+
+
+def weather_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of a service's daily rides in rain and snow with weekday and month held equal."""
+    return wx.weather_effect(_joined(spark, tables_dir))
+
+
+def weather_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weighted rides with the latest weather known by that day, from observations of all months."""
+    weather = wx.clean_weather(tables.weather_raw(spark, tables_dir), all_dates=True)
+    return wx.weather_as_of(_daily(spark, tables_dir), weather)
+
+
+# Models ------------------------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides of June 2015 by service, date, slot and borough, as forecast from the days before."""
+    return forecast.forecast_demand(_trips(spark, tables_dir), dt.date(2015, 6, 1), dt.date(2015, 6, 30))
+
+
+def pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten centres around which each service's pickups with coordinates gather."""
+    located = tables.classified(spark, tables_dir, feeds.COORDINATE_LAYOUTS).where("outcome = 'kept'")
+    return hotspots.pickup_hotspots(located.select("service", "lat", "lon"))
+
+
+def repeated_trip_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and estimated different trips of each feed and of all together, from one stored summary per feed."""
+    stored = storage.new_folder(spark, "summaries")
+    for layout in tables.FEED_TABLES:
+        sinks.write_feed_table(distinct.summarise_trips(clean_trips(tables.classified(spark, tables_dir, [layout]))), stored, layout)
+    return distinct.estimate_trips(spark.read.parquet(stored).drop("delivery").withColumnRenamed("layout", "delivery"))
