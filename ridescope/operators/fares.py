@@ -27,6 +27,13 @@ def taxi_revenue(kept: DataFrame) -> DataFrame:
                  F.sum("amount").alias("revenue"), F.avg("amount").alias("avg_paid")))
 
 
+def place_flows(kept: DataFrame, places: PlaceIndex) -> DataFrame:
+    """``from_place`` and ``to_place`` of every trip whose drop-off can be placed like a pickup."""
+    read = kept.select(F.col("place_id").alias("from_place"), parse_decimal("dropoff_lat_raw").alias("lat"),
+                       parse_decimal("dropoff_lon_raw").alias("lon")).where(coordinate_status(F.col("lat"), F.col("lon")) == "kept")
+    return assign_nearest_place(read, places).select("from_place", F.col("place_id").alias("to_place"))
+
+
 def borough_flows(kept: DataFrame, places: PlaceIndex) -> DataFrame:
     """Trips and their mean minutes per year from each pickup borough to each drop-off borough.
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridescope import storage
-from ridescope.operators import demand, distinct, fares, forecast, hotspots
+from ridescope.operators import demand, distinct, drift, fares, forecast, hotspots
 from ridescope.operators import weather as wx
 from ridescope.operators.cleaning import clean_trips
 from ridescope.plans import tables
@@ -124,14 +124,22 @@ def taxi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fares.taxi_revenue(tables.taxi_trips_with(spark, tables_dir, {"taxi_2014": amount, "taxi_2015": amount}))
 
 
+DROPOFF_SPOT = {"dropoff_lat_raw": "dropoff_latitude", "dropoff_lon_raw": "dropoff_longitude"}
+
+
 def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi trips and their mean duration between boroughs per year."""
-    spot = {"dropoff_lat_raw": "dropoff_latitude", "dropoff_lon_raw": "dropoff_longitude"}
     trips = tables.taxi_trips_with(spark, tables_dir, {
-        "taxi_2014": {"dropoff_raw": "dropoff_datetime", **spot}, "taxi_2015": {"dropoff_raw": "tpep_dropoff_datetime", **spot}})
+        "taxi_2014": {"dropoff_raw": "dropoff_datetime", **DROPOFF_SPOT}, "taxi_2015": {"dropoff_raw": "tpep_dropoff_datetime", **DROPOFF_SPOT}})
     return fares.borough_flows(trips, tables.place_index(spark, tables_dir))
 
 
+def vehicle_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where taxis gather in the long run if each next ride starts where the last one ended."""
+    trips = tables.taxi_trips_with(spark, tables_dir, {"taxi_2014": DROPOFF_SPOT, "taxi_2015": DROPOFF_SPOT})
+    return drift.vehicle_drift(fares.place_flows(trips, tables.place_index(spark, tables_dir)))
+
+
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten days with the most weighted rides per service."""
     return demand.busiest_days(_daily(spark, tables_dir))

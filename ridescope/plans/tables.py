@@ -147,7 +147,7 @@ def taxi_trips_with(spark: SparkSession, tables_dir: str, more: dict[str, dict[s
         files = spark.read.parquet(table_path(tables_dir, FEED_TABLES[layout]))
         raw = spread(feeds.to_raw_trips(files, feeds.LAYOUTS[layout], more[layout]), spark.conf.get(FEED_PARTITIONS, None))
         rows = classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more[layout]))
-        return rows.where("outcome = 'kept'").select("pickup_ts", "borough", *more[layout])
+        return rows.where("outcome = 'kept'").select("pickup_ts", "borough", "place_id", *more[layout])
 
     return reduce(DataFrame.unionByName, map(one, more))
 

@@ -8,12 +8,14 @@ writers refuse an existing path unless the caller asks to overwrite it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridescope import constants as C
-from ridescope import schemas
+from ridescope import schemas, storage
 from ridescope.functions.calendar import time_text
 from ridescope.functions.parsing import parse_timestamp
 
@@ -22,14 +24,21 @@ TRIP_LEVELS = ("service", "year", "month")
 
 
 def write_feed_table(df: DataFrame, path: str, layout: str, delivery: str | None = None, partition_by=()) -> None:
-    """Replace what the table at ``path`` has of a feed or, with a name, of one of its deliveries."""
-    folder = f"{path}/layout={layout}"
+    """Replace what the table at ``path`` has of a feed or, with a name, of one of its deliveries.
+
+    The new rows are complete before they take the place of the old ones, so a load that fails changes nothing.
+    Old versions are kept in the table's folder ``_replaced``, which readers skip, until its owner deletes them.
+    A delivery of a feed that was loaded whole is refused: its trips would count twice.
+    """
+    spark, folder, load = df.sparkSession, f"{path}/layout={layout}", uuid.uuid4().hex
     if delivery is None:
         df, partition_by = df.withColumn("delivery", F.lit(WHOLE_FEED)), ("delivery", *partition_by)
+    elif storage.exists(spark, f"{folder}/delivery={WHOLE_FEED}"):
+        raise ValueError(f"{path} holds the whole feed {layout}: load it whole again, or into another table.")
     else:
         folder = f"{folder}/delivery={delivery}"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(folder))
+    df.write.partitionBy(*partition_by).parquet(f"{path}/_incoming/{load}")
+    storage.put_in_place(spark, f"{path}/_incoming/{load}", folder, f"{path}/_replaced/{load}")
 
 
 def read_feed_table(spark: SparkSession, path: str, columns: T.StructType, levels=()) -> DataFrame:
@@ -99,11 +108,11 @@ def parse_trip_lines(lines: DataFrame, service: str | None = None) -> DataFrame:
     """Legacy trip lines (``value``) with their fields in the trips shape; ``borough`` is NULL where a line is
     no trip.
 
-    A trip has exactly three fields: a real date, a real time of day and one of the five boroughs. White
-    space around them is ignored. ``service`` names the service of all lines; else they have a column of
+    A trip has exactly three fields: a real date, a real time of day and one of the five boroughs. Spaces and
+    carriage returns around them are ignored. ``service`` names the service of all lines; else they have a column of
     that name.
     """
-    parts = F.transform(F.split("value", ","), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    parts = F.transform(F.split("value", ","), lambda x: F.regexp_replace(x, r"\A[ \r]+|[ \r]+\z", ""))
     ts = parse_timestamp(F.concat_ws(" ", F.get(parts, F.lit(0)), F.get(parts, F.lit(1))))
     valid = (F.size(parts) == 3) & F.get(parts, F.lit(2)).isin(*C.BOROUGHS)
     read = lines.select("value", (F.lit(service) if service else F.col("service")).cast("string").alias("service"),

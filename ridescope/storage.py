@@ -67,6 +67,24 @@ def _located(spark: SparkSession, path: str):
     return folder.getFileSystem(sc._jsc.hadoopConfiguration()), folder
 
 
+def put_in_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Give the folder ``new`` the name ``path``; what has that name is kept as ``aside``.
+
+    If this fails halfway, the old folder gets its name back.
+    """
+    system, target = _located(spark, path)
+    ready, old = _located(spark, new)[1], _located(spark, aside)[1]
+    system.mkdirs(target.getParent())
+    system.mkdirs(old.getParent())
+    replaced = system.exists(target)
+    if replaced and not system.rename(target, old):
+        raise OSError(f"{path} cannot be replaced.")
+    if not system.rename(ready, target):
+        if replaced:
+            system.rename(old, target)
+        raise OSError(f"{new} cannot be moved to {path}.")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, folder = _located(spark, path)
     return system.exists(folder)

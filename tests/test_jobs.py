@@ -55,6 +55,25 @@ def test_a_delivery_replaces_only_itself(spark, scratch_dir):
     assert _stored(spark, out) == (trips, 0, 3)
 
 
+def test_a_load_that_fails_leaves_the_old_rows(spark, scratch_dir):
+    out = f"{scratch_dir}/failing"
+    _load(spark, out, ["5/1/2014 8:00:00", "bad"], "may")
+    before = _stored(spark, out)
+    broken = sinks.read_trips(spark, f"{out}/trips").withColumn("borough", F.raise_error(F.lit("made-up failure")).cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        sinks.write_trips(broken, f"{out}/trips", "uber_2014", "may")
+    assert _stored(spark, out) == before
+
+
+def test_a_whole_feed_takes_no_deliveries(spark, scratch_dir):
+    out = f"{scratch_dir}/mixed"
+    _load(spark, out, ["5/1/2014 8:00:00"], "may")
+    _load(spark, out, ["5/1/2014 8:00:00", "6/1/2014 8:00:00"])
+    with pytest.raises(ValueError, match="whole feed"):
+        _load(spark, out, ["5/1/2014 8:00:00"], "may")
+    assert len(_stored(spark, out)[0]) == 2
+
+
 def test_reports_run_on_stored_tables(spark, sf001, scratch_dir):
     stored = f"{scratch_dir}/stored"
     jobs.store_tables(spark, sf001, stored)
@@ -85,7 +104,7 @@ def test_changed_input_changes_the_result(spark, sf001, scratch_dir):
 def test_a_legacy_file_is_imported_with_its_service(spark, scratch_dir):
     # Made-up lines with the faults of files joined by hand.
     lines = ["2014-04-07,08:15:00,Manhattan", " 2014-4-7 , 8:15:00,Manhattan\r", "date,time,borough", "", "2014-04-31,08:15:00,Bronx",
-             "2014-04-07,24:00:00,Bronx", "2014-04-07,08:15:00,bronx", "2014-04-07,08:15:00", "2014-04-07,08:15:00,Bronx,x"]
+             "2014-04-07,24:00:00,Bronx", "2014-04-07,08:15:00,bronx", "2014-04-07,08:15:00", "2014-04-07,08:15:00,Bronx,x", "2014-04-07,08:15:00,\tBronx"]
     with open(f"{scratch_dir}/trips.txt", "w", newline="") as file:
         file.write("\n".join(lines))
     out = f"{scratch_dir}/imported"

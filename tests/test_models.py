@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridescope.operators import distinct, forecast, hotspots
+from ridescope.operators import distinct, drift, forecast, hotspots
 from ridescope.operators import weather as wx
 from ridescope.plans import analyses
 
@@ -140,3 +140,19 @@ def test_few_different_trips_of_the_feeds_are_counted_exactly(spark, sf001):
     for r in trips.groupBy("service", F.trunc("pickup_date", "month").alias("month")).agg(
             F.count("*").alias("n"), F.countDistinct("pickup_ts", "borough").alias("different")).collect():
         assert got[r.service, r.month].n_trips == r.n and got[r.service, r.month].n_distinct == pytest.approx(r.different, rel=0.001)
+
+
+# Drift -------------------------------------------------------------------------------
+
+def test_drift_solves_the_equations_of_a_small_matrix(spark):
+    rng = random.Random(4)
+    # No ride starts in place 9, and few lead away from places 7 and 8.
+    rides = [(rng.randint(1, 6), rng.choice([1, 2, 3, 4, 5, 6, 7, 9])) for _ in range(400)] + [(7, 8), (8, 7), (8, 1)] * 3
+    got = {r.place_id: r for r in drift.vehicle_drift(spark.createDataFrame(rides, "from_place long, to_place long")).collect()}
+    places = sorted(got)
+    counts = np.array([[rides.count((p, q)) for q in places] for p in places], float)
+    start = counts.sum(axis=1) / len(rides)
+    moves = np.array([row / row.sum() if row.sum() else start for row in counts])
+    want = np.linalg.solve(np.eye(len(places)) - 0.85 * moves.T, 0.15 * start)
+    assert [got[p].presence for p in places] == pytest.approx(want, abs=1e-9) and places == list(range(1, 10))
+    assert [got[p].pickups for p in places] == counts.sum(axis=1).tolist() and [got[p].dropoffs for p in places] == counts.sum(axis=0).tolist()
