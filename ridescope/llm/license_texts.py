@@ -25,6 +25,16 @@ NAMES = {
     "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
     "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
 }
+#: Other names that notices use.
+SHORT_NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License", "Apache License v2.0"),
+    "GPL-2.0": ("GNU General Public License v2", "GNU General Public License v2.0", "GNU GPL v2", "GNU GPLv2"),
+    "GPL-3.0": ("GNU General Public License v3", "GNU General Public License v3.0", "GNU GPL v3", "GNU GPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License v2.1", "GNU LGPL v2.1", "GNU LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License v3", "GNU Lesser General Public License v3.0", "GNU LGPL v3", "GNU LGPLv3"),
+    "AGPL-3.0": ("GNU Affero General Public License v3", "GNU Affero General Public License v3.0", "GNU AGPL v3", "GNU AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "MPL 2.0"),
+}
 #: Sentences that put a work under a licence.
 NOTICES = ("Licensed under the {}", "Licensed under {}", "Released under the {}", "This work is licensed under the {}")
 
@@ -207,5 +217,8 @@ FULL_TEXTS = {
 
 def templates() -> list[tuple[str, str]]:
     """All templates as (licence identifier, text)."""
-    notices = [(name, notice.format(title)) for name, title in NAMES.items() for notice in NOTICES]
-    return [*notices, *HEADERS.items(), *FULL_TEXTS.items()]
+    titles = [(name, title) for name, first in NAMES.items() for title in (first, *SHORT_NAMES.get(name, ()))]
+    notices = [(name, notice.format(title)) for name, title in titles for notice in NOTICES]
+    notices += [(name, f"Licensed under a Creative Commons {cc_title(name)} 4.0 International License") for name in NAMES if name.startswith("CC-")]
+    identifiers = [(name, f"SPDX-License-Identifier: {name}") for name in NAMES]
+    return [*notices, *identifiers, *HEADERS.items(), *FULL_TEXTS.items()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 from math import ceil, floor
 
 import numpy as np
@@ -21,14 +22,15 @@ from pyspark.sql import functions as F
 from ridescope.llm.license_texts import templates
 
 WORD = re.compile(r"[^\W_]+")
+#: Words before a notice that turn it into its opposite; "t" is what is left of "isn't".
+NEGATIONS = {"not", "never", "longer", "t"}
 MATCH_SQL = "array<struct<license:string,similarity:double,first_word:int,last_word:int>>"
 MATCH = pa.list_(pa.struct([("license", pa.string()), ("similarity", pa.float64()),
                             ("first_word", pa.int32()), ("last_word", pa.int32())]))
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:
-    words = WORD.findall(text.lower())
-    return list(zip(words, words[1:]))
+    return list(pairwise(WORD.findall(text.lower())))
 
 
 class Templates:
@@ -37,6 +39,7 @@ class Templates:
     def __init__(self, texts: list[tuple[str, str]], least: float):
         self.least, self.texts = least, [(name, Counter(bigrams(text))) for name, text in texts]
         self.sizes = [sum(counts.values()) for _, counts in self.texts]
+        self.first = [next(iter(counts), None) for _, counts in self.texts]
         self.fewest = [ceil(n * least / (2 - least) - 1e-9) for n in self.sizes]
         self.holding = defaultdict(list)
         for number, (_, counts) in enumerate(self.texts):
@@ -44,29 +47,40 @@ class Templates:
                 self.holding[pair].append(number)
 
     def find(self, text: str) -> list[dict]:
-        """The best passages for all templates, without overlaps, in order of their place."""
-        holding = self.holding
-        shared = [(place, pair) for place, pair in enumerate(bigrams(text)) if pair in holding]
+        """The best passages for all templates, without overlaps, in order of their place.
+
+        A passage after a negation, as in "not released under the MIT License", is left out.
+        """
+        holding, words = self.holding, WORD.findall(text.lower())
+        shared = [(place, pair) for place, pair in enumerate(pairwise(words)) if pair in holding]
         places = defaultdict(list)
         for place, pair in shared:
             for number in holding[pair]:
                 if self.fewest[number] <= len(shared):
                     places[number].append((place, pair))
-        passages = [p for number, hits in places.items() for p in self.passages(number, hits)]
+        # Nothing less similar can take the place of a passage that equals its template, so those come first.
+        passages, taken = [], np.zeros(len(words), bool)
+        for number, hits in places.items():
+            first = [i for i, (_, pair) in enumerate(hits) if pair == self.first[number]]
+            passages += [p for p in self.passages(number, hits, first) if p["similarity"] == 1]
+        for p in passages:
+            taken[p["first_word"]:p["last_word"] + 1] = True
+        for number, hits in places.items():
+            passages += self.passages(number, hits, [i for i, (place, _) in enumerate(hits) if not taken[place]])
         # Of equally similar passages the longer one says more.
         passages.sort(key=lambda p: (-p["similarity"], p["first_word"] - p["last_word"], p["license"]))
         kept = []
         for p in passages:
             if all(p["last_word"] < k["first_word"] or p["first_word"] > k["last_word"] for k in kept):
                 kept.append(p)
-        return sorted(kept, key=lambda p: p["first_word"])
+        return [p for p in sorted(kept, key=lambda p: p["first_word"]) if not (p["first_word"] and words[p["first_word"] - 1] in NEGATIONS)]
 
-    def passages(self, number: int, hits: list) -> list[dict]:
-        """Passages that are similar enough to one template: the best one from each place it may begin at."""
+    def passages(self, number: int, hits: list, starts: list[int]) -> list[dict]:
+        """Passages that are similar enough to one template: the best one from each of ``starts``, places in ``hits``."""
         name, counts = self.texts[number]
         n, fewest = self.sizes[number], self.fewest[number]
         longest = floor(n * (2 - self.least) / self.least + 1e-9)
-        starts = [i for i in range(len(hits) - fewest + 1) if hits[i + fewest - 1][0] - hits[i][0] < longest]
+        starts = [i for i in starts if i <= len(hits) - fewest and hits[i + fewest - 1][0] - hits[i][0] < longest]
         if not starts:
             return []
         # A bigram that the template has c times counts unless c earlier ones lie in the same passage.

@@ -1,3 +1,5 @@
+import time
+
 from ridescope.llm import licenses
 from ridescope.llm.license_texts import FULL_TEXTS, HEADERS, NAMES, templates
 
@@ -29,6 +31,25 @@ def test_every_licence_has_its_own_header_and_text():
     assert [name for name, _ in found(lesser)] == ["LGPL-2.1"]
 
 
+def test_short_forms_versions_and_negations():
+    for text, names in {
+            "Licensed under the GNU General Public License v3.0": ["GPL-3.0"], "licensed under GNU GPLv2.": ["GPL-2.0"],
+            "SPDX-License-Identifier: MIT": ["MIT"], "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+            "Licensed under the Apache License 2.0": ["Apache-2.0"],
+            "This page is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+            "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["CC-BY-SA-4.0"],
+            "It is not released under the MIT License": [], "It isn't licensed under the MIT License": [],
+            "no longer licensed under the ISC License, but released under the MIT License": ["MIT"]}.items():
+        assert [name for name, _ in found(text)] == names, text
+
+
+def test_a_licence_repeated_in_a_long_text_is_found_quickly():
+    known, text = licenses.Templates(templates(), 0.8), " and so on ".join([FULL_TEXTS["GPL-3.0"]] * 11)
+    began = time.process_time()
+    assert [m["license"] for m in known.find(text)] == ["GPL-3.0"] * 11 and len(text) > 300_000
+    assert time.process_time() - began < 2
+
+
 def test_two_licences_in_one_text():
     text = "Released under the MIT License. " + "x y z " * 10 + "Licensed under the Apache License, Version 2.0"
     assert found(text) == [("MIT", 1.0), ("Apache-2.0", 1.0)]
