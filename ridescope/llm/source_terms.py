@@ -87,10 +87,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
         F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     whole = Window.partitionBy("lang", "term")
     kept = materialize(counted.select("lang", "term", "source", "n", F.sum("n").over(whole).alias("lang_n"), F.sum("docs").over(
-        whole).alias("lang_docs"), F.row_number().over(whole.orderBy("source")).alias("place")).where(
-        F.col("lang_docs") >= min_docs), "source-terms")
+        whole).alias("lang_docs")).where(F.col("lang_docs") >= min_docs), "source-terms")
 
-    langs = kept.where("place = 1").groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
+    langs = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("own_terms"))
     names = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source")]).distinct()
     groups = (names.join(langs, "lang", "left").join(sizes, ["lang", "source"], "left")
