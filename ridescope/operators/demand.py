@@ -8,7 +8,7 @@ unweighted ones count every trip once, as the published figures did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridescope import constants as C
@@ -250,3 +250,27 @@ def zone_monthly_rides(zone_trips: DataFrame) -> DataFrame:
     """Unweighted rides per pickup zone and month; takes kept zone-based pickups."""
     return (zone_trips.groupBy("location_id", cal.month_start(F.to_date("pickup_ts")).alias("month"))
             .agg(_rides(False)))
+
+
+def unusual_demand(counts: DataFrame, weeks: int = 4, times: float = 3.0, windows=C.STUDY_WINDOWS) -> DataFrame:
+    """Slots whose rides are far from those of the same slot in the ``weeks`` weeks before, slots without rides included.
+
+    ``counts`` has rides per service, date, slot and borough. A slot is reported if it differs from the earlier
+    mean, ``usual``, by more than ``times`` the largest of their standard deviation, the root of ``usual``, and 1. Dates without a
+    full history in their study window are not judged.
+    """
+    def each(values) -> Column:
+        return F.explode(F.array(*[F.lit(v) for v in values]))
+
+    days = F.explode(F.flatten(F.array(*[F.sequence(F.lit(a.date()), F.date_sub(F.lit(b.date()), 1)) for a, b in windows])))
+    slots = (counts.sparkSession.range(1).select(each(C.SERVICES).alias("service")).select("*", each(C.BOROUGHS).alias("borough"))
+             .select("*", each(range(24 // C.SLOT_HOURS)).alias("slot")).select("*", days.alias("pickup_date")))
+    same_slot = Window.partitionBy("service", "borough", "slot", F.year("pickup_date")).orderBy("pickup_date")
+    before = [F.lag("rides", 7 * week).over(same_slot) for week in range(1, weeks + 1)]
+    judged = (slots.join(counts, ["service", "pickup_date", "slot", "borough"], "left").na.fill(0, ["rides"])
+              .withColumn("before", F.array(*before)).where(F.get("before", F.lit(weeks - 1)).isNotNull())
+              .withColumn("usual", F.aggregate("before", F.lit(0).cast("bigint"), lambda a, x: a + x) / weeks))
+    spread = F.aggregate("before", F.lit(0.0), lambda a, x: a + (x - F.col("usual")) * (x - F.col("usual"))) / weeks
+    off = F.col("rides") - F.col("usual")
+    return (judged.where(off * off > times * times * F.greatest(spread, "usual", F.lit(1.0)))
+            .select("service", "pickup_date", "slot", "borough", "rides", "usual", F.when(off > 0, "high").otherwise("low").alias("direction")))

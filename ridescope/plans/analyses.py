@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ridescope import storage
-from ridescope.operators import demand, distinct, drift, fares, forecast, hotspots
+from ridescope.operators import demand, distinct, drift, fares, forecast, hotspots, sharing, vehicles
 from ridescope.operators import weather as wx
 from ridescope.operators.cleaning import clean_trips
 from ridescope.plans import tables
@@ -120,24 +120,38 @@ def service_borough_month_share(spark: SparkSession, tables_dir: str) -> DataFra
 
 def taxi_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What taxi riders paid per month and pickup borough."""
-    amount = {"amount_raw": "total_amount"}
-    return fares.taxi_revenue(tables.taxi_trips_with(spark, tables_dir, {"taxi_2014": amount, "taxi_2015": amount}))
-
-
-DROPOFF_SPOT = {"dropoff_lat_raw": "dropoff_latitude", "dropoff_lon_raw": "dropoff_longitude"}
+    return fares.taxi_revenue(tables.taxi_rides(spark, tables_dir))
 
 
 def borough_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi trips and their mean duration between boroughs per year."""
-    trips = tables.taxi_trips_with(spark, tables_dir, {
-        "taxi_2014": {"dropoff_raw": "dropoff_datetime", **DROPOFF_SPOT}, "taxi_2015": {"dropoff_raw": "tpep_dropoff_datetime", **DROPOFF_SPOT}})
-    return fares.borough_flows(trips, tables.place_index(spark, tables_dir))
+    return fares.borough_flows(tables.taxi_rides(spark, tables_dir), tables.place_index(spark, tables_dir))
 
 
 def vehicle_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where taxis gather in the long run if each next ride starts where the last one ended."""
-    trips = tables.taxi_trips_with(spark, tables_dir, {"taxi_2014": DROPOFF_SPOT, "taxi_2015": DROPOFF_SPOT})
-    return drift.vehicle_drift(fares.place_flows(trips, tables.place_index(spark, tables_dir)))
+    return drift.vehicle_drift(fares.place_flows(tables.taxi_rides(spark, tables_dir), tables.place_index(spark, tables_dir)))
+
+
+def shareable_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Taxi rides per day and borough that could have been shared with another one."""
+    return sharing.shareable_rides(tables.taxi_rides(spark, tables_dir))
+
+
+def journey_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the same journey costs by taxi and by app, per pair of boroughs and whole miles, in 2015."""
+    taxi = fares.with_dropoff_borough(tables.taxi_rides(spark, tables_dir, ["taxi_2015"]), tables.place_index(spark, tables_dir))
+    return fares.journey_prices(taxi, tables.app_rides(spark, tables_dir).withColumnRenamed("borough", "pickup_borough"))
+
+
+def zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where app rides lead from each pickup zone, and where their vehicles pick up next."""
+    return vehicles.zone_flows(tables.app_rides(spark, tables_dir))
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app vehicle's shifts with their length, time with riders and pay per hour."""
+    return vehicles.driver_shifts(tables.app_rides(spark, tables_dir))
 
 
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:

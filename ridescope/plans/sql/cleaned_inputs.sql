@@ -3,14 +3,17 @@
 WITH
 raw_trips AS (
     SELECT 'taxi' AS service, 'taxi_2014' AS layout, pickup_datetime AS pickup_raw,
-           pickup_latitude AS lat_raw, pickup_longitude AS lon_raw, CAST(NULL AS VARCHAR) AS location_id_raw
+           pickup_latitude AS lat_raw, pickup_longitude AS lon_raw, CAST(NULL AS VARCHAR) AS location_id_raw,
+           dropoff_latitude AS dropoff_lat_raw, dropoff_longitude AS dropoff_lon_raw, trip_distance AS distance_raw, total_amount AS amount_raw
     FROM taxi_feed_2014
     UNION ALL
-    SELECT 'taxi', 'taxi_2015', tpep_pickup_datetime, pickup_latitude, pickup_longitude, NULL FROM taxi_feed_2015
+    SELECT 'taxi', 'taxi_2015', tpep_pickup_datetime, pickup_latitude, pickup_longitude, NULL,
+           dropoff_latitude, dropoff_longitude, trip_distance, total_amount
+    FROM taxi_feed_2015
     UNION ALL
-    SELECT 'uber', 'uber_2014', Date_Time, Lat, Lon, NULL FROM uber_feed_2014
+    SELECT 'uber', 'uber_2014', Date_Time, Lat, Lon, NULL, NULL, NULL, NULL, NULL FROM uber_feed_2014
     UNION ALL
-    SELECT 'uber', 'uber_2015', Pickup_date, NULL, NULL, locationID FROM uber_feed_2015
+    SELECT 'uber', 'uber_2015', Pickup_date, NULL, NULL, locationID, NULL, NULL, NULL, NULL FROM uber_feed_2015
 ),
 numbered AS (
     SELECT row_number() OVER () AS rid, * FROM raw_trips

@@ -24,6 +24,7 @@ from ridescope.operators.cleaning import classify_feed, clean_trips, rejected_tr
 from ridescope.operators.partitioning import FEED_PARTITIONS, spread
 from ridescope.operators.places import PlaceIndex, build_place_index
 from ridescope.operators.places import lattice_answers as lattice_answers_of
+from ridescope.operators.vehicles import classify_rides
 from ridescope.operators.weather import clean_weather
 from ridescope.sources import dimensions, feeds, sinks
 
@@ -34,6 +35,12 @@ FEED_TABLES = {
     "uber_2015": "uber_feed_2015",
 }
 
+#: Further raw columns of taxi rides that are stored with their classification, by the name they get.
+_RIDE_DETAILS = {"dropoff_lat_raw": "dropoff_latitude",
+                 "dropoff_lon_raw": "dropoff_longitude", "distance_raw": "trip_distance", "amount_raw": "total_amount"}
+TAXI_DETAILS = {"taxi_2014": {**_RIDE_DETAILS, "dropoff_raw": "dropoff_datetime"},
+                "taxi_2015": {**_RIDE_DETAILS, "dropoff_raw": "tpep_dropoff_datetime"}}
+
 _memo: dict = {}
 _lock = threading.RLock()
 
@@ -60,13 +67,13 @@ def _memoized(spark: SparkSession, name: str, tables_dir: str, inputs, build, *o
         return known[2]
 
 
-def raw_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    """One raw feed of the folder in the ``raw_trips`` shape.
+def raw_feed(spark: SparkSession, tables_dir: str, layout: str, more: dict[str, str] | None = None) -> DataFrame:
+    """One raw feed of the folder in the ``raw_trips`` shape; ``more`` names further columns and their source.
 
     The session setting ``spark.ridescope.feedPartitions`` deals its rows out to that many tasks.
     """
-    raw = feeds.read_feed(spark, layout, table_path(tables_dir, FEED_TABLES[layout]))
-    return spread(raw, spark.conf.get(FEED_PARTITIONS, None))
+    files = feeds.read_feed_file(spark, feeds.LAYOUTS[layout], table_path(tables_dir, FEED_TABLES[layout]))
+    return spread(feeds.to_raw_trips(files, feeds.LAYOUTS[layout], more), spark.conf.get(FEED_PARTITIONS, None))
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,30 +115,35 @@ def lattice_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    """Every raw row of one feed with its cleaning outcome (lazy, not remembered)."""
-    raw = raw_feed(spark, tables_dir, layout)
+    """Every raw row of one feed with its cleaning outcome (lazy, not remembered); taxi rides with their details."""
+    more = TAXI_DETAILS.get(layout, {})
+    raw = raw_feed(spark, tables_dir, layout, more)
     if feeds.LAYOUTS[layout].by_coordinates:
-        return classify_feed(raw, layout, places=place_index(spark, tables_dir))
+        return classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more))
     return classify_feed(raw, layout, zones=broadcast_if_small(zones(spark, tables_dir)))
 
 
+CLASSIFIED = ("service", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2", "borough", "outcome")
+
+
+def _classified_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    lookup = "geo_places" if feeds.LAYOUTS[layout].by_coordinates else "taxi_zones"
+
+    def build(folder: str) -> DataFrame:
+        rows = classify(spark, tables_dir, layout).select(*CLASSIFIED, *TAXI_DETAILS.get(layout, {}))
+        return storage.materialize(rows, layout, ("outcome",), folder)
+
+    return _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], build)
+
+
 def classified(spark: SparkSession, tables_dir: str, layouts=tuple(FEED_TABLES)) -> DataFrame:
     """The rows of the given feeds with their outcome, each feed classified once.
 
     Only the columns later steps need are kept (times, coordinates, zone id, place and borough, outcome).
     The tables are partitioned by outcome, so trips read only kept rows.
     """
-    def one(layout: str) -> DataFrame:
-        columns = ("service", "pickup_ts", "lat", "lon", "location_id", "place_id", "dist2", "borough", "outcome")
-        lookup = "geo_places" if feeds.LAYOUTS[layout].by_coordinates else "taxi_zones"
-
-        def build(folder: str) -> DataFrame:
-            return storage.materialize(classify(spark, tables_dir, layout).select(*columns), layout, ("outcome",), folder)
-
-        table = _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], build)
-        return table.withColumn("layout", F.lit(layout))
-
-    return reduce(DataFrame.unionByName, map(one, layouts))
+    return reduce(DataFrame.unionByName, [
+        _classified_feed(spark, tables_dir, layout).select(*CLASSIFIED, F.lit(layout).alias("layout")) for layout in layouts])
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,15 +153,31 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_trips(classified(spark, tables_dir))
 
 
-def taxi_trips_with(spark: SparkSession, tables_dir: str, more: dict[str, dict[str, str]]) -> DataFrame:
-    """Kept pickups of both taxi feeds with further raw columns; ``more`` names them and their source per layout."""
-    def one(layout: str) -> DataFrame:
-        files = spark.read.parquet(table_path(tables_dir, FEED_TABLES[layout]))
-        raw = spread(feeds.to_raw_trips(files, feeds.LAYOUTS[layout], more[layout]), spark.conf.get(FEED_PARTITIONS, None))
-        rows = classify_feed(raw, layout, places=place_index(spark, tables_dir), more=tuple(more[layout]))
-        return rows.where("outcome = 'kept'").select("pickup_ts", "borough", "place_id", *more[layout])
+def taxi_rides(spark: SparkSession, tables_dir: str, layouts=tuple(TAXI_DETAILS)) -> DataFrame:
+    """Kept taxi pickups with the raw texts of their drop-off, distance and amount, from the stored classification."""
+    return reduce(DataFrame.unionByName, [
+        _classified_feed(spark, tables_dir, layout).where("outcome = 'kept'")
+        .select("pickup_ts", "lat", "lon", "borough", "place_id", *_RIDE_DETAILS, "dropoff_raw") for layout in layouts])
+
+
+def app_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """App rides of the folder whose pickup passes all checks, with vehicle, drop-off, distance and amounts."""
+    def build(folder: str) -> DataFrame:
+        files = feeds.read_feed_file(spark, feeds.APP_RIDES, table_path(tables_dir, "uber_rides_2015"))
+        return store_app_rides(files, broadcast_if_small(zones(spark, tables_dir)), folder)
+
+    return _memoized(spark, "app-rides", tables_dir, ["uber_rides_2015", "taxi_zones"], build)
 
-    return reduce(DataFrame.unionByName, map(one, more))
+
+def store_app_rides(files: DataFrame, known_zones: DataFrame, out_dir: str) -> DataFrame:
+    """Write the usable app rides to ``out_dir/rides``, and the rejected ones with raw values and reason to
+    ``out_dir/rejects``. Returns the usable ones.
+    """
+    spark = files.sparkSession
+    classify_rides(files, known_zones).write.partitionBy("outcome").parquet(f"{out_dir}/classified")
+    rows = spark.read.parquet(f"{out_dir}/classified")
+    rejected_trips(rows).write.parquet(f"{out_dir}/rejects")
+    return rows.where("outcome = 'kept'").drop("outcome")
 
 
 def rejected(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,9 @@ UBER_2015 = FeedLayout(
     columns=("Dispatching_base_num", "Pickup_date", "Affiliated_base_num", "locationID"),
 )
 
+#: App rides with their vehicle and drop-off: a delivery of its own whose pickups are checked like those of UBER_2015.
+APP_RIDES = FeedLayout("app_rides", "uber", "ymd", "pickup_datetime", location_id="pickup_zone")
+
 LAYOUTS = {f.name: f for f in (TAXI_2014, TAXI_2015, UBER_2014, UBER_2015)}
 COORDINATE_LAYOUTS = tuple(n for n, f in LAYOUTS.items() if f.by_coordinates)
 

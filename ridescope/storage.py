@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _made: dict[str, SparkSession] = {}
+_written: dict[str, list[int]] = {}
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -61,6 +62,33 @@ def release(path: str) -> None:
     system.delete(folder, True)
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the complete versions of a small table."""
+    system, folder = _located(spark, path)
+    found = system.listStatus(folder) if system.exists(folder) else []
+    names = [entry.getPath().getName() for entry in found if exists(spark, f"{entry.getPath()}/_SUCCESS")]
+    return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+
+
+def write_version(df: DataFrame, path: str, keep: int = 3) -> None:
+    """Write a small table as the latest version below ``path``; readers see the one before until it is complete.
+
+    Of the versions that this process wrote, the last ``keep`` stay.
+    """
+    spark, uses = df.sparkSession, _written.setdefault(path, [])
+    number = max(_versions(spark, path), default=-1) + 1
+    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={number}")
+    uses.append(number)
+    while len(uses) > keep:
+        system, folder = _located(spark, f"{path}/version={uses.pop(0)}")
+        system.delete(folder, True)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table of :func:`write_version`."""
+    return spark.read.parquet(f"{path}/version={max(_versions(spark, path))}")
+
+
 def _located(spark: SparkSession, path: str):
     sc = spark.sparkContext
     folder = sc._jvm.org.apache.hadoop.fs.Path(path)

@@ -10,6 +10,7 @@ off.
 * :func:`start_daily_stream` keeps weighted rides per service and day in streaming state (one row per day:
   it stays small however many trips stream in, and late rows still land in their own day) and writes the
   small result as a new version after each batch.
+* :func:`start_unusual_stream` does the same for reports of four-hour slots with far more or fewer rides than usual.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridescope import storage
+from ridescope.functions.calendar import slot
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.operators.cleaning import classify_feed, clean_trips, rejected_trips
-from ridescope.operators.demand import daily_rides
+from ridescope.operators.demand import daily_rides, unusual_demand
 from ridescope.operators.places import PlaceIndex
 from ridescope.plans import tables
 from ridescope.schemas import feed_schema
@@ -90,22 +92,38 @@ def start_clean_stream(classified: DataFrame, out_dir: str, checkpoint: str, ava
         lambda batch, batch_id: add_batch(batch, out_dir, f"{name}-{batch_id}")), checkpoint, available_now)
 
 
+def _keep_current(counts: DataFrame, path: str, checkpoint: str, available_now: bool, report=lambda counts: counts) -> StreamingQuery:
+    """Write ``report`` of all counts so far as a new version of the table at ``path`` after each batch."""
+    return _start(counts.writeStream.outputMode("complete").foreachBatch(
+        lambda batch, _: storage.write_version(report(batch), path)), checkpoint, available_now)
+
+
 def start_daily_stream(classified: DataFrame, out_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Keep weighted rides per service and day up to date; read them with :func:`read_daily_rides`."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # One row for each service and day, in a single file, which appears at once.
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/daily_rides/version={batch_id}")
-
-    counts = daily_rides(clean_trips(classified))
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
+    return _keep_current(daily_rides(clean_trips(classified)), f"{out_dir}/daily_rides", checkpoint, available_now)
 
 
 def read_daily_rides(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest version of the daily rides; earlier ones stay readable while the next is written."""
-    versions = spark.read.parquet(f"{out_dir}/daily_rides")
-    latest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == latest).select("service", "pickup_date", F.col("rides").cast("bigint"))
+    return storage.read_version(spark, f"{out_dir}/daily_rides").select("service", "pickup_date", F.col("rides").cast("bigint"))
+
+
+def start_unusual_stream(classified: DataFrame, out_dir: str, checkpoint: str,
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the reports of unusual demand up to date; read them with :func:`read_unusual_demand`.
+
+    The state is a count for each service, date, slot and borough, however many trips stream in. Late rows count
+    in their own slot: a report that no longer holds is gone from the next version, and a missing one is there.
+    """
+    trips = clean_trips(classified)
+    counts = trips.groupBy("service", "pickup_date", slot("pickup_ts").alias("slot"), "borough").agg(F.count(F.lit(1)).alias("rides"))
+    return _keep_current(counts, f"{out_dir}/unusual_demand", checkpoint, available_now, unusual_demand)
+
+
+def read_unusual_demand(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The reports that hold after the latest batch."""
+    return storage.read_version(spark, f"{out_dir}/unusual_demand")
 
 
 def folder_sources(tables_dir: str) -> dict[str, str]:
@@ -131,3 +149,10 @@ def stream_daily_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_folder(spark, "stream")
     start_daily_stream(_folder_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
     return read_daily_rides(spark, f"{run}/out")
+
+
+def unusual_demand_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch the folder's feeds as streams; return the slots whose demand was far from usual."""
+    run = storage.new_folder(spark, "stream")
+    start_unusual_stream(_folder_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint").awaitTermination()
+    return read_unusual_demand(spark, f"{run}/out")
