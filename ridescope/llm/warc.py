@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import re
+import zlib
 from datetime import datetime, timezone
 from itertools import groupby
 
@@ -139,21 +141,55 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, segment_by
     marked.mapInArrow(write, "files long").agg(F.sum("files")).collect()
 
 
+def unpacked(archive: bytes) -> tuple[bytes, bool]:
+    """An archive's bytes without compression, and whether it was sound; of a damaged one, what comes before that."""
+    if archive[:2] != b"\x1f\x8b":
+        return archive, True
+    parts = []
+    with gzip.GzipFile(fileobj=io.BytesIO(archive)) as packed:
+        try:
+            while piece := packed.read1(1 << 16):
+                parts.append(piece)
+        except (OSError, EOFError, zlib.error):
+            return b"".join(parts), False
+    return b"".join(parts), True
+
+
 def records_of(archive: bytes):
-    """Headers (names in lower case) and block of every record in an archive's bytes."""
-    if archive[:2] == b"\x1f\x8b":
-        archive = gzip.decompress(archive)
-    at = 0
+    """Headers (names in lower case), block and problem (or none) of every record in an archive's bytes.
+
+    After a damaged stretch, reading goes on with the next record that begins behind a blank line. The stretch
+    itself gives one entry, with the headers that can still be read.
+    """
+    (archive, sound), at = unpacked(archive), 0
     while at < len(archive):
-        end = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record begins at byte {at}")
+        end = archive.find(b"\r\n\r\n", at)
+        lines = archive[at:end if end >= 0 else None].decode("utf-8", "replace").split("\r\n")
         headers = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
-        start = end + 4
-        stop = start + int(headers["content-length"])
-        yield headers, archive[start:stop]
-        at = stop + 4
+        size, start = headers.get("content-length", ""), end + 4
+        if not lines[0].startswith("WARC/"):
+            problem, headers = f"no record begins at byte {at}", {}
+        elif end < 0:
+            problem = "the archive ends inside the headers"
+        elif not (size.isascii() and size.isdigit()):
+            problem = "the record does not state its length"
+        elif start + int(size) > len(archive):
+            problem = f"the record states {size} bytes, of which {len(archive) - start} are there"
+        else:
+            at = start + int(size) + 4
+            yield headers, archive[start:at - 4], None
+            continue
+        yield headers, b"", problem
+        following = archive.find(b"\r\n\r\nWARC/", at)
+        at = following + 4 if following >= 0 else len(archive)
+    if not sound:
+        yield {}, b"", "the archive's compression is damaged or cut off"
+
+
+def is_segment(headers: dict, problem: str | None) -> bool:
+    """Whether a record is a sound part of a segmented one; damaged parts are reported on their own."""
+    number, total = headers.get("warc-segment-number"), headers.get("warc-segment-total-length", "0")
+    return problem is None and number is not None and number.isdigit() and total.isdigit() and "warc-record-id" in headers
 
 
 def decoded(headers: dict, block: bytes, problem: str | None = None) -> dict:
@@ -182,7 +218,8 @@ def decoded(headers: dict, block: bytes, problem: str | None = None) -> dict:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all archives in ``folder``, segmented ones put together.
 
-    A record that is damaged keeps its row: it has no payload, and ``problem`` says why. A revisit has the
+    A record that is damaged keeps its row: it has no payload, and ``problem`` says why. A damaged archive gives
+    the records around the damage. A revisit has the
     size and digest of the payload it refers to, and no payload of its own. Each file is read whole by one
     task, and each record must fit in a task's memory.
     """
@@ -191,7 +228,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     def whole(batches):
         for batch in batches:
             for content in batch.column(0):
-                rows = [decoded(h, b) for h, b in records_of(content.as_py()) if "warc-segment-number" not in h]
+                rows = [decoded(h, b, problem) for h, b, problem in records_of(content.as_py()) if not is_segment(h, problem)]
                 yield from pa.Table.from_pylist(rows, RECORD).to_batches(1000)
 
     def segments(batches):
@@ -200,7 +237,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = [{"origin": h.get("warc-segment-origin-id") or h["warc-record-id"],
                          "number": int(h["warc-segment-number"]), "headers": h, "block": b,
                          "total_length": int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None}
-                        for h, b in records_of(content.as_py()) if "warc-segment-number" in h]
+                        for h, b, problem in records_of(content.as_py()) if is_segment(h, problem)]
                 yield from pa.Table.from_pylist(rows, SEGMENT).to_batches(1000)
 
     parts = files.mapInArrow(segments, SEGMENT_SQL).repartition("origin").sortWithinPartitions("origin", "number")
@@ -235,7 +272,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records).
     """
     folder = new_folder(spark, "archives")
-    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    # About half of usual pages are longer than one such segment.
+    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder, segment_bytes=2048)
     page = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",

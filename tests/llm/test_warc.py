@@ -39,7 +39,7 @@ def segments(payload, size=100):
     records = warc.page_records("9", "u", payload, None, "2024-01-01T00:00:00Z", size)
     return [{"origin": h.get("warc-segment-origin-id") or h["warc-record-id"], "number": int(h["warc-segment-number"]), "headers": h, "block": b,
              "total_length": int(h["warc-segment-total-length"]) if "warc-segment-total-length" in h else None}
-            for record in records for h, b in warc.records_of(record)]
+            for record in records for h, b, _ in warc.records_of(record)]
 
 
 def put_together(rows):
@@ -66,4 +66,42 @@ def test_chunked_framing():
 
 def test_compressed_archives_are_read():
     records = [warc.one_record({"WARC-Type": "response", "WARC-Record-ID": f"<urn:{i}>"}, b"x" * i) for i in range(3)]
-    assert [len(b) for _, b in warc.records_of(b"".join(map(gzip.compress, records)))] == [0, 1, 2]
+    assert [len(b) for _, b, _ in warc.records_of(b"".join(map(gzip.compress, records)))] == [0, 1, 2]
+
+
+def test_damaged_archives_give_the_records_around_the_damage():
+    first, second, third = (warc.one_record({"WARC-Type": "response", "WARC-Record-ID": f"<urn:{i}>"}, b"x" * 9) for i in range(3))
+
+    def read(archive):
+        return [(h.get("warc-record-id"), problem is None) for h, _, problem in warc.records_of(archive)]
+
+    assert read(first + second.replace(b"Content-Length", b"Length") + third) == [("<urn:0>", True), ("<urn:1>", False), ("<urn:2>", True)]
+    assert read(first + b"noise" + second + third) == [("<urn:0>", True), (None, False), ("<urn:2>", True)]
+    assert read(first + second[:-8]) == [("<urn:0>", True), ("<urn:1>", False)]
+    assert read(first + second[:20]) == [("<urn:0>", True), (None, False)]
+    packed = gzip.compress(first) + gzip.compress(second)
+    assert read(packed[:-3])[0] == ("<urn:0>", True) and read(packed[:-3])[-1] == (None, False)
+
+
+def test_a_damaged_archive_does_not_end_the_job(spark, scratch_dir):
+    sound = warc.one_record({"WARC-Type": "response", "WARC-Record-ID": "<urn:1>"}, b"HTTP/1.1 200 OK\r\n\r\nx")
+    for name, content in (("a.warc", sound + sound[:30]), ("b.warc", b""), ("c.warc", sound)):
+        with open(f"{scratch_dir}/{name}", "wb") as out:
+            out.write(content)
+    got = [(r.record_id, r.payload_bytes, r.problem is None) for r in warc.read_archives(spark, scratch_dir).collect()]
+    assert sorted(got, key=str) == [("", None, False), ("urn:1", 1, True), ("urn:1", 1, True)]
+
+
+def test_pages_of_the_test_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
+    holders = {}
+    for page in pages:
+        payload = (page.html or "").encode()
+        holders[payload] = min(holders.get(payload, page.page_id), page.page_id)
+    want = []
+    for page in pages:
+        payload = (page.html or "").encode()
+        first = holders[payload] == page.page_id
+        want.append((page.page_id, len(payload), warc.digest(payload), "response" if first else "revisit", None if first else holders[payload]))
+    assert sorted(map(str, want)) == sorted(str(tuple(r)[:5]) for r in warc.archived_pages(spark, folder).collect())
