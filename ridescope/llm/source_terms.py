@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ridescope.operators.broadcast import broadcast_if_small
 from ridescope.storage import materialize
 
-UNIT = 1_000_000_000
 LETTERS = bytes(b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
@@ -64,8 +63,12 @@ def count_terms(docs: DataFrame, held: int = 300_000) -> DataFrame:
 
 def share(n: Column, total: Column, terms: Column) -> Column:
     """Smoothed share of a term that occurs ``n`` times among ``total`` occurrences of ``terms`` different ones."""
-    parts = (n + 2).cast("decimal(19,0)") * F.lit(UNIT).cast("decimal(10,0)")
-    return F.call_function("div", parts, (total + 2 * terms).cast("decimal(19,0)")) + 1
+    # Long division, three digits at a time: whole numbers of 64 bits suffice up to 9 * 10^15 occurrences.
+    rest, whole, result = n + 2, total + 2 * terms, F.lit(1)
+    for unit in (1_000_000, 1000, 1):
+        rest = rest * 1000
+        result, rest = result + F.call_function("div", rest, whole) * unit, rest % whole
+    return result
 
 
 def discrimination(p: Column, q: Column) -> Column:
