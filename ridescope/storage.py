@@ -77,7 +77,8 @@ def write_version(df: DataFrame, path: str, keep: int = 3) -> None:
     """
     spark, uses = df.sparkSession, _written.setdefault(path, [])
     number = max(_versions(spark, path), default=-1) + 1
-    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/version={number}")
+    # One file, but not one task for all that leads to it: that would hold the memory of every partition's aggregation at once.
+    df.repartition(1).write.mode("overwrite").parquet(f"{path}/version={number}")
     uses.append(number)
     while len(uses) > keep:
         system, folder = _located(spark, f"{path}/version={uses.pop(0)}")

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ridescope import storage
@@ -111,3 +112,10 @@ def test_versions_replace_each_other_and_may_be_empty(spark, scratch_dir):
         assert storage.read_version(spark, path).count() == n
     assert [storage.exists(spark, f"{path}/version={n}") for n in range(5)] == [False] * 3 + [True] * 2
     assert storage.read_version(spark, path).where(F.col("id") > 0).count() == 0
+
+
+def test_a_version_is_one_file_computed_by_many_tasks(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    storage.write_version(spark.range(0, 8, 1, 4).select(task("id").alias("task")), f"{scratch_dir}/table")
+    written = storage.read_version(spark, f"{scratch_dir}/table")
+    assert len(written.inputFiles()) == 1 and {r.task for r in written.collect()} == {0, 1, 2, 3}
