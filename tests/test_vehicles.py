@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ridescope import storage
 from ridescope.operators.demand import unusual_demand
 from ridescope.operators.fares import journey_prices
-from ridescope.operators.sharing import shareable_rides
+from ridescope.operators.sharing import blocks_around, shareable_rides
 from ridescope.operators.vehicles import driver_shifts, zone_flows
 from ridescope.plans import tables
 
@@ -87,6 +87,12 @@ def test_shareable_rides_equal_a_comparison_of_all_pairs(spark):
     assert 0 < sum(s for _, s in want.values()) < len(rows)
 
 
+def test_a_ride_is_sent_to_few_blocks(spark):
+    rides = spark.range(2000).select((F.rand(1) * 1e6).cast("long").alias("second"), *[F.rand(i).alias(c) for i, c in enumerate(
+        ("lat", "lon", "dropoff_lat", "dropoff_lon"), 2)])
+    assert 2000 < blocks_around(rides, 600, 0.01).count() < 4 * 2000
+
+
 def test_prices_are_medians_of_readable_amounts(spark):
     kind = "pickup_borough string, dropoff_borough string, distance_raw string, amount_raw string"
     taxi = spark.createDataFrame([("Bronx", "Queens", "1.9", a) for a in ("4", "8", " 10 ", "1", "-3", "NaN", None)], kind)
