@@ -23,10 +23,10 @@ _DECIMAL = r"(?i)\A\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?|nan)\s*\z"
 _NUMBER = r"(?i)\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
-# Pickup time layouts: the whole-text pattern and the matching datetime pattern.
+# Pickup time layouts: the whole-text pattern and, where it is not year-first, how its groups make a year-first text.
 TIME_LAYOUTS = {
-    "ymd": (_YMD_HMS, "yyyy-M-d H:m:s"),
-    "mdy": (_MDY_HMS, "M/d/yyyy H:m:s"),
+    "ymd": (_YMD_HMS, None),
+    "mdy": (_MDY_HMS, "$3-$1-$2 $4:$5:$6"),
 }
 
 # Date forms of the weather file: whole-text pattern and datetime pattern.
@@ -46,14 +46,15 @@ def parse_timestamp(text: Column | str, layout: str = "ymd") -> Column:
 
     Padding is optional, seconds are whole and nothing else may be in the text. The
     result is a ``timestamp_ntz`` wall-clock time, NULL when the text is not a real time.
-    The whole-text pattern fixes the form; ``try_to_timestamp`` tells real times from
-    impossible ones (April 31, hour 24); the value itself is parsed without a time zone,
-    so a wall-clock time inside a daylight-saving gap is not shifted.
+    The whole-text pattern fixes the form; the cast tells real times from impossible ones
+    (April 31, hour 24) and knows no time zone, so a wall-clock time inside a
+    daylight-saving gap is not shifted. A cast reads a time several times faster than a
+    datetime pattern does.
     """
     text = F.col(text) if isinstance(text, str) else text
-    pattern, fmt = TIME_LAYOUTS[layout]
-    real = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
-    return F.when(_matches(text, pattern) & real, F.to_timestamp_ntz(text, F.lit(fmt)))
+    pattern, order = TIME_LAYOUTS[layout]
+    year_first = F.regexp_replace(text, pattern, order) if order else text
+    return F.when(_matches(text, pattern), year_first.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: Column | str) -> Column:
