@@ -112,8 +112,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, segment_by
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A null html is an empty
     payload. Of the pages that share a payload of at least ``min_bytes``, the one with the smallest id holds
-    it and the others refer to it. Archives take a new file above ``file_bytes``. Rows that repeat a page id
-    are written one by one; the reader returns them all. A null id is written as an empty one.
+    it and the others refer to it. Each record is compressed on its own, so a reader can start at any of them.
+    Archives take a new file above ``file_bytes``, counted before compression: that is what a task holds to read
+    one. Rows that repeat a page id are written one by one; the reader returns them all. A null id is written as
+    an empty one.
     """
     payloads = pages.select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     shared = first_pages(payloads, min_bytes)
@@ -123,16 +125,17 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, segment_by
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
-        archive, number = None, 0
+        archive, number, size = None, 0, 0
         for batch in batches:
             for row in zip(*[column.to_pylist() for column in batch.columns]):
                 for record in page_records(*row, date, segment_bytes):
                     if archive is None:
-                        archive = NewFile(folder, f"pages-{TaskContext.get().partitionId():05d}-{number:04d}.warc")
-                    archive.write(record)
-                    if archive.size >= file_bytes:
+                        archive = NewFile(folder, f"pages-{TaskContext.get().partitionId():05d}-{number:04d}.warc.gz")
+                    archive.write(gzip.compress(record, 1))
+                    size += len(record)
+                    if size >= file_bytes:
                         archive.close()
-                        archive, number = None, number + 1
+                        archive, number, size = None, number + 1, 0
         if archive is not None:
             archive.close()
             number += 1
@@ -141,11 +144,28 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, segment_by
     marked.mapInArrow(write, "files long").agg(F.sum("files")).collect()
 
 
+def sound_members(archive: bytes) -> bytes:
+    """The content of an archive's compressed members, of which there is one for each record; an error if one is damaged."""
+    parts, at = [], 0
+    while at < len(archive):
+        member = zlib.decompressobj(wbits=31)
+        while not member.eof:
+            piece = archive[at:at + 4096]
+            if not piece:
+                raise EOFError("the last member is cut off")
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+    return b"".join(parts)
+
+
 def unpacked(archive: bytes) -> tuple[bytes, bool]:
     """An archive's bytes without compression, and whether it was sound; of a damaged one, what comes before that."""
     if archive[:2] != b"\x1f\x8b":
         return archive, True
-    parts = []
+    try:
+        return sound_members(archive), True
+    except (EOFError, zlib.error):
+        parts = []
     with gzip.GzipFile(fileobj=io.BytesIO(archive)) as packed:
         try:
             while piece := packed.read1(1 << 16):

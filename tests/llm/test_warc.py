@@ -1,4 +1,5 @@
 import gzip
+import os
 
 import pytest
 
@@ -27,6 +28,15 @@ def test_archives_round_trip(spark, file_bytes):
             assert row.record_type == "revisit" and row.refers_to == f"urn:page:{first}"
 
 
+def test_archives_take_less_room_than_their_pages(spark, scratch_dir):
+    # Made-up pages, each in several segments.
+    pages = spark.range(50).selectExpr("id AS page_id", "'u' AS url", "concat(id, repeat('<p>some words</p>', 1000)) AS html")
+    warc.write_archives(pages.coalesce(1), f"{scratch_dir}/archives", segment_bytes=4000, file_bytes=200_000)
+    archives = [open(f"{scratch_dir}/archives/{name}", "rb").read() for name in os.listdir(f"{scratch_dir}/archives") if ".warc" in name]
+    assert sum(map(len, archives)) < 50 * 17_000 / 4
+    assert len(archives) >= 4 and max(len(warc.unpacked(archive)[0]) for archive in archives) < 210_000
+
+
 def test_small_payloads_are_always_responses(spark):
     pages = spark.createDataFrame([(1, "u", "x"), (2, "u", "x"), (3, "u", "long enough"), (4, "u", "long enough")], "page_id long, url string, html string")
     folder = new_folder(spark, "test-archives")
