@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridescope.llm import token_files
+from ridescope.llm.word_ids import WordIds
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +42,31 @@ def test_words_in_turn_equal_whole_texts(tokenizer):
         assert [part.tolist() for part in np.split(ids, ends)[:-1]] == want
 
 
+def test_frequent_words_stay_known():
+    learned = []
+
+    def encode(words):
+        learned.extend(words)
+        return np.array([len(word) for word in words], np.int32), np.ones(len(words), np.int64)
+
+    words = WordIds(encode, limit=5000)
+    for n in range(100):
+        ids, ends = words.encode_texts(pa.array([f"often {'x' * n}-{n} {n}-seldom", "often"]))
+        assert ids.tolist() == [5, n + 1 + len(str(n)), 7 + len(str(n)), 5] and ends.tolist() == [3, 4]
+    assert learned.count("often") == 1 and len(words.words) < 200
+
+
+def test_looking_up_words_takes_little_memory():
+    words = WordIds(lambda words: (np.zeros(2 * len(words), np.int32), np.full(len(words), 2)))
+    texts = pa.array([" ".join(["some of the words"] * 1000)] * 400)
+    tracemalloc.start()
+    ids, ends = words.encode_texts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == 2 * 1_600_000 and ends[-1] == len(ids)
+    assert peak < 8 * texts.nbytes
+
+
 def test_slices_hold_all_texts():
     texts = pa.array(["x" * n if n else None for n in (0, 3, 50, 1, 1, 0, 9, 0)] * 3).slice(1, 20)
     assert pa.concat_arrays(token_files.slices(texts, 10)) == texts and max(map(len, token_files.slices(texts, 10))) > 1
