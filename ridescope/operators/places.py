@@ -12,12 +12,17 @@ any place outside that 3 x 3 block is more than ``g`` away, so a candidate close
 the next, coarser level; the last level holds every place, so every pickup gets an
 answer. Each level is one equi-join against a small broadcast table and a short array
 scan per row: trips are never shuffled and never paired with all places.
+
+Up to ``MAX_COMPARED`` places need no grid: comparing a batch of pickups with all of them
+at once is several times faster than the joins, and gives the same places.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,9 @@ from ridescope.operators.broadcast import MAX_BROADCAST_ROWS
 # Grid levels as powers of two: cell sizes 1/32, 1/4 and 4 degrees.
 GRID_SHIFTS = (5, 2, -2)
 
+# Up to so many places, every pickup is compared with all of them.
+MAX_COMPARED = 1000
+
 # The last level has cells of 2^21 degrees: every clamped coordinate falls in cell -1 or
 # 0, so each cell's 3 x 3 block lists every place and the answer there is always exact.
 WORLD_SHIFT = -21
@@ -71,13 +79,15 @@ class PlaceIndex:
     """Grid tables of one place table, finest level first, ready for joining.
 
     ``places`` maps place_id to its borough and coordinates; it joins the answer once,
-    after the search, so the search itself only moves numbers.
+    after the search, so the search itself only moves numbers. ``points`` holds place_id,
+    lat and lon of all places in ascending order of place_id, if they are few.
     """
 
     levels: list[tuple[int, DataFrame]]
     places: DataFrame
     n_places: int
     small: bool = True
+    points: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
 
 def build_place_index(places: DataFrame, admin2_fallback: bool = True,
@@ -108,7 +118,35 @@ def build_place_index(places: DataFrame, admin2_fallback: bool = True,
     answers = boroughs.select(
         F.col("place_id").alias("_pid"), F.col("borough"),
         F.col("lat").alias("place_lat"), F.col("lon").alias("place_lon")).cache()
-    return PlaceIndex(levels, F.broadcast(answers) if small else answers, n_places, small)
+    points = None
+    if small and n_places <= MAX_COMPARED:
+        rows = boroughs.select("place_id", "lat", "lon").dropna().orderBy("place_id").collect()
+        if rows:
+            ids, lats, lons = zip(*rows)
+            points = np.array(ids, np.int64), np.array(lats, np.float64), np.array(lons, np.float64)
+    return PlaceIndex(levels, F.broadcast(answers) if small else answers, n_places, small, points)
+
+
+def _nearest_of(points: tuple[np.ndarray, np.ndarray, np.ndarray], lat: Column, lon: Column) -> Column:
+    """The place_id of the nearest of a few places; NULL without coordinates."""
+    ids, lats, lons = points
+
+    @F.arrow_udf("long")
+    def nearest(lat: pa.Array, lon: pa.Array) -> pa.Array:
+        missing = np.asarray(lat.is_null()) | np.asarray(lon.is_null())
+        y, x, found = lat.to_numpy(zero_copy_only=False), lon.to_numpy(zero_copy_only=False), np.zeros(len(lat), np.int64)
+        asked = np.flatnonzero(~missing)
+        # The distances of one step fit into a core's cache.
+        step = max(1, 50_000 // len(ids))
+        with np.errstate(all="ignore"):
+            for at in range(0, len(asked), step):
+                rows = asked[at:at + step]
+                dy, dx = y[rows, None] - lats, x[rows, None] - lons
+                # Of equal distances, argmin takes the first, which has the lowest place_id.
+                found[rows] = ids[(dy * dy + dx * dx).argmin(axis=1)]
+        return pa.array(found, mask=missing)
+
+    return nearest(lat, lon)
 
 
 def _best(cands: str, lat: Column, lon: Column) -> Column:
@@ -131,6 +169,11 @@ def assign_nearest_place(df: DataFrame, index: PlaceIndex, lat: str = "lat", lon
     if active is not None:
         need = need & F.coalesce(active, F.lit(False))
     keep = list(df.columns)
+    if index.points is not None:
+        nearest = _nearest_of(index.points, F.when(need, lat_c), F.when(need, lon_c))
+        dy, dx = lat_c - F.col("place_lat"), lon_c - F.col("place_lon")
+        return (df.select("*", nearest.alias("place_id")).join(index.places, F.col("place_id") == F.col("_pid"), "left")
+                .select(*keep, "place_id", (dy * dy + dx * dx).alias("dist2"), "borough", "place_lat", "place_lon"))
     out = df.select("*", need.alias("_need"))
     last = len(index.levels) - 1
     # Clamped coordinates have far smaller cell numbers at every level.

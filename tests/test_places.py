@@ -4,6 +4,8 @@ Places and points are made up for the test, except in the last test, which uses
 sf0.01 tables.
 """
 
+import dataclasses
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -133,3 +135,18 @@ def test_lattice_bound_holds_on_real_tables(spark, sf001):
              .select(F.max(F.sqrt("dist2") - F.sqrt("d_exact")).alias("w"), F.count(F.lit(1)).alias("n"))
              .first())
     assert worst.n > 0 and worst.w <= 0.01
+
+
+def test_few_places_are_compared_at_once_with_the_same_result(spark):
+    index = build_place_index(_places(spark)[0])
+    rng = np.random.default_rng(3)
+    # Besides points in the city and the world: equal distances, far away, not numbers, and missing coordinates.
+    points = [(40.56, -74.14), (-89.0, 179.0), (float("nan"), 1.0), (float("inf"), 1.0), (1e300, 0.0), (None, 1.0), (1.0, None), (0.0, 0.0)]
+    points += [(float(rng.uniform(40.4, 41.1)), float(rng.uniform(-74.4, -73.6))) for _ in range(3000)]
+    points += [(float(rng.uniform(-90, 90)), float(rng.uniform(-180, 180))) for _ in range(500)]
+    pickups = spark.createDataFrame(points, "lat double, lon double")
+    few = assign_nearest_place(pickups, index)
+    grid = assign_nearest_place(pickups, dataclasses.replace(index, points=None))
+    assert few.columns == grid.columns and sorted(map(str, few.collect())) == sorted(map(str, grid.collect()))
+    joins = [df._jdf.queryExecution().optimizedPlan().toString().count("Join ") for df in (few, grid)]
+    assert joins == [1, 5]
