@@ -7,7 +7,8 @@ run wrote: analyses read them where they exist, and then need no raw feed.
 
 Each raw feed is classified once within a Spark application and written to the session's shared folder, from
 the tables that this feed needs. When one of them changes, the feed is classified anew and the old copy is
-deleted.
+deleted. The texts of a taxi ride's drop-off, distance and amount are most of its bytes and few reports read
+them, so the kept rides are stored with them apart, once such a report asks.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ FEED_TABLES = {
     "uber_2015": "uber_feed_2015",
 }
 
-#: Further raw columns of taxi rides that are stored with their classification, by the name they get.
+#: Further raw columns that taxi rides are stored with, by the name they get.
 _RIDE_DETAILS = {"dropoff_lat_raw": "dropoff_latitude",
                  "dropoff_lon_raw": "dropoff_longitude", "distance_raw": "trip_distance", "amount_raw": "total_amount"}
 TAXI_DETAILS = {"taxi_2014": {**_RIDE_DETAILS, "dropoff_raw": "dropoff_datetime"},
@@ -130,7 +131,7 @@ def _classified_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataF
     lookup = "geo_places" if feeds.LAYOUTS[layout].by_coordinates else "taxi_zones"
 
     def build(folder: str) -> DataFrame:
-        rows = classify(spark, tables_dir, layout).select(*CLASSIFIED, *TAXI_DETAILS.get(layout, {}))
+        rows = classify(spark, tables_dir, layout).select(*CLASSIFIED)
         return storage.materialize(rows, layout, ("outcome",), folder)
 
     return _memoized(spark, f"classified-{layout}", tables_dir, [FEED_TABLES[layout], lookup], build)
@@ -143,7 +144,7 @@ def classified(spark: SparkSession, tables_dir: str, layouts=tuple(FEED_TABLES))
     The tables are partitioned by outcome, so trips read only kept rows.
     """
     return reduce(DataFrame.unionByName, [
-        _classified_feed(spark, tables_dir, layout).select(*CLASSIFIED, F.lit(layout).alias("layout")) for layout in layouts])
+        _classified_feed(spark, tables_dir, layout).select("*", F.lit(layout).alias("layout")) for layout in layouts])
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,11 +154,18 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_trips(classified(spark, tables_dir))
 
 
+def _taxi_feed_rides(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
+    def build(folder: str) -> DataFrame:
+        rows = classify(spark, tables_dir, layout).where("outcome = 'kept'")
+        return storage.materialize(
+            rows.select("pickup_ts", "lat", "lon", "borough", "place_id", *_RIDE_DETAILS, "dropoff_raw"), layout, path=folder)
+
+    return _memoized(spark, f"rides-{layout}", tables_dir, [FEED_TABLES[layout], "geo_places"], build)
+
+
 def taxi_rides(spark: SparkSession, tables_dir: str, layouts=tuple(TAXI_DETAILS)) -> DataFrame:
-    """Kept taxi pickups with the raw texts of their drop-off, distance and amount, from the stored classification."""
-    return reduce(DataFrame.unionByName, [
-        _classified_feed(spark, tables_dir, layout).where("outcome = 'kept'")
-        .select("pickup_ts", "lat", "lon", "borough", "place_id", *_RIDE_DETAILS, "dropoff_raw") for layout in layouts])
+    """Kept taxi pickups with the raw texts of their drop-off, distance and amount, each feed's stored once."""
+    return reduce(DataFrame.unionByName, [_taxi_feed_rides(spark, tables_dir, layout) for layout in layouts])
 
 
 def app_rides(spark: SparkSession, tables_dir: str) -> DataFrame:

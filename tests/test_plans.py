@@ -84,3 +84,9 @@ def test_reports_prune_the_written_classification(spark, sf001):
     monthly = _plan(analyses.monthly_rides(spark, sf001))
     assert "(outcome" in monthly and "= kept)" in monthly
     assert "ReadSchema: struct<service:string,pickup_ts:timestamp_ntz>" in monthly
+
+
+def test_trips_are_stored_without_the_details_of_taxi_rides(spark, sf001):
+    for layout in tables.TAXI_DETAILS:
+        files = tables.classified(spark, sf001, [layout]).inputFiles()
+        assert not set(spark.read.parquet(*files).columns) & set(tables.TAXI_DETAILS[layout])
