@@ -19,7 +19,7 @@ at once is several times faster than the joins, and gives the same places.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -250,7 +250,8 @@ def assign_place_on_lattice(df: DataFrame, index: PlaceIndex, lat: str = "lat",
     keep = list(df.columns)
     keyed = (df.select("*", key(lat).alias("_key_lat"), key(lon).alias("_key_lon"))
              .join(answers, ["_key_lat", "_key_lon"], "left"))
-    exact = assign_nearest_place(keyed, index, lat, lon, active=F.col("_lattice_place").isNull())
+    # The grid keeps this plan free of Python, which all pickups would pass for the few that need the search.
+    exact = assign_nearest_place(keyed, replace(index, points=None), lat, lon, active=F.col("_lattice_place").isNull())
     lat_c, lon_c = F.col(lat), F.col(lon)
     pid = F.coalesce(F.col("_lattice_place"), F.col("place_id"))
     found = exact.select(*keep, pid.alias("_pid_found"))
