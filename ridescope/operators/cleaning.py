place_pickups_by_boundary: parse coordinates fewer times

Symptom: After the grid lookup, placing pickups by boundary still took 298 CPU seconds per GB of feeds, much of it for reading times and coordinates.
Evidence: The plan's filter named each parsed coordinate three times and the time twice, and Spark parses the text again for each.
Fix: The coordinate check tells a good value by one comparison, and the filter for readable times is gone, since times that cannot be read are in no study window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4671 -> 1693 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 2.33 GB, longest task 80 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 951 -> 544 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,11 +39,14 @@ def coordinate_status(lat: Column, lon: Column) -> Column:
 
     NaN is a number but fails both bounds; the bounds are strict.
     """
-    return (F.when(lon.isNull(), F.lit("bad_coordinate"))
-            .when(~((lon < F.lit(C.MAX_LON)) & ~F.isnan(lon)), F.lit("out_of_bounds"))
-            .when(lat.isNull(), F.lit("bad_coordinate"))
-            .when(~((lat > F.lit(C.MIN_LAT)) & ~F.isnan(lat)), F.lit("out_of_bounds"))
-            .otherwise(F.lit("kept")))
+    def failed(coordinate: Column) -> Column:
+        return F.when(coordinate.isNull(), F.lit("bad_coordinate")).otherwise(F.lit("out_of_bounds"))
+
+    # A filter on the outcome parses a coordinate anew for each mention of it, so good ones are told by one. NaN is
+    # greater than any number.
+    north = F.nanvl(lat, F.lit(C.MIN_LAT)) > F.lit(C.MIN_LAT)
+    return (F.when(lon < F.lit(C.MAX_LON), F.when(north, F.lit("kept")).otherwise(failed(lat)))
+            .otherwise(failed(lon)))
 
 
 def classify_feed(raw: DataFrame, layout: str | FeedLayout, places: PlaceIndex | None = None,

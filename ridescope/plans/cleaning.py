@@ -67,8 +67,8 @@ def filter_study_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _in_window_coordinates(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
     raw = cleaning.parse_pickup_times(tables.raw_feed(spark, tables_dir, layout), layout)
-    return filters.with_coordinate_status(
-        filters.filter_study_windows(raw.where(F.col("pickup_ts").isNotNull())))
+    # Times that cannot be read are in no window.
+    return filters.with_coordinate_status(filters.filter_study_windows(raw))
 
 
 def filter_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ridescope.operators.cleaning import classify_feed, clean_trips, outcome_counts, rejected_trips
+from ridescope.operators.cleaning import classify_feed, clean_trips, coordinate_status, outcome_counts, rejected_trips
 from ridescope.operators.places import build_place_index
 from ridescope.sources.feeds import to_raw_trips, TAXI_2014, UBER_2014, UBER_2015
 
@@ -25,6 +25,15 @@ def _taxi(spark, rows):
     return to_raw_trips(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)), TAXI_2014)
 
 
+def test_coordinate_status_of_odd_numbers(spark):
+    nan, far = float("nan"), float("inf")
+    rows = [(40.7, -73.9, "kept"), (far, -far, "kept"), (40.7, None, "bad_coordinate"), (None, None, "bad_coordinate"), (None, -73.9, "bad_coordinate"),
+            (None, -60.0, "out_of_bounds"), (None, nan, "out_of_bounds"), (40.7, nan, "out_of_bounds"), (nan, -73.9, "out_of_bounds"),
+            (40.7, far, "out_of_bounds"), (-far, -73.9, "out_of_bounds"), (30.0, -73.9, "out_of_bounds"), (nan, None, "bad_coordinate")]
+    df = spark.createDataFrame(rows, "lat double, lon double, expected string")
+    assert df.where(coordinate_status(F.col("lat"), F.col("lon")).eqNullSafe(F.col("expected"))).count() == len(rows)
+
+
 def test_coordinate_checks_run_in_order(spark):
     rows = [
         ("2014-04-07 08:15:00", "40.78", "-73.97", "kept"),

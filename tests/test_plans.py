@@ -36,6 +36,13 @@ def test_cleaning_never_shuffles_trips(spark, sf001):
         assert "Exchange hashpartitioning" not in trip_side
 
 
+def test_filtered_coordinates_are_parsed_sparingly(spark, sf001):
+    plan = _plan(cleaning.filter_coordinates(spark, sf001).where("status = 'kept'"))
+    kept = next(line for line in plan.splitlines() if "Filter" in line and "RLIKE(pickup_datetime" in line)
+    # One mention tells a good value; only the others need the second, for their reason.
+    assert [kept.count(f"RLIKE({name}") for name in ("pickup_datetime", "pickup_latitude", "pickup_longitude")] == [1, 2, 2]
+
+
 def test_feed_scans_read_only_used_columns(spark, sf001):
     df = cleaning.parse_pickup_times(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
